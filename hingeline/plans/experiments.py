@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +20,11 @@ from hingeline.functions.vectors import dot
 from hingeline.operators.configs import config_rows
 from hingeline.operators.mapping import explicit_rows, kernel_rows
 from hingeline.operators.metrics import confusion_aggs, f1_expr, predict_expr
-from hingeline.operators.subgradient import SubgradientFit, SubgradientSettings, fit_many, persist
+from hingeline.operators.dual import DualSettings, dual_scores, fit_dual_many
+from hingeline.operators.mapping import standardized_rows
+from hingeline.operators.subgradient import SubgradientFit, SubgradientSettings, fit_many
 from hingeline.operators.validate import valid_points
+from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
 
 METRIC_COLUMNS = ("config_id", "n_train", "n_test", "tp", "fp", "fn", "tn", "f1")
@@ -38,6 +42,18 @@ class SubgradientRun:
     configs: list
 
 
+def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that an iterative loop reads once per step, then read and cache it.
+
+    The copy lives below the checkpoint root (a shared folder on a cluster), so
+    the loop's plans start from a plain scan, a lost executor only re-reads its
+    files, and no step recomputes the ingest and feature mapping.
+    """
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def subgradient_configs(tables: Tables, maps) -> list:
     cfg = tables.run_configs.where((F.col("solver") == "subgradient") & F.col("feature_map").isin(*maps))
     return cfg.collect()
@@ -63,7 +79,7 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     mapped = parts[0]
     for p in parts[1:]:
         mapped = mapped.unionByName(p)
-    mapped = persist(mapped)
+    mapped = materialize(spark, mapped, "mapped_rows")
     settings = [SubgradientSettings(config_id=r["config_id"], lr=r["lr"], reg=r["reg"], max_iter=r["max_iter"],
                                     mean_gradient=(r["gradient"] == "mean")) for r in configs]
     train = mapped.where(F.col("part") == "train").select("config_id", "y", "x")
@@ -147,3 +163,143 @@ def gaussian_svm_experiment(spark: SparkSession, root: str) -> DataFrame:
 def polynomial_svm_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Polynomial-kernel values against landmarks: one metrics row per polynomial configuration."""
     return map_experiment(spark, root, "polynomial")
+
+
+@dataclass
+class DualRun:
+    rows: DataFrame
+    fits: dict
+    moments: DataFrame
+    configs: list
+
+
+def run_dual(spark: SparkSession, tables: Tables, valid: DataFrame | None = None, config_filter=None) -> DualRun:
+    """Standardize and fit every dual (standardized) configuration with distributed SMO."""
+    if valid is None:
+        valid = valid_points(tables.points, tables.datasets)
+    where = (F.col("solver") == "dual") & (F.col("feature_map") == "standardized")
+    if config_filter is not None:
+        where = where & config_filter
+    configs = tables.run_configs.where(where).collect()
+    rows = config_rows(valid, tables.run_configs, where)
+    z, moments = standardized_rows(rows)
+    z = materialize(spark, z, "standardized_rows")
+    settings = [DualSettings(config_id=r["config_id"], gamma=r["gamma"], c=r["c"], max_iter=r["max_iter"])
+                for r in configs]
+    fits = fit_dual_many(spark, z.where(F.col("part") == "train"), settings)
+    return DualRun(rows=z, fits=fits, moments=moments, configs=configs)
+
+
+def evaluate_dual(spark: SparkSession, run: DualRun) -> DataFrame:
+    """Metrics rows of dual configurations: test rows scored by the fitted support vectors."""
+    gammas = {r["config_id"]: r["gamma"] for r in run.configs}
+    test = run.rows.where(F.col("part") == "test")
+    scores = dual_scores(spark, test, run.fits, gammas)
+    scored = test.join(scores, ["config_id", "point_id"], "left").withColumn(
+        "prediction", predict_expr(F.col("score")))
+    counts = run.rows.groupBy("config_id").agg(
+        F.count_if(F.col("part") == "train").cast("bigint").alias("n_train"),
+        F.count_if(F.col("part") == "test").cast("bigint").alias("n_test"))
+    cells = scored.groupBy("config_id").agg(
+        *[F.count_if(cond).cast("bigint").alias(name) for name, cond in _cells()])
+    ok = [(int(c),) for c, f in run.fits.items() if f.status == "ok"]
+    ok_df = spark.createDataFrame(ok or [(None,)], "config_id bigint").withColumn("_ok", F.lit(True))
+    ids = spark.createDataFrame([(int(r["config_id"]),) for r in run.configs] or [(None,)], "config_id bigint")
+    out = ids.join(counts, "config_id", "left").join(cells, "config_id", "left").join(ok_df, "config_id", "left")
+    fitted = F.coalesce(F.col("_ok"), F.lit(False))
+    return out.select(
+        "config_id",
+        F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        *[F.when(fitted, F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c) for c in ("tp", "fp", "fn", "tn")],
+    ).withColumn("f1", F.when(F.col("tp").isNotNull(), f1_expr()))
+
+
+def rbf_svc_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Standardized dual RBF classifier, capped at max_iter pair updates: one metrics row per configuration."""
+    tables = Tables(spark, root)
+    return evaluate_dual(spark, run_dual(spark, tables))
+
+
+def fit_rbf_svc(spark: SparkSession, root: str) -> DataFrame:
+    """Support rows (coef = alpha * y) and intercept of every standardized dual configuration."""
+    run = run_dual(spark, Tables(spark, root))
+    rows = [(int(c), int(p), float(coef), float(f.intercept))
+            for c, f in run.fits.items() if f.status == "ok" for p, coef, _ in f.support()]
+    return spark.createDataFrame(rows, "config_id bigint, point_id bigint, coef double, intercept double")
+
+
+GRID_COLUMNS = METRIC_COLUMNS + ("feature_map", "solver")
+
+
+def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None) -> DataFrame:
+    """Metrics rows of every configuration selected by ``config_filter`` (all by default).
+
+    All subgradient configurations share one training loop and all dual ones
+    another; both read the same valid current points.
+    """
+    valid = valid_points(tables.points, tables.datasets)
+    valid = materialize(spark, valid, "valid_points")
+    sub = run_subgradient(spark, tables, EXPLICIT_MAPS + KERNEL_MAPS, valid, config_filter)
+    dual = run_dual(spark, tables, valid, config_filter)
+    out = evaluate(spark, sub).unionByName(evaluate_dual(spark, dual))
+    cfg = tables.run_configs.select("config_id", "name", "feature_map", "solver")
+    return out.join(F.broadcast(cfg), "config_id")
+
+
+def experiment_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every configuration of run_configs with its own map, solver and settings: one row each.
+
+    Configurations whose input or settings cannot be fitted are reported with
+    null confusion counts rather than dropped.  Use :func:`write_experiment_grid`
+    to persist results and resume after a stop.
+    """
+    return grid_metrics(spark, Tables(spark, root)).select(*GRID_COLUMNS)
+
+
+def write_experiment_grid(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Run the grid into ``out_dir``, skipping configurations already written there.
+
+    Each finished batch of configurations is appended as its own parquet
+    folder; a restart reads the folder, computes only the missing
+    configurations and appends them.
+    """
+    from hingeline.session import list_dir
+    import os
+
+    done_ids: set[int] = set()
+    if any(d.startswith("batch=") for d in list_dir(spark, out_dir)):
+        done_ids = {r[0] for r in spark.read.parquet(out_dir).select("config_id").distinct().collect()}
+    tables = Tables(spark, root)
+    todo = tables.run_configs.select("config_id").where(~F.col("config_id").isin(list(done_ids)) if done_ids else F.lit(True))
+    ids = [r[0] for r in todo.collect()]
+    if ids:
+        res = grid_metrics(spark, tables, F.col("config_id").isin(ids)).select(*GRID_COLUMNS)
+        n = len([d for d in list_dir(spark, out_dir) if d.startswith("batch=")])
+        res.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={n:05d}"))
+    return spark.read.parquet(out_dir).select(*GRID_COLUMNS)
+
+
+PRESETS = tuple(f"e{i}" for i in range(1, 14))
+
+
+def preset_experiments(spark: SparkSession, root: str) -> DataFrame:
+    """The thirteen original presets e1..e13 run end to end: one metrics row each."""
+    out = grid_metrics(spark, Tables(spark, root), F.col("name").isin(*PRESETS))
+    return out.select(*METRIC_COLUMNS, "name")
+
+
+def feature_map_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out F1 of raw against quadratic, cubic or radial configurations of the same dataset."""
+    tables = Tables(spark, root)
+    run = run_subgradient(spark, tables, EXPLICIT_MAPS)
+    m = evaluate(spark, run)
+    cfg = tables.run_configs.where(F.col("solver") == "subgradient").select("config_id", "dataset_id", "feature_map")
+    m = m.join(F.broadcast(cfg), "config_id")
+    raw = m.where(F.col("feature_map") == "raw").select(
+        "dataset_id", F.col("config_id").alias("raw_config_id"), F.col("f1").alias("raw_f1"))
+    mapped = m.where(F.col("feature_map").isin("quadratic", "cubic", "radial")).select(
+        "dataset_id", F.col("config_id").alias("mapped_config_id"), "feature_map", F.col("f1").alias("mapped_f1"))
+    return raw.join(mapped, "dataset_id").select(
+        "dataset_id", "raw_config_id", "mapped_config_id", "feature_map", "raw_f1", "mapped_f1",
+        (F.col("mapped_f1") - F.col("raw_f1")).alias("gain"))
