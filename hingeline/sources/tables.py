@@ -135,3 +135,16 @@ class Tables:
     @property
     def models(self) -> DataFrame:
         return self._read("models")
+
+
+def stream_source(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream over landing files of table ``name`` (a folder or a glob), with its declared schema."""
+    r = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return r.parquet(path)
+
+
+def table_glob(root: str, name: str) -> str:
+    """A glob naming one table's file or folder, usable as a stream source path."""
+    return os.path.join(root, f"{name}.parquet*")
