@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -69,7 +70,7 @@ def select_landmarks(spark: SparkSession, rows: DataFrame, features_col: str = "
     """
     tr = rows.where(F.col("part") == "train").select(
         "config_id", "point_id", F.col(features_col).alias("features"), "n_landmarks",
-        landmark_v(F.col("split_seed"), F.col("point_id")).alias("v"))
+        landmark_v(F.col("split_seed"), F.col("point_id")).alias("v")).persist(StorageLevel.MEMORY_AND_DISK)
     counts = {r["config_id"]: (r["n"], r["k"]) for r in tr.groupBy("config_id").agg(
         F.count(F.lit(1)).alias("n"), F.max("n_landmarks").alias("k")).collect()}
     tau = {}
@@ -88,6 +89,9 @@ def select_landmarks(spark: SparkSession, rows: DataFrame, features_col: str = "
             break
         for c in short:
             tau[c] = 1.0
+    cand = cand.persist(StorageLevel.MEMORY_AND_DISK)
+    cand.count()
+    tr.unpersist()
     w_rank = Window.partitionBy("config_id").orderBy("v", "point_id")
     kept = cand.withColumn("_r", F.row_number().over(w_rank)).where(F.col("_r") <= F.col("n_landmarks"))
     w_pos = Window.partitionBy("config_id").orderBy("point_id")

@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.kernels import gaussian_row, polynomial_row, rbf_row
-from hingeline.functions.maps import append_bias, explicit_map, first_two
+from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.operators.configs import (landmark_arrays, moment_arrays, select_landmarks, standardize,
                                          training_moments)
 
@@ -33,21 +32,81 @@ def explicit_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*ROW_KEYS, signed().alias("y"), x.alias("x"))
 
 
-def kernel_rows(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of gaussian and polynomial configurations with kernel features, plus the landmarks.
 
-    Polynomial kernels use only the first two coordinates of rows and landmarks.
+    The landmarks are model state bounded by ``n_landmarks`` per
+    configuration, so they are gathered on the driver and shipped with the
+    task code; each task then evaluates the kernel of its Arrow batches
+    against them with NumPy, in row chunks that keep memory bounded.
+    Polynomial kernels use only the first two coordinates of rows and
+    landmarks.  ``configs`` is the configuration catalogue (kernel settings).
     Returns ``(mapped rows, landmarks)`` where landmarks is
     ``config_id, pos, point_id, features``.
     """
     lms = select_landmarks(spark, rows)
-    arrays = landmark_arrays(lms)
-    j = rows.join(F.broadcast(arrays), "config_id")
-    gx = gaussian_row(F.col("features"), F.col("centers"), F.col("sigma"))
-    px = polynomial_row(first_two(F.col("features")),
-                        F.transform("centers", lambda c: F.array(c[0], c[1])), F.col("degree"))
-    x = F.when(F.col("feature_map") == "gaussian", gx).otherwise(px)
-    return j.select(*ROW_KEYS, signed().alias("y"), x.alias("x")), lms
+    lms = lms.persist()
+    centers: dict[int, list] = {}
+    for r in landmark_arrays(lms).collect():
+        centers[int(r["config_id"])] = r["centers"]
+    params = {int(r["config_id"]): (r["feature_map"], r["sigma"], r["degree"]) for r in
+              configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
+              .select("config_id", "feature_map", "sigma", "degree").collect()}
+    src = rows.select(*ROW_KEYS, signed().alias("y"), "features")
+    out = src.mapInArrow(_kernel_fn(centers, params), KERNEL_ROWS_SCHEMA)
+    return out, lms
+
+
+KERNEL_ROWS_SCHEMA = "config_id bigint, point_id bigint, part string, class int, y double, x array<double>"
+
+
+def _kernel_fn(centers: dict, params: dict):
+    import numpy as np
+
+    mats = {c: np.asarray(v, dtype=np.float64) for c, v in centers.items() if v}
+
+    def kernel_features(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            cid = b.column(0).to_numpy(zero_copy_only=False)
+            feats = b.column(5)
+            off = feats.offsets.to_numpy()
+            flat = feats.values.to_numpy(zero_copy_only=False)
+            keep, xs = [], []
+            for c in np.unique(cid):
+                lm = mats.get(int(c))
+                if lm is None:
+                    continue
+                fm, sigma, degree = params[int(c)]
+                idx = np.nonzero(cid == c)[0]
+                width = int(off[idx[0] + 1] - off[idx[0]])
+                p = flat[off[idx][:, None] + np.arange(width)]
+                if fm == "gaussian":
+                    step = max(1, (1 << 22) // max(1, lm.shape[0] * width))
+                    vals = np.empty((len(idx), lm.shape[0]))
+                    for s0 in range(0, len(idx), step):
+                        d = p[s0:s0 + step, None, :] - lm[None, :, :]
+                        vals[s0:s0 + step] = np.exp(-(d * d).sum(-1) / (2.0 * sigma * sigma))
+                else:
+                    vals = (1.0 + p[:, :2] @ lm[:, :2].T) ** degree
+                keep.append(idx)
+                xs.append(vals)
+            if not keep:
+                continue
+            order = np.concatenate(keep)
+            x = np.concatenate([v.reshape(-1) for v in xs])
+            lens = np.concatenate([np.full(len(k), v.shape[1]) for k, v in zip(keep, xs)])
+            offsets = np.concatenate([[0], np.cumsum(lens)]).astype(np.int32)
+            sub = b.take(pa.array(order))
+            yield pa.RecordBatch.from_arrays(
+                [sub.column(0), sub.column(1), sub.column(2), sub.column(3), sub.column(4),
+                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(x, pa.float64()))],
+                names=["config_id", "point_id", "part", "class", "y", "x"])
+
+    return kernel_features
 
 
 def standardized_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -74,7 +74,7 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     if any(m in EXPLICIT_MAPS for m in maps):
         parts.append(explicit_rows(rows.where(F.col("feature_map").isin(*EXPLICIT_MAPS))))
     if any(m in KERNEL_MAPS for m in maps):
-        krows, landmarks = kernel_rows(spark, rows.where(F.col("feature_map").isin(*KERNEL_MAPS)))
+        krows, landmarks = kernel_rows(spark, rows.where(F.col("feature_map").isin(*KERNEL_MAPS)), tables.run_configs)
         parts.append(krows)
     mapped = parts[0]
     for p in parts[1:]:
