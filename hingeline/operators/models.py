@@ -94,9 +94,8 @@ def linear_score(x: Column, weights: Column, has_bias: Column, bias: Column) ->
 
 
 def kernel_values(p: Column, feature_map: Column, centers: Column, sigma: Column, degree: Column,
-                  gamma: Column, mean: Column, scale: Column) -> Column:
-    """Kernel value of ``p`` against every center of a kernel or dual model, in center order."""
-    z = standardize(p, mean, scale)
+                  gamma: Column, z: Column) -> Column:
+    """Kernel value of ``p`` (or its standardized ``z`` for dual models) against every center, in order."""
     return F.transform(centers, lambda c: (
         F.when(feature_map == "gaussian", F.exp(-sqdist(p, c) / (F.lit(2.0) * sigma * sigma)))
         .when(feature_map == "polynomial", F.pow(F.lit(1.0) + dot(p, c), degree))
@@ -107,8 +106,7 @@ def score_expr(p: Column) -> Column:
     """Decision value of features ``p`` under the assembled model columns of the same row."""
     fm = F.col("feature_map")
     lin = linear_score(linear_x(p, fm), F.col("weights"), F.col("has_bias"), F.col("bias"))
-    kv = kernel_values(p, fm, F.col("centers"), F.col("sigma"), F.col("degree"), F.col("gamma"),
-                       F.col("mean"), F.col("scale"))
+    kv = kernel_values(p, fm, F.col("centers"), F.col("sigma"), F.col("degree"), F.col("gamma"), F.col("_z"))
     ksum = F.aggregate(F.zip_with(F.col("center_weights"), kv, lambda w, k: w * k), F.lit(0.0),
                        lambda acc, v: acc + v)
     return (F.when(F.col("kind") == "linear", lin)
@@ -125,9 +123,11 @@ def score_rows(rows: DataFrame, assembled: DataFrame, features: str = "features"
     mcols = [c for c in assembled.columns if c != "dataset_id"]
     am = F.broadcast(assembled.withColumnRenamed("dataset_id", "_m_ds"))
     j = rows.join(am, rows.dataset_id == F.col("_m_ds"))
+    # The standardized request is computed once per (row, model), not once per support vector.
+    j = j.withColumn("_z", F.when(F.col("kind") == "dual", standardize(F.col(features), F.col("mean"), F.col("scale"))))
     score = score_expr(F.col(features))
     out = j.withColumn("score", score).withColumn("prediction", (F.col("score") > 0).cast("int"))
-    return out.drop("_m_ds", *[c for c in mcols if c not in ("model_id", "config_id", "kind", "feature_map",
+    return out.drop("_m_ds", "_z", *[c for c in mcols if c not in ("model_id", "config_id", "kind", "feature_map",
                                                              "label_cut", "split_seed", "train_fraction")])
 
 
