@@ -129,10 +129,18 @@ def _cells():
             ("fn", (c == 1) & (p == 0)), ("tn", (c == 0) & (p == 0))]
 
 
+def written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result table below the checkpoint root and return it read back."""
+    path = fresh_dir(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def map_experiment(spark: SparkSession, root: str, feature_map: str) -> DataFrame:
+    """Metrics rows of every subgradient configuration with ``feature_map``, written as a table."""
     tables = Tables(spark, root)
     run = run_subgradient(spark, tables, (feature_map,))
-    return evaluate(spark, run)
+    return written(spark, evaluate(spark, run), f"{feature_map}_svm_experiment")
 
 
 def linear_svm_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +226,7 @@ def evaluate_dual(spark: SparkSession, run: DualRun) -> DataFrame:
 def rbf_svc_experiment(spark: SparkSession, root: str) -> DataFrame:
     """Standardized dual RBF classifier, capped at max_iter pair updates: one metrics row per configuration."""
     tables = Tables(spark, root)
-    return evaluate_dual(spark, run_dual(spark, tables))
+    return written(spark, evaluate_dual(spark, run_dual(spark, tables)), "rbf_svc_experiment")
 
 
 def fit_rbf_svc(spark: SparkSession, root: str) -> DataFrame:
@@ -232,7 +240,7 @@ def fit_rbf_svc(spark: SparkSession, root: str) -> DataFrame:
 GRID_COLUMNS = METRIC_COLUMNS + ("feature_map", "solver")
 
 
-def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None) -> DataFrame:
+def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None, cost_dir: str | None = None) -> DataFrame:
     """Metrics rows of every configuration selected by ``config_filter`` (all by default).
 
     All subgradient configurations share one training loop and all dual ones
@@ -241,6 +249,10 @@ def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None) -> Dat
     valid = valid_points(tables.points, tables.datasets)
     valid = materialize(spark, valid, "valid_points")
     sub = run_subgradient(spark, tables, EXPLICIT_MAPS + KERNEL_MAPS, valid, config_filter)
+    if cost_dir is not None:
+        costs = [(int(c), i + 1, float(v)) for c, f in sub.fits.items() for i, v in enumerate(f.costs)]
+        spark.createDataFrame(costs, "config_id bigint, iteration int, cost double").write.mode(
+            "overwrite").parquet(cost_dir)
     dual = run_dual(spark, tables, valid, config_filter)
     out = evaluate(spark, sub).unionByName(evaluate_dual(spark, dual))
     cfg = tables.run_configs.select("config_id", "name", "feature_map", "solver")
@@ -251,10 +263,10 @@ def experiment_grid(spark: SparkSession, root: str) -> DataFrame:
     """Every configuration of run_configs with its own map, solver and settings: one row each.
 
     Configurations whose input or settings cannot be fitted are reported with
-    null confusion counts rather than dropped.  Use :func:`write_experiment_grid`
-    to persist results and resume after a stop.
+    null confusion counts rather than dropped.  Results are written through
+    :func:`write_experiment_grid`, which resumes after a stop.
     """
-    return grid_metrics(spark, Tables(spark, root)).select(*GRID_COLUMNS)
+    return write_experiment_grid(spark, root, fresh_dir(spark, "experiment_grid"))
 
 
 def write_experiment_grid(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -285,8 +297,14 @@ PRESETS = tuple(f"e{i}" for i in range(1, 14))
 
 def preset_experiments(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen original presets e1..e13 run end to end: one metrics row each."""
-    out = grid_metrics(spark, Tables(spark, root), F.col("name").isin(*PRESETS))
-    return out.select(*METRIC_COLUMNS, "name")
+    import os
+
+    out_dir = fresh_dir(spark, "preset_experiments")
+    out = grid_metrics(spark, Tables(spark, root), F.col("name").isin(*PRESETS),
+                       cost_dir=os.path.join(out_dir, "cost_history"))
+    path = os.path.join(out_dir, "metrics")
+    out.select(*METRIC_COLUMNS, "name").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def feature_map_comparison(spark: SparkSession, root: str) -> DataFrame:

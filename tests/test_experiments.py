@@ -41,3 +41,21 @@ def test_costs_start_at_one(runs):
     for f in run.fits.values():
         if f.n:
             assert f.costs[0] == pytest.approx(1.0)
+
+
+def test_grid_resumes_without_recomputing(spark, data_dir, monkeypatch):
+    import tempfile
+
+    from hingeline.plans import experiments
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "grid")
+    first = sorted(tuple(r) for r in experiments.write_experiment_grid(spark, root, out).collect())
+    assert len(first) == 119
+
+    def fail(*args, **kwargs):
+        raise AssertionError("a finished grid must not train again")
+
+    monkeypatch.setattr(experiments, "grid_metrics", fail)
+    again = sorted(tuple(r) for r in experiments.write_experiment_grid(spark, root, out).collect())
+    assert again == first
