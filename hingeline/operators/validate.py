@@ -27,7 +27,7 @@ REASONS = ("ambiguous", "unknown_dataset", "null_features", "bad_width", "non_fi
 def catalogue(datasets: DataFrame) -> DataFrame:
     """The columns of the dataset catalogue that validation needs, broadcast-hinted.
 
-    The catalogue is a fixed reference table (tens of rows), so broadcasting it
+    The catalogue is a fixed table of tens of rows, so broadcasting it
     is bounded regardless of how large the point tables grow.
     """
     return F.broadcast(datasets.select(

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``<name>.sql`` file computes the result of the job of the same name over
 views named after the tables (points, datasets, run_configs, ...).  The tests

@@ -1,4 +1,4 @@
-"""Jobs with a closed-form result are compared row for row with their reference SQL."""
+"""Jobs with a closed-form result are compared row for row with their expected-result SQL."""
 
 import os
 
@@ -41,7 +41,7 @@ JOBS = {
 
 @pytest.mark.parametrize("which", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, data_dir, which, name):
+def test_job_matches_expected_sql(spark, data_dir, which, name):
     root = os.path.join(data_dir, which)
     if not os.path.isdir(root):
         root = os.path.join(os.path.dirname(os.path.abspath(data_dir)), which)
