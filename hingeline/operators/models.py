@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.functions.vectors import dot, sqdist
@@ -140,3 +141,106 @@ def linear_weight_vector(weights: Column, has_bias: Column, bias: Column) -> Col
 def linear_training_x(features: Column, feature_map: Column, has_bias: Column) -> Column:
     x = explicit_map(feature_map, features)
     return F.when(has_bias, append_bias(x)).otherwise(x)
+
+
+def _center_payload(assembled: DataFrame) -> dict:
+    """Kernel and dual models grouped by dataset, as NumPy arrays (bounded by the model catalogue)."""
+    import numpy as np
+
+    by_ds: dict = {}
+    rows = assembled.where(F.col("kind").isin("kernel", "dual")).select(
+        "model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "centers", "center_weights",
+        "mean", "scale", "intercept").collect()
+    for r in rows:
+        cen = [c for c in (r["centers"] or [])]
+        by_ds.setdefault(int(r["dataset_id"]), []).append((
+            int(r["model_id"]), r["feature_map"], r["sigma"], r["degree"], r["gamma"],
+            cen, np.asarray(r["center_weights"] or [], dtype=np.float64),
+            np.asarray(r["mean"] or [], dtype=np.float64), np.asarray(r["scale"] or [], dtype=np.float64),
+            float(r["intercept"] or 0.0)))
+    return by_ds
+
+
+def _kernel_score_fn(by_ds: dict, n_cols: int):
+    import numpy as np
+
+    def evaluate(model, p):
+        _, fm, sigma, degree, gamma, cen, w, mean, scale, intercept = model
+        out = np.full(p.shape[0], np.nan)
+        good = [i for i, c in enumerate(cen) if c is not None and len(c) == p.shape[1]]
+        if len(good) != len(cen):
+            return out
+        if not cen:
+            return np.zeros(p.shape[0]) + (intercept if fm == "standardized" else 0.0)
+        lm = np.asarray(cen, dtype=np.float64)
+        if fm == "polynomial":
+            return ((1.0 + p @ lm.T) ** degree) @ w
+        if fm == "standardized":
+            if len(mean) != p.shape[1] or len(scale) != p.shape[1]:
+                return out
+            q, g = (p - mean) / scale, gamma
+        else:
+            q, g = p, 1.0 / (2.0 * sigma * sigma)
+        step = max(1, (1 << 22) // max(1, lm.size))
+        for s0 in range(0, q.shape[0], step):
+            d = q[s0:s0 + step, None, :] - lm[None, :, :]
+            out[s0:s0 + step] = np.exp(-g * (d * d).sum(-1)) @ w
+        return out + (intercept if fm == "standardized" else 0.0)
+
+    def score(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            ds = b.column(1).to_numpy(zero_copy_only=False)
+            feats = b.column(2)
+            off = feats.offsets.to_numpy()
+            flat = feats.values.to_numpy(zero_copy_only=False)
+            take, mids, scores = [], [], []
+            for d in np.unique(ds):
+                models = by_ds.get(int(d))
+                if not models:
+                    continue
+                idx = np.nonzero(ds == d)[0]
+                width = int(off[idx[0] + 1] - off[idx[0]])
+                p = flat[off[idx][:, None] + np.arange(width)]
+                for m in models:
+                    take.append(idx)
+                    mids.append(np.full(len(idx), m[0], dtype=np.int64))
+                    scores.append(evaluate(m, p))
+            if not take:
+                continue
+            sub = b.take(pa.array(np.concatenate(take)))
+            s = np.concatenate(scores)
+            yield pa.RecordBatch.from_arrays(
+                [sub.column(i) for i in range(n_cols)]
+                + [pa.array(np.concatenate(mids)), pa.array(s, pa.float64(), mask=np.isnan(s))],
+                names=list(sub.schema.names[:n_cols]) + ["model_id", "score"])
+
+    return score
+
+
+def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "features") -> DataFrame:
+    """:func:`score_rows` with kernel and dual models evaluated per Arrow batch in NumPy.
+
+    Linear models keep their JVM expression.  Kernel and dual models sum a
+    kernel over up to hundreds of centers per row; the stored models are a
+    fixed catalogue, so their centers travel with the task code and each task
+    evaluates its rows against them as dense matrix products.  Rows must be
+    valid feature vectors of their dataset's width (scorable requests or valid
+    points); the row columns are carried through unchanged.
+    """
+    lin = score_rows(rows, assembled.where(F.col("kind") == "linear"), features)
+    # Column order expected by the task code: a placeholder, dataset_id, features, then the rest.
+    src = rows.select(F.lit(0).alias("_k0"), "dataset_id", F.col(features),
+                      *[c for c in rows.columns if c not in ("dataset_id", features)])
+    n_cols = len(src.columns)
+    schema = T.StructType(src.schema.fields + [T.StructField("model_id", T.LongType()),
+                                               T.StructField("score", T.DoubleType())])
+    scored = src.mapInArrow(_kernel_score_fn(_center_payload(assembled), n_cols), schema)
+    info = assembled.where(F.col("kind").isin("kernel", "dual")).select(
+        "model_id", "config_id", "kind", "feature_map", "label_cut", "split_seed", "train_fraction")
+    k = scored.drop("_k0").join(F.broadcast(info), "model_id").withColumn(
+        "prediction", (F.col("score") > 0).cast("int"))
+    return lin.unionByName(k.select(*lin.columns))

@@ -12,7 +12,8 @@ from hingeline.functions.hashing import split_u
 from hingeline.functions.vectors import dot, sqdist
 from hingeline.operators.configs import class_expr, standardize
 from hingeline.operators.metrics import confusion_aggs, f1_expr, outcome_expr
-from hingeline.operators.models import (assemble_models, linear_training_x, linear_weight_vector, score_rows)
+from hingeline.operators.models import (assemble_models, linear_training_x, linear_weight_vector,
+                                        score_rows_fast)
 from hingeline.operators.validate import quarantined_requests, scorable_requests, valid_points
 from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
@@ -27,7 +28,7 @@ def score_requests(spark: SparkSession, root: str, kinds: tuple[str, ...]) -> Da
     t = Tables(spark, root)
     req = scorable_requests(t.pending_points, t.datasets)
     am = _models(t).where(F.col("kind").isin(*kinds))
-    return score_rows(req, am).select("request_id", "model_id", "kind", "score", "prediction")
+    return score_rows_fast(req, am).select("request_id", "model_id", "kind", "score", "prediction")
 
 
 def write_scoring(spark: SparkSession, root: str, kinds: tuple[str, ...], out_dir: str) -> str:
@@ -133,7 +134,7 @@ def model_points(spark: SparkSession, root: str, kinds=("linear", "kernel", "dua
     t = Tables(spark, root)
     v = valid_points(t.points, t.datasets).select("point_id", "dataset_id", "features", "label")
     am = _models(t).where(F.col("kind").isin(*kinds))
-    s = score_rows(v, am)
+    s = score_rows_fast(v, am)
     u = split_u(F.col("split_seed"), F.col("point_id"))
     return s.select("point_id", "model_id", "config_id", "kind", "dataset_id", "score", "prediction",
                     class_expr("label", "label_cut").alias("class"),

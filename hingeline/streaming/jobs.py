@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.operators.current import POINT_COLUMNS, POINT_VALUE_COLUMNS
-from hingeline.operators.models import assemble_models, score_rows
+from hingeline.operators.models import assemble_models, score_rows_fast
 from hingeline.operators.validate import catalogue, reason_expr
 from hingeline.streaming.changelog import latest, read_log, write_batch
 
@@ -118,7 +118,7 @@ def start_request_scoring(spark: SparkSession, requests_stream: DataFrame, datas
         write_batch(j.where(F.col("reason").isNotNull()).drop("features"),
                     os.path.join(out_dir, "quarantine"), batch_id)
         ok = j.where(F.col("reason").isNull())
-        pred = score_rows(ok, assembled).select("request_id", "model_id", "kind", "score", "prediction")
+        pred = score_rows_fast(ok, assembled).select("request_id", "model_id", "kind", "score", "prediction")
         write_batch(pred, os.path.join(out_dir, "predictions"), batch_id)
         j.unpersist()
 
