@@ -108,8 +108,9 @@ def score_expr(p: Column) -> Column:
     fm = F.col("feature_map")
     lin = linear_score(linear_x(p, fm), F.col("weights"), F.col("has_bias"), F.col("bias"))
     kv = kernel_values(p, fm, F.col("centers"), F.col("sigma"), F.col("degree"), F.col("gamma"), F.col("_z"))
+    # A center that is missing or of another width gives a null kernel value and contributes nothing.
     ksum = F.aggregate(F.zip_with(F.col("center_weights"), kv, lambda w, k: w * k), F.lit(0.0),
-                       lambda acc, v: acc + v)
+                       lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
     return (F.when(F.col("kind") == "linear", lin)
             .when(F.col("kind") == "kernel", ksum)
             .when(F.col("kind") == "dual", ksum + F.coalesce(F.col("intercept"), F.lit(0.0))))
@@ -166,13 +167,13 @@ def _kernel_score_fn(by_ds: dict, n_cols: int):
 
     def evaluate(model, p):
         _, fm, sigma, degree, gamma, cen, w, mean, scale, intercept = model
-        out = np.full(p.shape[0], np.nan)
+        out = np.zeros(p.shape[0])
+        # A center that is missing or of another width contributes nothing (model_width_check reports it).
         good = [i for i, c in enumerate(cen) if c is not None and len(c) == p.shape[1]]
-        if len(good) != len(cen):
-            return out
-        if not cen:
-            return np.zeros(p.shape[0]) + (intercept if fm == "standardized" else 0.0)
-        lm = np.asarray(cen, dtype=np.float64)
+        if not good:
+            return out + (intercept if fm == "standardized" else 0.0)
+        lm = np.asarray([cen[i] for i in good], dtype=np.float64)
+        w = w[good]
         if fm == "polynomial":
             return ((1.0 + p @ lm.T) ** degree) @ w
         if fm == "standardized":
