@@ -119,3 +119,42 @@ def standardized_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     j = rows.join(F.broadcast(arrays), "config_id")
     return j.select(*ROW_KEYS, signed().alias("y"),
                     standardize("features", "mean", "scale").alias("z")), moments
+
+
+def kernel_sources(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
+    """Kernel configurations' rows kept as raw coordinates, plus landmarks and a mapper payload.
+
+    Iterative training reads its table once per step.  Keeping each row's raw
+    coordinates (a few to 64 values) instead of its kernel row (one value per
+    landmark) makes every step move far less data; the tasks rebuild the
+    kernel row from the landmarks, which are model state bounded by
+    ``n_landmarks`` and travel with the task code (see :func:`task_mapper`).
+    Returns ``(rows with x = raw features, landmarks, payload)``.
+    """
+    import numpy as np
+
+    lms = select_landmarks(spark, rows).persist()
+    centers = {int(r["config_id"]): r["centers"] for r in landmark_arrays(lms).collect()}
+    params = {int(r["config_id"]): (r["feature_map"], r["sigma"], r["degree"]) for r in
+              configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
+              .select("config_id", "feature_map", "sigma", "degree").collect()}
+    payload = {c: (params[c][0], np.asarray(v, dtype=np.float64), params[c][1], params[c][2])
+               for c, v in centers.items() if v and c in params}
+    src = rows.select(*ROW_KEYS, signed().alias("y"), F.col("features").alias("x"))
+    return src, lms, payload
+
+
+def task_mapper(payload: dict):
+    """A closure-safe function ``(config_id, raw n x w matrix) -> kernel rows`` for task code."""
+    import numpy as np
+
+    def apply(c: int, raw):
+        fm, lm, sigma, degree = payload[c]
+        if fm == "polynomial":
+            return (1.0 + raw[:, :2] @ lm[:, :2].T) ** degree
+        # |p - l|^2 = |p|^2 + |l|^2 - 2 p.l as one matrix product (clamped at 0 against rounding).
+        d = (raw * raw).sum(1)[:, None] + norms[c][None, :] - 2.0 * (raw @ lm.T)
+        return np.exp(-np.maximum(d, 0.0) / (2.0 * sigma * sigma))
+
+    norms = {c: (v[1] * v[1]).sum(1) for c, v in payload.items()}
+    return apply

@@ -83,10 +83,13 @@ def settings_ok(s: SubgradientSettings) -> bool:
             and s.max_iter is not None and s.max_iter > 0)
 
 
-def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSettings]) -> dict[int, SubgradientFit]:
+def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSettings],
+             mappers: dict | None = None) -> dict[int, SubgradientFit]:
     """Fit every configuration of ``train`` (``config_id, y, x``) with its own settings.
 
-    ``train`` should already be persisted by the caller when it is reused;
+    ``mappers`` (see :func:`hingeline.operators.mapping.kernel_sources`) names
+    configurations whose ``x`` holds raw coordinates to be mapped to kernel
+    rows inside the tasks.  ``train`` should already be persisted by the caller when it is reused;
     the loop reads it once per step.  Configurations with empty input keep
     ``w = 0``; those with ragged or non-finite input, or unusable settings,
     are returned with a non-ok ``status`` and are not stepped.
@@ -99,6 +102,8 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
         if status == "ok" and not settings_ok(s):
             status = "bad_settings"
         width = int(st["max_w"]) if st and st["max_w"] is not None else 0
+        if mappers and s.config_id in mappers:
+            width = int(mappers[s.config_id][1].shape[0])
         fits[s.config_id] = SubgradientFit(
             config_id=s.config_id, n=int(st["n"]) if st else 0, width=width,
             weights=np.zeros(width if status in ("ok", "empty", "bad_settings") else 0), status=status)
@@ -108,7 +113,7 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
         active = [c for c, f in fits.items() if f.status == "ok" and step < (by_id[c].max_iter or 0)]
         if not active:
             break
-        g, hinge = gradient_sums(train, {c: fits[c].weights for c in active})
+        g, hinge = gradient_sums(train, {c: fits[c].weights for c in active}, mappers)
         for c in active:
             f, s = fits[c], by_id[c]
             gsum = g.get(c, np.zeros_like(f.weights))
@@ -120,7 +125,7 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
     return fits
 
 
-def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray]) -> tuple[dict, dict]:
+def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray], mappers: dict | None = None) -> tuple[dict, dict]:
     """One pass: per configuration, ``sum y x`` over margin violators and the hinge sum.
 
     Each task multiplies its Arrow batches of ``x`` against the current
@@ -133,7 +138,7 @@ def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray]) -> tuple[dic
     """
     w = {int(c): np.asarray(v, dtype=np.float64) for c, v in weights.items()}
     partial = train.select("config_id", "y", "x").mapInArrow(
-        _partial_gradient_fn(w), "config_id bigint, g array<double>, h double")
+        _partial_gradient_fn(w, mappers or {}), "config_id bigint, g array<double>, h double")
     e = partial.select("config_id", "h", F.posexplode("g").alias("pos", "v"))
     agg = e.groupBy("config_id", "pos").agg(
         F.sum("v").alias("g"), F.sum(F.when(F.col("pos") == 0, F.col("h"))).alias("h")).collect()
@@ -146,7 +151,11 @@ def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray]) -> tuple[dic
     return grads, hinge
 
 
-def _partial_gradient_fn(weights: dict[int, np.ndarray]):
+def _partial_gradient_fn(weights: dict[int, np.ndarray], mappers: dict):
+    from hingeline.operators.mapping import task_mapper
+
+    to_kernel = task_mapper(mappers)
+
     def partial_gradients(batches):
         import pyarrow as pa
 
@@ -164,7 +173,11 @@ def _partial_gradient_fn(weights: dict[int, np.ndarray]):
                 if w is None:
                     continue
                 idx = np.nonzero(cid == c)[0]
-                x = flat[off[idx][:, None] + np.arange(len(w))]
+                if int(c) in mappers:
+                    raw = flat[off[idx][:, None] + np.arange(int(off[idx[0] + 1] - off[idx[0]]))]
+                    x = to_kernel(int(c), raw)
+                else:
+                    x = flat[off[idx][:, None] + np.arange(len(w))]
                 yy = y[idx]
                 m = yy * (x @ w)
                 viol = m < 1.0
@@ -190,3 +203,45 @@ def _partial_gradient_fn(weights: dict[int, np.ndarray]):
 def persist(df: DataFrame) -> DataFrame:
     """Cache a table that an iterative loop reads once per step (spills to disk)."""
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def score_fn(weights: dict[int, np.ndarray], mappers: dict):
+    """Task code: ``w . x`` of every row (x mapped to kernel rows where a mapper is given)."""
+    from hingeline.operators.mapping import task_mapper
+
+    to_kernel = task_mapper(mappers)
+
+    def scores(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            cid = b.column(0).to_numpy(zero_copy_only=False)
+            xs = b.column(4)
+            off = xs.offsets.to_numpy()
+            flat = xs.values.to_numpy(zero_copy_only=False)
+            take, out = [], []
+            for c in np.unique(cid):
+                w = weights.get(int(c))
+                if w is None:
+                    continue
+                idx = np.nonzero(cid == c)[0]
+                width = int(off[idx[0] + 1] - off[idx[0]])
+                x = flat[off[idx][:, None] + np.arange(width)]
+                if int(c) in mappers:
+                    x = to_kernel(int(c), x)
+                take.append(idx)
+                out.append(x @ w if x.shape[1] == len(w) else np.full(len(idx), np.nan))
+            if take:
+                sub = b.take(pa.array(np.concatenate(take)))
+                s = np.concatenate(out)
+                yield pa.RecordBatch.from_arrays(
+                    [sub.column(0), sub.column(1), sub.column(2), sub.column(3),
+                     pa.array(s, pa.float64(), mask=np.isnan(s))],
+                    names=["config_id", "point_id", "part", "class", "score"])
+
+    return scores
+
+
+SCORE_SCHEMA = "config_id bigint, point_id bigint, part string, class int, score double"

@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
 from hingeline.functions.vectors import dot
 from hingeline.operators.configs import config_rows
-from hingeline.operators.mapping import explicit_rows, kernel_rows
+from hingeline.operators.mapping import explicit_rows, kernel_sources
 from hingeline.operators.metrics import confusion_aggs, f1_expr, predict_expr
 from hingeline.operators.dual import DualSettings, dual_scores, fit_dual_many
 from hingeline.operators.mapping import standardized_rows
-from hingeline.operators.subgradient import SubgradientFit, SubgradientSettings, fit_many
+from hingeline.operators.subgradient import SCORE_SCHEMA, SubgradientFit, SubgradientSettings, fit_many, score_fn
 from hingeline.operators.validate import valid_points
 from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
@@ -40,6 +40,7 @@ class SubgradientRun:
     fits: dict[int, SubgradientFit]
     landmarks: DataFrame | None
     configs: list
+    mappers: dict
 
 
 def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
@@ -73,8 +74,10 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     landmarks = None
     if any(m in EXPLICIT_MAPS for m in maps):
         parts.append(explicit_rows(rows.where(F.col("feature_map").isin(*EXPLICIT_MAPS))))
+    mappers: dict = {}
     if any(m in KERNEL_MAPS for m in maps):
-        krows, landmarks = kernel_rows(spark, rows.where(F.col("feature_map").isin(*KERNEL_MAPS)), tables.run_configs)
+        krows, landmarks, mappers = kernel_sources(
+            spark, rows.where(F.col("feature_map").isin(*KERNEL_MAPS)), tables.run_configs)
         parts.append(krows)
     mapped = parts[0]
     for p in parts[1:]:
@@ -83,8 +86,8 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     settings = [SubgradientSettings(config_id=r["config_id"], lr=r["lr"], reg=r["reg"], max_iter=r["max_iter"],
                                     mean_gradient=(r["gradient"] == "mean")) for r in configs]
     train = mapped.where(F.col("part") == "train").select("config_id", "y", "x")
-    fits = fit_many(spark, train, settings)
-    return SubgradientRun(mapped=mapped, fits=fits, landmarks=landmarks, configs=configs)
+    fits = fit_many(spark, train, settings, mappers)
+    return SubgradientRun(mapped=mapped, fits=fits, landmarks=landmarks, configs=configs, mappers=mappers)
 
 
 def weights_frame(spark: SparkSession, fits: dict[int, SubgradientFit], only_ok: bool = True) -> DataFrame:
@@ -95,24 +98,27 @@ def weights_frame(spark: SparkSession, fits: dict[int, SubgradientFit], only_ok:
 def evaluate(spark: SparkSession, run: SubgradientRun) -> DataFrame:
     """Metrics rows for every configuration of ``run``.
 
-    Test rows are scored against the broadcast final weights (one row per
-    configuration) and counted in one aggregation.  A configuration whose input
+    Test rows are scored by task code against the final weights (model-sized,
+    shipped with the task; kernel rows rebuilt from the landmarks) and counted
+    in one aggregation.  A configuration whose input
     or settings could not be fitted still gets a row, with its row counts and
     null confusion counts, so failures are reported rather than dropped.
     """
-    w = F.broadcast(weights_frame(spark, run.fits))
-    scored = run.mapped.join(w, "config_id", "left").withColumn(
-        "prediction", predict_expr(dot("x", "w")))
-    is_test = F.col("part") == "test"
-    agg = scored.groupBy("config_id").agg(
+    weights = {int(c): f.weights for c, f in run.fits.items() if f.status in ("ok", "empty")}
+    src = run.mapped.select("config_id", "point_id", "part", "class", "x")
+    scored = src.mapInArrow(score_fn(weights, run.mappers), SCORE_SCHEMA).withColumn(
+        "prediction", predict_expr(F.col("score")))
+    fitted_ids = spark.createDataFrame([(c,) for c in weights] or [(None,)], "config_id bigint")
+    counts = run.mapped.groupBy("config_id").agg(
         F.count_if(F.col("part") == "train").cast("bigint").alias("n_train"),
-        F.count_if(is_test).cast("bigint").alias("n_test"),
-        *[F.count_if(is_test & cond).cast("bigint").alias(name) for name, cond in _cells()],
-        F.max(F.col("w").isNotNull().cast("int")).alias("_fitted"),
-    )
+        F.count_if(F.col("part") == "test").cast("bigint").alias("n_test"))
+    is_test = F.col("part") == "test"
+    agg = scored.where(is_test).groupBy("config_id").agg(
+        *[F.count_if(cond).cast("bigint").alias(name) for name, cond in _cells()])
     ids = spark.createDataFrame([(int(r["config_id"]),) for r in run.configs] or [(None,)], "config_id bigint")
-    out = ids.join(agg, "config_id", "left")
-    fitted = F.coalesce(F.col("_fitted"), F.lit(1)) == 1
+    out = ids.join(counts, "config_id", "left").join(agg, "config_id", "left").join(
+        F.broadcast(fitted_ids.withColumn("_fitted", F.lit(1))), "config_id", "left")
+    fitted = F.coalesce(F.col("_fitted"), F.lit(0)) == 1
     cells = ["tp", "fp", "fn", "tn"]
     out = out.select(
         "config_id",
