@@ -245,3 +245,85 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     k = scored.drop("_k0").join(F.broadcast(info), "model_id").withColumn(
         "prediction", (F.col("score") > 0).cast("int"))
     return lin.unionByName(k.select(*lin.columns))
+
+
+def _pairwise_fn(by_ds: dict, fixed_sigma: float | None):
+    import numpy as np
+
+    def kernel(model, p):
+        _, fm, sigma, degree, gamma, cen, _, mean, scale, _ = model[:10]
+        width = p.shape[1]
+        vals = np.full((p.shape[0], len(cen)), np.nan)
+        good = [i for i, c in enumerate(cen) if c is not None and len(c) == width]
+        if not good:
+            return vals
+        lm = np.asarray([cen[i] for i in good], dtype=np.float64)
+        if fixed_sigma is not None or fm in ("gaussian", "standardized"):
+            if fm == "standardized" and fixed_sigma is None:
+                if len(mean) != width or len(scale) != width:
+                    return vals
+                q, g = (p - mean) / scale, gamma
+            else:
+                s = fixed_sigma if fixed_sigma is not None else sigma
+                q, g = p, 1.0 / (2.0 * s * s)
+            step = max(1, (1 << 22) // max(1, lm.size))
+            for s0 in range(0, q.shape[0], step):
+                d = q[s0:s0 + step, None, :] - lm[None, :, :]
+                vals[s0:s0 + step, good] = np.exp(-g * (d * d).sum(-1))
+        else:
+            vals[:, good] = (1.0 + p @ lm.T) ** degree
+        return vals
+
+    def pairs(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            if b.num_rows == 0:
+                continue
+            rid = b.column(0).to_numpy(zero_copy_only=False)
+            ds = b.column(1).to_numpy(zero_copy_only=False)
+            feats = b.column(2)
+            off = feats.offsets.to_numpy()
+            flat = feats.values.to_numpy(zero_copy_only=False)
+            for d in np.unique(ds):
+                models = by_ds.get(int(d))
+                if not models:
+                    continue
+                idx = np.nonzero(ds == d)[0]
+                width = int(off[idx[0] + 1] - off[idx[0]])
+                p = flat[off[idx][:, None] + np.arange(width)]
+                for m in models:
+                    if not m[5]:
+                        continue
+                    k = kernel(m, p)
+                    n, c = k.shape
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.repeat(rid[idx], c)), pa.array(np.full(n * c, m[0], dtype=np.int64)),
+                        pa.array(np.tile(np.asarray(m[10], dtype=np.int32), n)),
+                        pa.array(k.reshape(-1), pa.float64(), mask=np.isnan(k.reshape(-1)))],
+                        names=["request_id", "model_id", "pos", "k"])
+
+    return pairs
+
+
+def pairwise_kernel_rows(requests: DataFrame, assembled: DataFrame, fixed_sigma: float | None = None) -> DataFrame:
+    """One row per (request, model, center) with the kernel value, computed per Arrow batch.
+
+    ``requests`` holds ``request_id, dataset_id, features`` (scorable rows).
+    With ``fixed_sigma`` every model is evaluated as a Gaussian of that width.
+    A center that is missing or of another width gives a null value.
+    """
+    payload = {}
+    rows = assembled.where(F.col("kind").isin("kernel", "dual")).select(
+        "model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "centers", "center_weights",
+        "mean", "scale", "intercept", "landmark_pos", "support_pos").collect()
+    import numpy as np
+
+    for r in rows:
+        pos = r["support_pos"] if r["feature_map"] == "standardized" else r["landmark_pos"]
+        payload.setdefault(int(r["dataset_id"]), []).append((
+            int(r["model_id"]), r["feature_map"], r["sigma"], r["degree"], r["gamma"], list(r["centers"] or []),
+            None, np.asarray(r["mean"] or [], dtype=np.float64), np.asarray(r["scale"] or [], dtype=np.float64),
+            None, list(pos or [])))
+    src = requests.select("request_id", "dataset_id", "features")
+    return src.mapInArrow(_pairwise_fn(payload, fixed_sigma), "request_id bigint, model_id bigint, pos int, k double")

@@ -13,7 +13,7 @@ from hingeline.functions.vectors import dot, sqdist
 from hingeline.operators.configs import class_expr, standardize
 from hingeline.operators.metrics import confusion_aggs, f1_expr, outcome_expr
 from hingeline.operators.models import (assemble_models, linear_training_x, linear_weight_vector,
-                                        score_rows_fast)
+                                        pairwise_kernel_rows, score_rows_fast)
 from hingeline.operators.validate import quarantined_requests, scorable_requests, valid_points
 from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
@@ -82,25 +82,16 @@ def _centers(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
 def rbf_similarity(spark: SparkSession, root: str, sigma: float = 0.1) -> DataFrame:
     """Fixed-width Gaussian similarity between each scorable request and each Gaussian landmark."""
     t = Tables(spark, root)
-    req = scorable_requests(t.pending_points, t.datasets).select("request_id", "dataset_id", "features")
-    c = _centers(t, ("kernel",)).where(F.col("feature_map") == "gaussian")
-    j = req.join(F.broadcast(c.withColumnRenamed("dataset_id", "_d")), req.dataset_id == F.col("_d"))
-    k = F.exp(-sqdist("features", "center") / F.lit(2.0 * sigma * sigma))
-    return j.select("request_id", "model_id", F.col("pos").cast("int").alias("pos"), k.alias("k"))
+    req = scorable_requests(t.pending_points, t.datasets)
+    am = _models(t).where(F.col("feature_map") == "gaussian")
+    return pairwise_kernel_rows(req, am, fixed_sigma=sigma)
 
 
 def pairwise_kernel(spark: SparkSession, root: str) -> DataFrame:
     """Each scorable request against every landmark or support center of its dataset's models."""
     t = Tables(spark, root)
-    req = scorable_requests(t.pending_points, t.datasets).select("request_id", "dataset_id", "features")
-    c = _centers(t, ("kernel", "dual"))
-    j = req.join(F.broadcast(c.withColumnRenamed("dataset_id", "_d")), req.dataset_id == F.col("_d"))
-    p, fm = F.col("features"), F.col("feature_map")
-    z = standardize(p, F.col("mean"), F.col("scale"))
-    k = (F.when(fm == "gaussian", F.exp(-sqdist(p, "center") / (F.lit(2.0) * F.col("sigma") * F.col("sigma"))))
-         .when(fm == "polynomial", F.pow(F.lit(1.0) + dot(p, "center"), F.col("degree")))
-         .when(fm == "standardized", F.exp(-F.col("gamma") * sqdist(z, "center"))))
-    return j.select("request_id", "model_id", F.col("pos").cast("int").alias("pos"), k.alias("k"))
+    req = scorable_requests(t.pending_points, t.datasets)
+    return pairwise_kernel_rows(req, _models(t))
 
 
 def model_width_check(spark: SparkSession, root: str) -> DataFrame:

@@ -61,3 +61,14 @@ def test_job_matches_expected_sql(spark, data_dir, which, name):
     want = duck_rows(duck(root), load(name), cols)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_apply_label_fixes_twice_is_unchanged(spark, small_root):
+    import tempfile
+
+    from hingeline.plans.fixes import corrected_points, upsert_corrected
+
+    d = tempfile.mkdtemp(prefix="run-")
+    first, cols = spark_rows(upsert_corrected(spark, corrected_points(spark, small_root), d))
+    second, _ = spark_rows(upsert_corrected(spark, corrected_points(spark, small_root), d).select(*cols))
+    assert first == second

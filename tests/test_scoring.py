@@ -48,3 +48,24 @@ def test_scores_match_numpy(spark, small_root):
         want = _score(p, terms, c)
         assert got[(rid, mid)].score == pytest.approx(want, rel=1e-9, abs=1e-9)
         assert got[(rid, mid)].prediction == int(want > 0)
+
+
+def test_pairwise_kernel_sums_to_scores(spark, small_root):
+    from pyspark.sql import functions as F
+
+    from hingeline.plans.scoring import pairwise_kernel
+    from hingeline.sources.tables import Tables
+
+    t = Tables(spark, small_root)
+    m = t.models.dropDuplicates(["model_id", "term", "pos"])
+    w = m.where(F.col("term").isin("landmark", "support")).select("model_id", "pos", "weight")
+    b = m.where(F.col("term") == "intercept").select("model_id", F.col("weight").alias("b"))
+    pk = pairwise_kernel(spark, small_root).join(w, ["model_id", "pos"])
+    sums = pk.groupBy("request_id", "model_id").agg(F.sum(F.coalesce(F.col("weight") * F.col("k"), F.lit(0.0))).alias("s"))
+    sums = sums.join(b, "model_id", "left").select("request_id", "model_id",
+                                                   (F.col("s") + F.coalesce("b", F.lit(0.0))).alias("s"))
+    got = {(r.request_id, r.model_id): r.s for r in sums.collect()}
+    want = {(r.request_id, r.model_id): r.score for r in score_requests(spark, small_root, ("kernel", "dual")).collect()}
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == pytest.approx(v, rel=1e-9, abs=1e-9)
