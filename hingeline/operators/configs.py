@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from hingeline.functions.hashing import landmark_v, split_u
+from hingeline.functions.sizing import broadcast_if_small
 
 CONFIG_COLUMNS = (
     "config_id", "name", "dataset_id", "feature_map", "solver", "max_iter", "lr", "reg", "sigma",
@@ -28,8 +29,8 @@ CONFIG_COLUMNS = (
 
 
 def config_catalogue(run_configs: DataFrame) -> DataFrame:
-    """The configuration columns the jobs use, hinted for broadcast (fixed catalogue)."""
-    return F.broadcast(run_configs.select(*CONFIG_COLUMNS))
+    """The configuration columns the jobs use, broadcast when small (a fixed catalogue)."""
+    return broadcast_if_small(run_configs.select(*CONFIG_COLUMNS))
 
 
 def class_expr(label, label_cut) -> F.Column:
@@ -49,7 +50,7 @@ def config_rows(valid: DataFrame, run_configs: DataFrame, where: F.Column | None
     cfg = run_configs.select(*CONFIG_COLUMNS)
     if where is not None:
         cfg = cfg.where(where)
-    cfg = F.broadcast(cfg.withColumnRenamed("dataset_id", "_cfg_ds"))
+    cfg = broadcast_if_small(cfg.withColumnRenamed("dataset_id", "_cfg_ds"))
     j = valid.join(cfg, valid.dataset_id == F.col("_cfg_ds")).drop("_cfg_ds")
     u = split_u(F.col("split_seed"), F.col("point_id"))
     return j.withColumn("class", class_expr("label", "label_cut")).withColumn("u", u).withColumn(

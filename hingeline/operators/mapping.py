@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.operators.configs import (landmark_arrays, moment_arrays, select_landmarks, standardize,
                                          training_moments)
@@ -116,7 +117,7 @@ def standardized_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     moments = training_moments(rows)
     arrays = moment_arrays(moments)
-    j = rows.join(F.broadcast(arrays), "config_id")
+    j = rows.join(broadcast_if_small(arrays), "config_id")
     return j.select(*ROW_KEYS, signed().alias("y"),
                     standardize("features", "mean", "scale").alias("z")), moments
 

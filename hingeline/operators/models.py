@@ -21,11 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hingeline.functions.maps import append_bias, explicit_map
+from hingeline.functions.sizing import MAX_SHIPPED_VALUES, broadcast_if_small
 from hingeline.functions.vectors import dot, sqdist
 from hingeline.operators.configs import standardize
 
 LINEAR_MAPS = ("raw", "quadratic", "cubic", "radial")
 
+# Assembled models (one row per model) are broadcast below this many models.
+MAX_BROADCAST_MODELS = 200_000
+
+
+def shipped_values(assembled: DataFrame) -> int:
+    """Number of doubles the kernel and dual centers of ``assembled`` would ship with task code."""
+    r = assembled.where(F.col("kind").isin("kernel", "dual")).agg(
+        F.sum(F.aggregate(F.coalesce("centers", F.array()), F.lit(0),
+                          lambda acc, c: acc + F.coalesce(F.size(c), F.lit(0)))).alias("n")).first()
+    return int(r["n"] or 0)
+
 
 def kind_expr(feature_map: Column) -> Column:
     return (F.when(feature_map.isin(*LINEAR_MAPS), F.lit("linear"))
@@ -67,7 +79,7 @@ def assemble_models(models: DataFrame, run_configs: DataFrame) -> DataFrame:
     )
     cfg = run_configs.select("config_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "label_cut",
                              "split_seed", "train_fraction", "fit_bias", "reg", "gradient")
-    j = agg.join(F.broadcast(cfg), "config_id", "left")
+    j = agg.join(broadcast_if_small(cfg), "config_id", "left")
     centers_src = F.when(F.col("feature_map") == "standardized", F.col("_sv")).otherwise(F.col("_lm"))
     return j.select(
         "model_id", "config_id", "dataset_id", "feature_map", kind_expr(F.col("feature_map")).alias("kind"),
@@ -123,7 +135,7 @@ def score_rows(rows: DataFrame, assembled: DataFrame, features: str = "features"
     models (fixed-size catalogue) are broadcast.
     """
     mcols = [c for c in assembled.columns if c != "dataset_id"]
-    am = F.broadcast(assembled.withColumnRenamed("dataset_id", "_m_ds"))
+    am = broadcast_if_small(assembled.withColumnRenamed("dataset_id", "_m_ds"), MAX_BROADCAST_MODELS)
     j = rows.join(am, rows.dataset_id == F.col("_m_ds"))
     # The standardized request is computed once per (row, model), not once per support vector.
     j = j.withColumn("_z", F.when(F.col("kind") == "dual", standardize(F.col(features), F.col("mean"), F.col("scale"))))
@@ -232,6 +244,8 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     valid feature vectors of their dataset's width (scorable requests or valid
     points); the row columns are carried through unchanged.
     """
+    if shipped_values(assembled) > MAX_SHIPPED_VALUES:
+        return score_rows(rows, assembled, features)
     lin = score_rows(rows, assembled.where(F.col("kind") == "linear"), features)
     # Column order expected by the task code: a placeholder, dataset_id, features, then the rest.
     src = rows.select(F.lit(0).alias("_k0"), "dataset_id", F.col(features),
@@ -242,7 +256,7 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     scored = src.mapInArrow(_kernel_score_fn(_center_payload(assembled), n_cols), schema)
     info = assembled.where(F.col("kind").isin("kernel", "dual")).select(
         "model_id", "config_id", "kind", "feature_map", "label_cut", "split_seed", "train_fraction")
-    k = scored.drop("_k0").join(F.broadcast(info), "model_id").withColumn(
+    k = scored.drop("_k0").join(broadcast_if_small(info, MAX_BROADCAST_MODELS), "model_id").withColumn(
         "prediction", (F.col("score") > 0).cast("int"))
     return lin.unionByName(k.select(*lin.columns))
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.vectors import all_finite
 from hingeline.operators.current import POINT_COLUMNS, current_copies
 
@@ -25,12 +26,12 @@ REASONS = ("ambiguous", "unknown_dataset", "null_features", "bad_width", "non_fi
 
 
 def catalogue(datasets: DataFrame) -> DataFrame:
-    """The columns of the dataset catalogue that validation needs, broadcast-hinted.
+    """The columns of the dataset catalogue that validation needs, broadcast when small.
 
-    The catalogue is a fixed table of tens of rows, so broadcasting it
-    is bounded regardless of how large the point tables grow.
+    The catalogue is a fixed table of tens of rows; its size is checked before
+    it is broadcast, so the point tables are never shuffled to meet it.
     """
-    return F.broadcast(datasets.select(
+    return broadcast_if_small(datasets.select(
         F.col("dataset_id").alias("_ds_id"), F.col("shape").alias("_shape"), F.col("width").alias("_width")))
 
 

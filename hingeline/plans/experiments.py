@@ -15,6 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
 from hingeline.functions.vectors import dot
 from hingeline.operators.configs import config_rows
@@ -262,7 +263,7 @@ def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None, cost_d
     dual = run_dual(spark, tables, valid, config_filter)
     out = evaluate(spark, sub).unionByName(evaluate_dual(spark, dual))
     cfg = tables.run_configs.select("config_id", "name", "feature_map", "solver")
-    return out.join(F.broadcast(cfg), "config_id")
+    return out.join(broadcast_if_small(cfg), "config_id")
 
 
 def experiment_grid(spark: SparkSession, root: str) -> DataFrame:
@@ -319,7 +320,7 @@ def feature_map_comparison(spark: SparkSession, root: str) -> DataFrame:
     run = run_subgradient(spark, tables, EXPLICIT_MAPS)
     m = evaluate(spark, run)
     cfg = tables.run_configs.where(F.col("solver") == "subgradient").select("config_id", "dataset_id", "feature_map")
-    m = m.join(F.broadcast(cfg), "config_id")
+    m = m.join(broadcast_if_small(cfg), "config_id")
     raw = m.where(F.col("feature_map") == "raw").select(
         "dataset_id", F.col("config_id").alias("raw_config_id"), F.col("f1").alias("raw_f1"))
     mapped = m.where(F.col("feature_map").isin("quadratic", "cubic", "radial")).select(

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import append_bias as append_bias_expr
 from hingeline.functions.maps import cubic, drop_at, first_two, quadratic, radial_full
 from hingeline.functions.vectors import all_finite, is_finite
@@ -111,7 +112,7 @@ def roll_to_spiral(spark: SparkSession, root: str, cut: float = 10.0, out_dir: s
     """
     t = Tables(spark, root)
     cur = current_points(t.points)
-    rolls = F.broadcast(t.datasets.where(F.col("shape") == "roll").select(F.col("dataset_id").alias("_d")))
+    rolls = broadcast_if_small(t.datasets.where(F.col("shape") == "roll").select(F.col("dataset_id").alias("_d")))
     r = cur.join(rolls, cur.dataset_id == F.col("_d")).where(
         F.col("features").isNotNull() & (F.size("features") == 3) & all_finite("features") & is_finite(F.col("t")))
     out = r.select("point_id", "dataset_id", drop_at("features", 1).alias("features"),

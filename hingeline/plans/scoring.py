@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.hashing import split_u
 from hingeline.functions.vectors import dot, sqdist
 from hingeline.operators.configs import class_expr, standardize
 from hingeline.operators.metrics import confusion_aggs, f1_expr, outcome_expr
-from hingeline.operators.models import (assemble_models, linear_training_x, linear_weight_vector,
+from hingeline.operators.models import (MAX_BROADCAST_MODELS, assemble_models, linear_training_x, linear_weight_vector,
                                         pairwise_kernel_rows, score_rows_fast)
 from hingeline.operators.validate import quarantined_requests, scorable_requests, valid_points
 from hingeline.session import fresh_dir
@@ -98,8 +99,8 @@ def model_width_check(spark: SparkSession, root: str) -> DataFrame:
     """Stored models whose term counts or center widths do not fit their configuration."""
     t = Tables(spark, root)
     am = _models(t)
-    ds = F.broadcast(t.datasets.select(F.col("dataset_id").alias("_d"), "width"))
-    cfg = F.broadcast(t.run_configs.select(F.col("config_id").alias("_c"), "n_landmarks"))
+    ds = broadcast_if_small(t.datasets.select(F.col("dataset_id").alias("_d"), "width"))
+    cfg = broadcast_if_small(t.run_configs.select(F.col("config_id").alias("_c"), "n_landmarks"))
     j = am.join(ds, am.dataset_id == F.col("_d"), "left").join(cfg, am.config_id == F.col("_c"), "left")
     fm = F.col("feature_map")
     expected = (F.when(fm == "raw", F.col("width")).when(fm == "quadratic", 5).when(fm == "cubic", 7)
@@ -201,7 +202,7 @@ def _linear_training(spark: SparkSession, root: str) -> DataFrame:
     am = am.select("model_id", "config_id", F.col("dataset_id").alias("_d"), "feature_map", "has_bias",
                    "label_cut", "split_seed", "train_fraction", "reg", "gradient",
                    linear_weight_vector(F.col("weights"), F.col("has_bias"), F.col("bias")).alias("w"))
-    j = v.join(F.broadcast(am), v.dataset_id == F.col("_d"))
+    j = v.join(broadcast_if_small(am, MAX_BROADCAST_MODELS), v.dataset_id == F.col("_d"))
     j = j.where(split_u(F.col("split_seed"), F.col("point_id")) < F.col("train_fraction"))
     cls = class_expr("label", "label_cut")
     return j.select("model_id", "config_id", "point_id", "reg", "gradient", "w",
