@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.sizing import broadcast_if_small
+from hingeline.functions.sizing import MAX_SHIPPED_VALUES, broadcast_if_small
 from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.operators.configs import (landmark_arrays, moment_arrays, select_landmarks, standardize,
                                          training_moments)
@@ -33,6 +33,33 @@ def explicit_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*ROW_KEYS, signed().alias("y"), x.alias("x"))
 
 
+def landmark_values_bound(configs: DataFrame, datasets: DataFrame | None = None) -> int:
+    """Upper bound on the landmark coordinates of all kernel configurations (n_landmarks x width)."""
+    k = configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
+    if datasets is None:
+        return int(k.agg(F.sum(F.coalesce("n_landmarks", F.lit(0)) * 64)).first()[0] or 0)
+    j = k.join(datasets.select("dataset_id", "width"), "dataset_id", "left")
+    return int(j.agg(F.sum(F.coalesce("n_landmarks", F.lit(0)) * F.coalesce("width", F.lit(64)))).first()[0] or 0)
+
+
+def kernel_rows_jvm(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Kernel rows computed by JVM expressions, joining landmark arrays without a broadcast.
+
+    Used when the landmarks are too large to travel with task code.
+    """
+    from hingeline.functions.kernels import gaussian_row, polynomial_row
+    from hingeline.functions.maps import first_two
+
+    lms = select_landmarks(spark, rows)
+    arrays = landmark_arrays(lms)
+    j = rows.join(arrays, "config_id")
+    gx = gaussian_row(F.col("features"), F.col("centers"), F.col("sigma"))
+    px = polynomial_row(first_two(F.col("features")),
+                        F.transform("centers", lambda c: F.array(c[0], c[1])), F.col("degree"))
+    x = F.when(F.col("feature_map") == "gaussian", gx).otherwise(px)
+    return j.select(*ROW_KEYS, signed().alias("y"), x.alias("x")), lms
+
+
 def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of gaussian and polynomial configurations with kernel features, plus the landmarks.
 
@@ -45,6 +72,8 @@ def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tup
     Returns ``(mapped rows, landmarks)`` where landmarks is
     ``config_id, pos, point_id, features``.
     """
+    if landmark_values_bound(configs) > MAX_SHIPPED_VALUES:
+        return kernel_rows_jvm(spark, rows)
     lms = select_landmarks(spark, rows)
     lms = lms.persist()
     centers: dict[int, list] = {}
@@ -134,6 +163,9 @@ def kernel_sources(spark: SparkSession, rows: DataFrame, configs: DataFrame) ->
     """
     import numpy as np
 
+    if landmark_values_bound(configs) > MAX_SHIPPED_VALUES:
+        krows, lms = kernel_rows_jvm(spark, rows)
+        return krows, lms, {}
     lms = select_landmarks(spark, rows).persist()
     centers = {int(r["config_id"]): r["centers"] for r in landmark_arrays(lms).collect()}
     params = {int(r["config_id"]): (r["feature_map"], r["sigma"], r["degree"]) for r in

@@ -59,3 +59,20 @@ def test_grid_resumes_without_recomputing(spark, data_dir, monkeypatch):
     monkeypatch.setattr(experiments, "grid_metrics", fail)
     again = sorted(tuple(r) for r in experiments.write_experiment_grid(spark, root, out).collect())
     assert again == first
+
+
+def test_kernel_rows_agree_between_task_code_and_jvm_path(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from hingeline.operators import mapping
+    from hingeline.plans import splits
+
+    root = os.path.join(data_dir, "sf0.001")
+    rows = splits._rows(spark, root, F.col("feature_map").isin("gaussian", "polynomial"))
+    a, _ = mapping.kernel_rows(spark, rows, Tables(spark, root).run_configs)
+    b, _ = mapping.kernel_rows_jvm(spark, rows)
+    A = {(r.config_id, r.point_id): r.x for r in a.collect()}
+    B = {(r.config_id, r.point_id): r.x for r in b.collect()}
+    assert A.keys() == B.keys() and A
+    for k in A:
+        np.testing.assert_allclose(A[k], B[k], rtol=1e-12, atol=1e-12)
