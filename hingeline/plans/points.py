@@ -13,27 +13,31 @@ from hingeline.functions.maps import cubic, drop_at, first_two, quadratic, radia
 from hingeline.functions.vectors import all_finite, is_finite
 from hingeline.operators.current import POINT_COLUMNS, current_copies, current_points
 from hingeline.operators.validate import classify_points, valid_points, valid_points_with_shape
-from hingeline.session import fresh_dir
-from hingeline.sources.tables import Tables
+from hingeline.session import fresh_dir, path_exists
+from hingeline.sources.tables import POINTS_SCHEMA, Tables
 
 
 def write_ingest(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
     """Validate landed points and write ``current`` (valid) and ``quarantine`` tables.
 
-    Both tables are rewritten whole from the same inputs, so a rerun over the
-    same files produces the same tables.  The classified points are written
-    once and both outputs are split from that written copy, so the
-    current-copy shuffle runs a single time.
+    One pass classifies every current copy and writes both tables at once as
+    the two partitions of ``out_dir/table=...``; the valid table drops the
+    (null) reason column when read.  Both are rewritten whole from the same
+    inputs, so a rerun over the same files produces the same tables.
     """
     t = Tables(spark, root)
     classified = classify_points(t.points, t.datasets)
-    staged = os.path.join(out_dir, "_classified")
-    classified.write.mode("overwrite").parquet(staged)
-    c = spark.read.parquet(staged)
-    cur, quar = os.path.join(out_dir, "current"), os.path.join(out_dir, "quarantine")
-    c.where(F.col("reason").isNull()).select(*POINT_COLUMNS).write.mode("overwrite").parquet(cur)
-    c.where(F.col("reason").isNotNull()).select(*POINT_COLUMNS, "reason").write.mode("overwrite").parquet(quar)
-    return cur, quar
+    table = F.when(F.col("reason").isNull(), F.lit("current")).otherwise(F.lit("quarantine"))
+    classified.select(*POINT_COLUMNS, "reason", table.alias("table")).write.mode("overwrite").partitionBy(
+        "table").parquet(out_dir)
+    return os.path.join(out_dir, "table=current"), os.path.join(out_dir, "table=quarantine")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The valid current points written by :func:`write_ingest` (empty when none were valid)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], POINTS_SCHEMA)
+    return spark.read.parquet(path).select(*POINT_COLUMNS)
 
 
 def ingest_points(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +48,7 @@ def ingest_points(spark: SparkSession, root: str) -> DataFrame:
     bad_label).  Older copies of a point appear in neither.
     """
     cur, _ = write_ingest(spark, root, fresh_dir(spark, "ingest_points"))
-    return spark.read.parquet(cur)
+    return read_current(spark, cur)
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
