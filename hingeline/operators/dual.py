@@ -168,9 +168,22 @@ SELECT_SCHEMA = ("config_id bigint, kind string, v double, point_id bigint, y do
                  "g double, z array<double>")
 
 
-def _select(train: DataFrame, payloads: dict, bounds: dict) -> dict:
+# Candidates (two per task and configuration) are reduced on the driver below this many rows.
+MAX_DRIVER_CANDIDATES = 200_000
+
+
+def _select(train: DataFrame, payloads: dict, bounds: dict, n_parts: int | None = None) -> dict:
     """One Spark job: the maximal violating pair of every active configuration."""
     cand = train.mapInArrow(_select_fn(payloads, bounds), SELECT_SCHEMA)
+    if n_parts is not None and 2 * n_parts * len(payloads) <= MAX_DRIVER_CANDIDATES:
+        best: dict[int, dict] = {}
+        for r in cand.collect():
+            d = r.asDict()
+            key = (d["v"] if d["kind"] == "up" else -d["v"], -d["point_id"])
+            cur = best.setdefault(d["config_id"], {}).get(d["kind"])
+            if cur is None or key > cur[0]:
+                best[d["config_id"]][d["kind"]] = (key, d)
+        return {c: {k: v[1] for k, v in kinds.items()} for c, kinds in best.items()}
     # Largest v for I_up, smallest v for I_low; ties to the smaller point_id.
     ranked = cand.select("config_id", "kind", F.struct(
         F.when(F.col("kind") == "up", F.col("v")).otherwise(-F.col("v")).alias("key"),
@@ -312,10 +325,11 @@ def fit_dual_many(spark: SparkSession, train: DataFrame, settings: list[DualSett
     gammas = {c: by_id[c].gamma for c in fits}
     bounds = {c: by_id[c].c for c in fits}
     running = {c for c, f in fits.items() if f.status == "ok"}
+    n_parts = train.rdd.getNumPartitions()
     step = 0
     while running:
         payloads = _support_payload(fits, running, gammas)
-        picks = _select(train, payloads, bounds)
+        picks = _select(train, payloads, bounds, n_parts)
         for c in list(running):
             pair = picks.get(c, {})
             i, j = pair.get("up"), pair.get("low")

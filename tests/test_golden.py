@@ -129,3 +129,20 @@ def test_dual_constraints_on_rings(spark):
     pred = np.exp(-1.0 * d) @ coefs + f.intercept > 0
     assert ((pred == (y > 0)).mean()) > 0.95
     assert set(ids.tolist()) <= set(range(n))
+
+
+def test_spark_reduction_path_matches(spark, monkeypatch):
+    # Force the partial gradients and SMO candidates through Spark's groupBy reduction.
+    from hingeline.operators import dual, subgradient
+
+    monkeypatch.setattr(subgradient, "MAX_DRIVER_PARTIALS", 0)
+    monkeypatch.setattr(dual, "MAX_DRIVER_CANDIDATES", 0)
+    rows = [(7, 1.0, [2.0, 0.0, 1.0]), (7, 1.0, [0.0, 1.0, 1.0]), (7, -1.0, [-1.0, 0.0, 1.0]), (7, -1.0, [0.0, -2.0, 1.0])]
+    df = spark.createDataFrame(rows, "config_id bigint, y double, x array<double>").repartition(3)
+    f = fit_many(spark, df, [SubgradientSettings(7, lr=0.1, reg=0.1, max_iter=3)])[7]
+    assert f.costs == pytest.approx([1.0, 0.592426407, 0.289155757], abs=1e-9)
+    assert f.weights == pytest.approx([0.66448, 0.66448, 0.0], abs=1e-12)
+    two = spark.createDataFrame([(1, 10, -1.0, [-1.0]), (1, 11, 1.0, [1.0])],
+                                "config_id bigint, point_id bigint, y double, z array<double>")
+    d = fit_dual_many(spark, two, [DualSettings(1, gamma=0.1, c=1.0, max_iter=50)])[1]
+    assert d.alpha == {10: 1.0, 11: 1.0}
