@@ -10,17 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
-from hingeline.functions.vectors import dot
 from hingeline.operators.configs import config_rows
 from hingeline.operators.mapping import explicit_rows, kernel_sources
-from hingeline.operators.metrics import confusion_aggs, f1_expr, predict_expr
+from hingeline.operators.metrics import f1_expr, predict_expr
 from hingeline.operators.dual import DualSettings, dual_scores, fit_dual_many
 from hingeline.operators.mapping import standardized_rows
 from hingeline.operators.subgradient import SCORE_SCHEMA, SubgradientFit, SubgradientSettings, fit_many, score_fn

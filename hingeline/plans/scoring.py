@@ -10,8 +10,8 @@ from pyspark.sql.window import Window
 
 from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.hashing import split_u
-from hingeline.functions.vectors import dot, sqdist
-from hingeline.operators.configs import class_expr, standardize
+from hingeline.functions.vectors import dot
+from hingeline.operators.configs import class_expr
 from hingeline.operators.metrics import confusion_aggs, f1_expr, outcome_expr
 from hingeline.operators.models import (MAX_BROADCAST_MODELS, assemble_models, linear_training_x, linear_weight_vector,
                                         pairwise_kernel_rows, score_rows_fast)
