@@ -121,16 +121,28 @@ def model_width_check(spark: SparkSession, root: str) -> DataFrame:
                       F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def model_points(spark: SparkSession, root: str, kinds=("linear", "kernel", "dual")) -> DataFrame:
-    """Every valid point scored by every stored model of its dataset, with class and split part."""
+def model_points(spark: SparkSession, root: str, kinds=("linear", "kernel", "dual"), test_only: bool = False) -> DataFrame:
+    """Every valid point scored by every stored model of its dataset, with class and split part.
+
+    With ``test_only`` only held-out rows are kept.  When every selected model
+    shares one split setting (the usual case, checked on the model catalogue)
+    the held-out rows are selected before scoring, so only they are scored;
+    otherwise all rows are scored and filtered after.
+    """
     t = Tables(spark, root)
     v = valid_points(t.points, t.datasets).select("point_id", "dataset_id", "features", "label")
     am = _models(t).where(F.col("kind").isin(*kinds))
+    if test_only:
+        splits_used = am.select("split_seed", "train_fraction").distinct().collect()
+        if len(splits_used) == 1 and None not in (splits_used[0]["split_seed"], splits_used[0]["train_fraction"]):
+            seed, frac = splits_used[0]["split_seed"], splits_used[0]["train_fraction"]
+            v = v.where(split_u(F.lit(seed), F.col("point_id")) >= F.lit(frac))
     s = score_rows_fast(v, am)
     u = split_u(F.col("split_seed"), F.col("point_id"))
-    return s.select("point_id", "model_id", "config_id", "kind", "dataset_id", "score", "prediction",
-                    class_expr("label", "label_cut").alias("class"),
-                    F.when(u < F.col("train_fraction"), "train").otherwise("test").alias("part"))
+    out = s.select("point_id", "model_id", "config_id", "kind", "dataset_id", "score", "prediction",
+                   class_expr("label", "label_cut").alias("class"),
+                   F.when(u < F.col("train_fraction"), "train").otherwise("test").alias("part"))
+    return out.where(F.col("part") == "test") if test_only else out
 
 
 def decision_score(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +157,7 @@ def predict_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def outcome_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each held-out test row of each model tagged tp, fp, fn or tn."""
-    s = model_points(spark, root).where(F.col("part") == "test")
+    s = model_points(spark, root, test_only=True)
     return s.select("model_id", "point_id", "class", "prediction", outcome_expr().alias("outcome"))
 
 
@@ -164,7 +176,7 @@ def confusion_counts(spark: SparkSession, root: str) -> DataFrame:
 def _test_counts(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     am = _models(t).select("model_id", "config_id", "kind", "dataset_id")
-    agg = (model_points(spark, root).where(F.col("part") == "test").groupBy("model_id")
+    agg = (model_points(spark, root, test_only=True).groupBy("model_id")
            .agg(F.count(F.lit(1)).alias("n_test"), *confusion_aggs()))
     out = am.join(agg, "model_id", "left")
     cnt = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_test", "tp", "fp", "fn", "tn")]
