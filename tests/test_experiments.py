@@ -76,3 +76,16 @@ def test_kernel_rows_agree_between_task_code_and_jvm_path(spark, data_dir):
     assert A.keys() == B.keys() and A
     for k in A:
         np.testing.assert_allclose(A[k], B[k], rtol=1e-12, atol=1e-12)
+
+
+def test_unusable_settings_are_reported_not_dropped(spark, odd_root):
+    from hingeline.plans.splits import training_input_check
+
+    tables = Tables(spark, odd_root)
+    rows = {r.config_id: r for r in evaluate(spark, run_subgradient(spark, tables, ("raw",))).collect()}
+    bad = {r.config_id for r in training_input_check(spark, odd_root).where("not params_ok").collect()}
+    raw_ids = {r.config_id for r in tables.run_configs.where("feature_map = 'raw'").collect()}
+    assert set(rows) == raw_ids
+    for cid in raw_ids:
+        assert (rows[cid].tp is None) == (cid in bad), cid
+        assert rows[cid].n_train > 0
