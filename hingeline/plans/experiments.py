@@ -86,6 +86,8 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
                                     mean_gradient=(r["gradient"] == "mean")) for r in configs]
     train = mapped.where(F.col("part") == "train").select("config_id", "y", "x")
     fits = fit_many(spark, train, settings, mappers)
+    # The loop is over; later reads of the (written) table need no cache.
+    mapped.unpersist()
     return SubgradientRun(mapped=mapped, fits=fits, landmarks=landmarks, configs=configs, mappers=mappers)
 
 
@@ -200,6 +202,7 @@ def run_dual(spark: SparkSession, tables: Tables, valid: DataFrame | None = None
     settings = [DualSettings(config_id=r["config_id"], gamma=r["gamma"], c=r["c"], max_iter=r["max_iter"])
                 for r in configs]
     fits = fit_dual_many(spark, z.where(F.col("part") == "train"), settings)
+    z.unpersist()
     return DualRun(rows=z, fits=fits, moments=moments, configs=configs)
 
 
