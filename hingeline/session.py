@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "hingeline") -> SparkSession:
@@ -33,29 +33,22 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for intermediate tables and stream checkpoints.
 
-    Jobs write intermediate tables and streaming checkpoints below it so that a
-    lost executor never loses state that lives only on one machine.  When the
-    setting is absent (a local run or a test), a private folder is created and
-    registered as the session's checkpoint directory.
+    ``spark.checkpoint.dir`` names it; a checkpoint folder set on the context
+    counts too.  A local session without either gets a temporary folder of its
+    own.  On a cluster such a folder would exist on one machine only, so there
+    the setting is required.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        _ensure_sc_checkpoint(spark, conf_dir)
-        return conf_dir
-    sc_dir = spark.sparkContext.getCheckpointDir()
-    if sc_dir:
-        return sc_dir
-    local = tempfile.mkdtemp(prefix="hingeline-checkpoint-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
-
-
-def _ensure_sc_checkpoint(spark: SparkSession, path: str) -> None:
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        folder = tempfile.mkdtemp(prefix="hingeline-checkpoint-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -64,6 +57,13 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back, which ends its lineage there."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_dir(spark: SparkSession, path: str) -> list[str]:
     """Names in a folder on any Hadoop-compatible file system ([] when it does not exist)."""
     jvm = spark.sparkContext._jvm
