@@ -40,70 +40,79 @@ def _tokenizer(path: str) -> Tokenizer:
     return tokenizer
 
 
-def _cut_points(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where a text can be cut without changing its byte-level BPE ids.
+def _cut_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a text can be cut without changing its byte-level BPE ids, and which of the stretches between are plain.
 
     The tokenizer's pattern never joins a visible character with white space
     after it.  So a single space between visible characters begins a new
     token, and a single line feed there is one.  Bytes that could belong to
-    other white space are not taken as visible.
+    other white space are not taken as visible.  A plain stretch is visible
+    characters with at most a space before them.
     """
     n = len(data)
-    visible = (data > 32) & (data < 127)
-    before, after = np.zeros(n + 1, bool), np.zeros(n + 1, bool)
-    before[1:] = visible
-    before[2:] |= (data[1:] >= 128) & (data[:-1] == 0xC3)
-    after[:n] = visible | (data == 0xC3)
-    alone = before[:n] & np.append(after[1:n], [False] * min(n, 1))
+    visible = np.zeros(n + 2, bool)
+    visible[1:-1] = (data > 32) & (data < 127)
+    pair = np.flatnonzero(data[:-1] == 0xC3) + 1
+    visible[pair] = visible[pair + 1] = True
+    alone = visible[:-2] & visible[2:]
+    cut = np.zeros(n + 1, bool)
     feeds = np.flatnonzero(alone & (data == 10))
-    return np.unique(np.concatenate([np.flatnonzero(alone & (data == 32)), feeds, feeds + 1, offsets]))
+    cut[:n] = alone & (data == 32)
+    cut[feeds] = cut[feeds + 1] = cut[offsets] = True
+    cuts = np.flatnonzero(cut)
+    odd = np.concatenate([[0], np.cumsum(~visible[1:-1], dtype=np.int32)])
+    begin = cuts[:-1] + (data[cuts[:-1]] == 32)
+    return cuts, (odd[cuts[1:]] == odd[begin]) & (begin < cuts[1:])
 
 
-def _encode_units(tokenizer: Tokenizer, units: list[str]) -> list[list[int]]:
-    """Ids of each unit; plain units are encoded together, one to a line."""
+def _encode_units(tokenizer: Tokenizer, units: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all units end to end, the plain ones first, and how many each unit has; plain units are encoded many at a time, one to a line."""
     feed = tokenizer.encode("\n", add_special_tokens=False).ids[0]
-    out: list[list[int]] = [[]] * len(units)
-    plain = [i for i, u in enumerate(units) if u.strip(" ") and not any(map(str.isspace, u[1:])) and not u[0] == "\n"]
-    for at in range(0, len(plain), 2000):
-        block = plain[at : at + 2000]
-        ids = np.array(tokenizer.encode("\n".join([units[i] for i in block]), add_special_tokens=False).ids)
+    sizes, found = np.zeros(len(units), dtype=np.int64), [np.zeros(0, np.uint32)]
+    simple = np.flatnonzero(plain)
+    for at in range(0, len(simple), 2000):
+        block = simple[at : at + 2000]
+        lines = b"\n".join([units[i] for i in block.tolist()]).decode()
+        ids = np.array(tokenizer.encode(lines, add_special_tokens=False).ids, dtype=np.uint32)
         ends = np.append(np.flatnonzero(ids == feed), len(ids))
         if len(ends) != len(block):
             raise ValueError("The tokenizer joins line feeds with other characters; it isn't a byte-level BPE.")
-        begin = 0
-        for i, end in zip(block, ends.tolist()):
-            out[i] = ids[begin:end]
-            begin = end + 1
-    rest = sorted(set(range(len(units))) - set(plain))
-    for i, e in zip(rest, tokenizer.encode_batch([units[i] for i in rest], add_special_tokens=False)):
-        out[i] = e.ids
-    return out
-
-
-def encode_texts(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts end to end, ``end_id`` after each, and where each text begins (one more entry than texts).
-
-    Each distinct stretch between safe cut points is encoded once.
-    """
-    data, offsets = text_bytes(texts)
-    cuts = _cut_points(data, offsets)
-    codes = span_codes(data, cuts[:-1], cuts[1:])
-    _, first, unit = np.unique(codes, return_index=True, return_inverse=True)
-    raw = data.tobytes()
-    encoded = _encode_units(_tokenizer(path), [raw[cuts[i] : cuts[i + 1]].decode() for i in first.tolist()])
-    sizes = np.array([len(e) for e in encoded], dtype=np.int64)
-    flat = np.concatenate([np.asarray(e, dtype=np.uint32) for e in encoded]) if encoded else np.zeros(0, np.uint32)
-    begins = np.cumsum(sizes) - sizes
-    text_units = np.searchsorted(cuts[:-1], offsets)
-    lengths = sizes[unit]
-    ends = np.concatenate([[0], np.cumsum(lengths)])
-    place = np.arange(ends[-1]) + np.repeat(begins[unit] - ends[:-1], lengths)
-    firsts = ends[text_units] + np.arange(len(offsets))
-    ids = np.full(ends[-1] + len(texts), end_id, dtype=np.uint32)
-    keep = np.ones(len(ids), bool)
-    keep[firsts[1:] - 1] = False
-    ids[keep] = flat[place]
-    return ids, firsts
+        sizes[block] = np.diff(ends, prepend=-1) - 1
+        found.append(ids[ids != feed])
+    rest = np.flatnonzero(~plain)
+    for i, e in zip(rest, tokenizer.encode_batch([units[i].decode() for i in rest], add_special_tokens=False)):
+        sizes[i] = len(e.ids)
+        found.append(np.array(e.ids, dtype=np.uint32))
+    return np.concatenate(found), sizes
+
+
+class EncodedTexts:
+    """Token ids of a batch of texts; each distinct stretch between safe cut points is encoded once."""
+
+    def __init__(self, texts: pa.Array, path: str):
+        data, offsets = text_bytes(texts)
+        cuts, plain = _cut_points(data, offsets)
+        _, first, self.unit = np.unique(span_codes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        raw, plain = data.tobytes(), plain[first]
+        units = [raw[a:b] for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist())]
+        self.flat, self.sizes = _encode_units(_tokenizer(path), units, plain)
+        order = np.argsort(~plain, kind="stable")
+        self.begins = np.empty(len(units), np.int64)
+        self.begins[order] = np.cumsum(self.sizes[order]) - self.sizes[order]
+        self.first_unit = np.searchsorted(cuts[:-1], offsets)
+
+    def ids(self, start: int, stop: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the texts from ``start`` to ``stop`` end to end, ``end_id`` after each, and where each begins (one more entry than texts)."""
+        bounds = self.first_unit[start : stop + 1]
+        unit = self.unit[bounds[0] : bounds[-1]]
+        lengths = self.sizes[unit]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        firsts = ends[bounds - bounds[0]] + np.arange(len(bounds))
+        ids = np.full(ends[-1] + stop - start, end_id, dtype=np.uint32)
+        keep = np.ones(len(ids), bool)
+        keep[firsts[1:] - 1] = False
+        ids[keep] = self.flat[np.arange(ends[-1]) + np.repeat(self.begins[unit] - ends[:-1], lengths)]
+        return ids, firsts
 
 
 def token_pieces(
@@ -125,9 +134,10 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                part = batch.slice(at, 4000)
-                ids, firsts = encode_texts(part.column(1), tokenizer_path, end_id)
+            texts = EncodedTexts(batch.column(1), tokenizer_path)
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                ids, firsts = texts.ids(at, at + part.num_rows, end_id)
                 tokens = np.diff(firsts)
                 pieces = -(-tokens // sequence_tokens)
                 doc = np.repeat(np.arange(len(tokens)), pieces)
@@ -154,6 +164,7 @@ def running_total(df: DataFrame, group: str, order: list[str], value: str, out:
     Rows are dealt by range of (group, order), so a group of any size spreads
     over many tasks; each task's rows then start from what earlier tasks hold.
     """
+    df = written(df, "running-total")  # dealing by range reads its input twice
     sorted_rows = written(df.repartitionByRange(group, *order).withColumn("_part", F.spark_partition_id()), "running-total")
     sums = sorted_rows.groupBy("_part", group).agg(F.sum(value).alias("_sum"))
     before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
