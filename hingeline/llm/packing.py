@@ -86,20 +86,49 @@ def _encode_units(tokenizer: Tokenizer, units: list[bytes], plain: np.ndarray) -
     return np.concatenate(found), sizes
 
 
+class _Units:
+    """Ids of the distinct stretches that this process has encoded, by their code; emptied beyond ``LIMIT`` of them."""
+
+    LIMIT = 3_000_000
+
+    def __init__(self) -> None:
+        self.codes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def known(self, codes: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.codes, codes)
+        return (at < len(self.codes)) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else np.zeros(len(codes), bool)
+
+    def add(self, codes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> None:
+        order = np.argsort(codes := np.concatenate([self.codes, codes]), kind="stable")
+        self.codes, self.begins = codes[order], np.concatenate([self.begins, begins + len(self.flat)])[order]
+        self.sizes, self.flat = np.concatenate([self.sizes, sizes])[order], np.concatenate([self.flat, flat])
+
+
+@lru_cache(1)
+def _units(path: str) -> _Units:
+    return _Units()
+
+
 class EncodedTexts:
     """Token ids of a batch of texts; each distinct stretch between safe cut points is encoded once."""
 
     def __init__(self, texts: pa.Array, path: str):
         data, offsets = text_bytes(texts)
         cuts, plain = _cut_points(data, offsets)
-        _, first, self.unit = np.unique(span_codes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        raw, plain = data.tobytes(), plain[first]
-        units = [raw[a:b] for a, b in zip(cuts[first].tolist(), cuts[first + 1].tolist())]
-        self.flat, self.sizes = _encode_units(_tokenizer(path), units, plain)
-        order = np.argsort(~plain, kind="stable")
-        self.begins = np.empty(len(units), np.int64)
-        self.begins[order] = np.cumsum(self.sizes[order]) - self.sizes[order]
-        self.first_unit = np.searchsorted(cuts[:-1], offsets)
+        codes, first, unit = np.unique(span_codes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
+        units = _units(path)
+        if len(units.codes) > units.LIMIT:
+            units.__init__()
+        new = np.flatnonzero(~units.known(codes))
+        if len(new):
+            new = new[np.argsort(~plain[first[new]], kind="stable")]
+            raw, at = data.tobytes(), first[new]
+            flat, sizes = _encode_units(_tokenizer(path), [raw[a:b] for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist())], plain[at])
+            units.add(codes[new], np.cumsum(sizes) - sizes, sizes, flat)
+        place = np.searchsorted(units.codes, codes)
+        self.flat, self.sizes, self.begins = units.flat, units.sizes[place], units.begins[place]
+        self.unit, self.first_unit = unit, np.searchsorted(cuts[:-1], offsets)
 
     def ids(self, start: int, stop: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the texts from ``start`` to ``stop`` end to end, ``end_id`` after each, and where each begins (one more entry than texts)."""

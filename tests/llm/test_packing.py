@@ -32,7 +32,7 @@ def test_ids_equal_the_plain_tokenizer_on_mixed_characters(plain):
 
 def test_every_token_lies_in_exactly_one_piece_of_a_full_sequence(spark, plain):
     rng = random.Random(2)
-    texts = {i: " ".join(rng.choices(["one", "two", "zebra", "xyzzy"], k=rng.choice([1, 5, 40, 700]))) for i in range(400)} | {900: None, 901: "", 902: "word " * 9000}
+    texts = {i: " ".join(rng.choices(["one", "two", "zebra", "xyzzy"], k=rng.choice([1, 5, 40, 90, 300]))) for i in range(400)} | {900: None, 901: "", 902: "word " * 9000}
     rows = [(i, t, "hot" if i % 3 else f"s{i % 5}" if i % 2 else None, "kept") for i, t in texts.items()]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, sequence_id string")
     pieces = token_pieces(docs, PATH).withColumn("crc", F.crc32("ids")).drop("ids")
