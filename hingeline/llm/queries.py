@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.llm import decontamination, language, packing
+from hingeline.llm import decontamination, language, packing, secrets
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -44,3 +44,18 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     return packed_pieces(table(spark, root, "documents"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Credentials in each document: counts by kind, all positions, and how many look live or copied."""
+    found = secrets.find_secrets(table(spark, root, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [F.size(kinds) - F.size(F.array_remove(kinds, k)) for k in range(len(secrets.KINDS))]
+    return found.select(
+        "doc_id",
+        *(n.cast("long").alias(f"n_{kind}") for n, kind in zip(counts, secrets.KINDS)),
+        F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
+        secrets.listed(F.concat("base", "bare")).alias("spans"),
+        "n_live",
+        "n_copied",
+    )
