@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.llm import decontamination, language, packing, secrets
+from hingeline.llm import decontamination, language, neardup, packing, quality, secrets
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -59,3 +59,17 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
         "n_live",
         "n_copied",
     )
+
+
+def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents with nearly the same word pairs; the first of each group is kept."""
+    found = neardup.near_duplicates(table(spark, root, "documents"), words=2, percent=80)
+    return found.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of each document, learned from the labels of three quarters of them."""
+    docs = table(spark, root, "documents")
+    model = quality.learn(docs, table(spark, root, "labels").filter(~fold(4, 2)))
+    scored = quality.score(docs, model, "doc_id", fold(4, 2).alias("held_out"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
