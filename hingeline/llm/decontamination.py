@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import broadcast_if_small
+from hingeline.session import written
+
 ERROR_SHARE = 0.05
 BLOCK_CHARS = 4_000_000
 
@@ -33,7 +36,7 @@ def best_end(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     where: dict[str, int] = {}
     for i, c in enumerate(pattern):
         where[c] = where.get(c, 0) | 1 << i
-    up, down, score, best = ones, 0, m, (budget + 1, 0)
+    up, down, score, best = ones, 0, m, (min(m, budget + 1), 0)
     last = 1 << (m - 1)
     for j, c in enumerate(text):
         eq = where.get(c, 0)
@@ -157,5 +160,5 @@ def find_items(
 
 def without_items(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """The documents in which no item was found; those with a null doc_id stay."""
-    leaks = find_items(docs, items, **options).select(F.col("doc_id").alias("_leak")).distinct()
-    return docs.join(leaks, F.col(options.get("id_col", "doc_id")) == F.col("_leak"), "left_anti")
+    leaks = written(find_items(docs, items, **options).select(F.col("doc_id").alias("_leak")).distinct(), "leaks")
+    return docs.join(broadcast_if_small(leaks), F.col(options.get("id_col", "doc_id")) == F.col("_leak"), "left_anti")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.llm import decontamination, language, neardup, packing, quality, secrets
+from hingeline.llm import decontamination, language, neardup, neighbours, packing, passages, perplexity, quality, secrets, substrings
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,8 +55,8 @@ def find_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         *(n.cast("long").alias(f"n_{kind}") for n, kind in zip(counts, secrets.KINDS)),
         F.sha2(secrets.listed(F.col("base")), 256).alias("base_sha256"),
-        secrets.listed(F.concat("base", "bare")).alias("spans"),
-        "n_live",
+        secrets.listed(F.concat("base", secrets.bare(F.col("live")))).alias("spans"),
+        F.size("live").alias("n_live"),
         "n_copied",
     )
 
@@ -73,3 +73,25 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.learn(docs, table(spark, root, "labels").filter(~fold(4, 2)))
     scored = quality.score(docs, model, "doc_id", fold(4, 2).alias("held_out"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def find_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return neighbours.nearest(table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def score_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """The log probability of each document under a model of four fifths of them."""
+    scored = perplexity.score(table(spark, root, "documents"), ~fold(5, 1))
+    return scored.withColumn("held_out", fold(5, 1))
+
+
+def find_shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of each document that an earlier document has too, word for word or nearly so."""
+    return passages.shared_passages(table(spark, root, "documents"))
+
+
+def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere too, as a checksum."""
+    left = substrings.remove_repeats(table(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -64,19 +64,20 @@ def find_secrets(
     owner_col: str = "source",
     max_owners: int = MAX_OWNERS,
 ) -> DataFrame:
-    """One row per document: doc_id, its ``base`` spans, ``bare`` spans, and how many of all are ``n_live`` and ``n_copied``.
+    """One row per document: doc_id, text_code, its ``base`` and ``live`` spans, and how many are ``n_copied``.
 
-    ``base`` holds every match of the named kinds.  ``bare`` holds long mixed
-    strings outside base spans that at most ``max_owners`` owners have.  A span
-    is live if at most ``max_owners`` owners have its value, and copied if more
-    have.  Null texts count as empty, null owners as one owner.  Repeated rows
+    ``base`` holds every match of the named kinds.  ``live`` holds those whose
+    value at most ``max_owners`` owners have, and the long mixed strings outside
+    base spans for which the same is true.  Base spans that more owners have are
+    copied.  text_code is the text's xxhash64, to tell rows that repeat an id
+    apart.  Null texts count as empty, null owners as one owner.  Repeated rows
     are separate documents of the same repository.
     """
     text = F.coalesce(F.col("_text"), F.lit(""))
     found = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("_text"), F.col(repository_col).cast("string").alias("_repository"), F.col(owner_col).cast("string").alias("_owner")
     ).select(
-        F.monotonically_increasing_id().alias("_row"), "doc_id", "_repository", "_owner",
+        F.monotonically_increasing_id().alias("_row"), "doc_id", F.xxhash64("_text").alias("text_code"), "_repository", "_owner",
         F.concat(*[pattern_spans(text, i, *KINDS[k]) for i, k in enumerate(KINDS)]).alias("base"),
         pattern_spans(text, len(KINDS), *BARE[1:]).alias("_loose"),
     )
@@ -95,11 +96,27 @@ def find_secrets(
         .filter(live | (F.col("span.kind") < len(KINDS)))
         .groupBy("_row")
         .agg(
-            F.collect_list(F.when(F.col("span.kind") == len(KINDS), F.col("span"))).alias("bare"),
-            F.count_if(live).alias("n_live"),
+            F.collect_list(F.when(live, F.col("span"))).alias("live"),
             F.count_if(~live).alias("n_copied"),
         )
     )
     return found.join(judged, "_row", "left").select(
-        "doc_id", "base", F.coalesce("bare", F.array().cast(_SPANS)).alias("bare"), *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_live", "n_copied"))
+        "doc_id", "text_code", "base", F.coalesce("live", F.array().cast(_SPANS)).alias("live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied")
     )
+
+
+def bare(spans: Column) -> Column:
+    """Those of the spans that no named kind has."""
+    return F.filter(spans, lambda s: s["kind"] == len(KINDS))
+
+
+def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
+    """The text with ``mask`` in place of each span, or of several that overlap."""
+
+    def step(done: Column, span: Column) -> Column:
+        gap = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        new = F.concat(done["text"], gap, F.lit(mask))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], new).otherwise(done["text"]).alias("text"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    return F.aggregate(F.array_sort(spans), start, step, lambda done: F.concat(done["text"], F.substring(text, done["at"] + 1, F.length(text))))

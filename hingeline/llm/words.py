@@ -7,6 +7,7 @@ an Arrow string array as a whole, so no Python object is made for a word.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -96,3 +97,22 @@ def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
         out[i:j] = (sums[e] - sums[s]) * _powers_of(_BASE_INVERSE, hi - lo + 1)[s] + (e - s).astype(np.uint64)
         i = j
     return mix(out)
+
+
+def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the codes of any spans of ``data``, also overlapping ones, each from two running sums."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_byte_codes()[data] * _powers_of(_BASE, len(data)), out=sums[1:])
+    back = _powers_of(_BASE_INVERSE, len(data) + 1)
+    return lambda start, end: mix((sums[end] - sums[start]) * back[start])
+
+
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 24 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch in parts whose texts have at most about ``most_bytes`` bytes, or one row each."""
+    ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
+    at = 0
+    while at < batch.num_rows:
+        limit = most_bytes + (ends[at - 1] if at else 0)
+        to = max(at + 1, int(np.searchsorted(ends, limit, "right")))
+        yield batch.slice(at, to - at)
+        at = to

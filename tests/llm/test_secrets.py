@@ -37,8 +37,14 @@ def test_owners_tell_copied_examples_from_live_values(spark):
     copied, own = "Zx81kPq0Lm2Nn7Rr5Tt3Vv", "Qa9Zw8Sx7Ed6Cr5Fv4Tg3B"
     rows = [(i, f"see {copied} there", f"o{i}") for i in range(5)] + [(9, f"see {own} there", "o1")]
     found = {r.doc_id: r for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert [(s.start, s.end) for s in found[9].bare] == [(4, 4 + len(own))] and found[9].n_live == 1
-    assert not found[0].bare
+    assert [(s.start, s.end) for s in found[9].live] == [(4, 4 + len(own))]
+    assert not found[0].live
+
+
+def test_masks_cover_overlapping_spans_once(spark):
+    spans = "array(struct(6 start, 0 kind, 9 end), struct(0 start, 0 kind, 2 end), struct(7 start, 1 kind, 8 end), struct(8 start, 2 kind, 11 end))"
+    row = spark.range(1).select(secrets.masked(secrets.F.lit("é1 keep 4567 8"), secrets.F.expr(spans), "#").alias("some"), secrets.masked(secrets.F.lit("all"), secrets.F.expr("array()").cast(secrets._SPANS), "#").alias("none")).first()
+    assert (row.some, row.none) == ("# kee#7 8", "all")
 
 
 def test_empty_table(spark):
