@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hingeline.functions.sizing import broadcast_if_small
-from hingeline.llm.words import Words, mix
+from hingeline.llm.words import Words, mix, slices
 
 SAMPLE_ROWS = 20_000
 BINS = 32
@@ -188,8 +188,8 @@ def learn(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = features(batch.column(1))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(list(x), pa.list_(pa.float64()))], names=["label", "x"])
+            for part in slices(batch, 1, 4 << 20):
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(list(features(part.column(1))), pa.list_(pa.float64()))], names=["label", "x"])
 
     rows = docs.join(broadcast_if_small(some), F.col(id_col) == F.col("_id")).select("_label", text_col).mapInArrow(run, "label double, x array<double>").toArrow()
     x = np.array(rows["x"].to_pylist(), dtype=float).reshape(-1, len(FEATURES))
@@ -203,6 +203,7 @@ def score(docs: DataFrame, model: AdditiveModel, *keep: Column | str, text_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(model.scores(features(batch.column(batch.num_columns - 1))))], names=schema.names)
+            for part in slices(batch, batch.num_columns - 1, 4 << 20):
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(model.scores(features(part.column(part.num_columns - 1))))], names=schema.names)
 
     return kept.mapInArrow(run, schema)
