@@ -1,25 +1,19 @@
 """Soft-margin dual SVM with an RBF kernel and intercept, by distributed SMO.
 
 The dual problem is ``min 1/2 a'Qa - e'a`` subject to ``y'a = 0`` and
-``0 <= a <= C``, with ``Q_st = y_s y_t exp(-gamma |z_s - z_t|^2)``.  Each step
-follows sequential minimal optimisation (Platt 1998) with the maximal
-violating pair (Keerthi et al. 2001; Fan, Chen and Lin 2005):
-
-    G_t  = y_t f_t - 1,   f_t = sum_s a_s y_s K(z_s, z_t)
-    i    = argmax { -y_t G_t : t in I_up },   j = argmin { -y_t G_t : t in I_low }
-
-then the two coefficients are moved analytically inside the box.  The loop
-stops when the violation ``m - M`` drops below ``tol`` or after ``max_iter``
-pair updates.
-
-Distribution: the training rows stay in a written, cached table.  Each step is
-one Spark job: every task scores its rows against the current support vectors
-(at most two new ones per step, so bounded by ``2 * max_iter`` per
-configuration) with NumPy, keeps its best I_up and I_low candidates per
-configuration, and a partially aggregated ``groupBy(config_id)`` reduces them
-to one pair.  All configurations advance in the same job.  Ties are broken by
-the smaller ``point_id`` so the choice does not depend on partitioning.  The
-driver holds only the support set and the two chosen rows.
+``0 <= a <= C``, with ``Q_st = y_s y_t exp(-gamma |z_s - z_t|^2)``.  With
+``f_t = sum_s a_s y_s K(z_s, z_t)``, a row's pull is ``v_t = y_t - f_t``.  As long
+as some row that may rise has a larger pull than one that may fall, moving the
+same amount from the one to the other lowers the objective.
+
+Each pass over the training rows is one Spark job: every task scores its rows
+against the current support vectors with NumPy and keeps its rows with the
+strongest pull either way, and Spark reduces them to ``WORKING_ROWS`` per
+configuration and direction.  The driver then moves pairs among these few rows
+until they agree within ``tol`` or ``max_iter`` pairs have been moved, and the
+next pass looks for new ones.  All configurations advance in the same job.
+Ties go to the smaller ``point_id``, so the choice does not depend on
+partitioning.  The driver holds only the support set and the chosen rows.
 """
 
 from __future__ import annotations
@@ -27,10 +21,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-TAU = 1e-12
+WORKING_ROWS = 24
+
+#: Outcomes of a fit that give a prediction; without rows of both classes it is an intercept alone.
+SCORED = ("ok", "one_class", "empty")
 
 
 @dataclass
@@ -70,7 +67,7 @@ def _support_payload(fits: dict[int, DualFit], active, gammas) -> dict:
         alpha = np.array([f.alpha[p] for p in ids], dtype=np.float64)
         ys = np.array([f.y[p] for p in ids], dtype=np.float64)
         zs = np.array([f.z[p] for p in ids], dtype=np.float64) if len(ids) else np.zeros((0, 0))
-        out[int(c)] = (ids, alpha, ys, zs, float(gammas[c]))
+        out[int(c)] = (ids, alpha, ys, zs, float(gammas[c] or 0.0))
     return out
 
 
@@ -97,201 +94,95 @@ def _task_helpers():
         pos = np.minimum(np.searchsorted(known, ids), len(known) - 1)
         return np.where(known[pos] == ids, payload[1][pos], 0.0)
 
-    def better(rec, prev, sign):
-        a, b = sign * rec[0], sign * prev[0]
-        return a > b or (a == b and rec[1] < prev[1])
-
-    return decision, matrix, alphas, better
+    return decision, matrix, alphas
 
 
 def _select_fn(payloads: dict, bounds: dict):
-    """Per task: best I_up (largest -yG) and I_low (smallest -yG) candidate of each configuration."""
+    """Per task: the rows of each configuration with the strongest pull up and down, with that pull."""
 
-    _decision, _matrix, _alphas, _better = _task_helpers()
+    _decision, _matrix, _alphas = _task_helpers()
+    count = WORKING_ROWS
 
     def select(batches):
         import pyarrow as pa
 
-        best: dict[tuple[int, str], tuple] = {}
         for b in batches:
-            if b.num_rows == 0:
-                continue
-            cid = b.column(0).to_numpy(zero_copy_only=False)
-            pid = b.column(1).to_numpy(zero_copy_only=False)
-            y = b.column(2).to_numpy(zero_copy_only=False)
-            zs = b.column(3)
+            cid, pid, y = (b.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            offsets = b.column(3).offsets.to_numpy()
             for c in np.unique(cid):
-                pay = payloads.get(int(c))
-                if pay is None:
+                if int(c) not in payloads:
                     continue
-                idx = np.nonzero(cid == c)[0]
-                width = pay[3].shape[1] if pay[3].size else int(zs.offsets.to_numpy()[idx[0] + 1] - zs.offsets.to_numpy()[idx[0]])
-                z = _matrix(zs, idx, width)
-                f = _decision(z, pay)
-                yy = y[idx]
-                grad = yy * f - 1.0
-                a = _alphas(pay, pid[idx])
-                cc = bounds[int(c)]
-                up = ((yy > 0) & (a < cc)) | ((yy < 0) & (a > 0))
-                low = ((yy > 0) & (a > 0)) | ((yy < 0) & (a < cc))
-                v = -yy * grad
-                for kind, mask, sign in (("up", up, 1.0), ("low", low, -1.0)):
-                    if not mask.any():
-                        continue
-                    cand = np.nonzero(mask)[0]
-                    key = sign * v[cand]
-                    top = key.max()
-                    tied = cand[key == top]
-                    t = tied[np.argmin(pid[idx][tied])]
-                    rec = (float(sign * top), int(pid[idx][t]), float(yy[t]), float(a[t]), float(grad[t]), z[t].tolist())
-                    prev = best.get((int(c), kind))
-                    if prev is None or _better(rec, prev, sign):
-                        best[(int(c), kind)] = rec
-        if best:
-            keys = sorted(best)
-            recs = [best[k] for k in keys]
-            yield pa.RecordBatch.from_arrays([
-                pa.array([k[0] for k in keys], pa.int64()),
-                pa.array([k[1] for k in keys], pa.string()),
-                pa.array([r[0] for r in recs], pa.float64()),
-                pa.array([r[1] for r in recs], pa.int64()),
-                pa.array([r[2] for r in recs], pa.float64()),
-                pa.array([r[3] for r in recs], pa.float64()),
-                pa.array([r[4] for r in recs], pa.float64()),
-                pa.array([r[5] for r in recs], pa.list_(pa.float64())),
-            ], names=["config_id", "kind", "v", "point_id", "y", "alpha", "g", "z"])
+                idx = np.flatnonzero(cid == c)
+                z = _matrix(b.column(3), idx, int(offsets[idx[0] + 1] - offsets[idx[0]]))
+                pull = y[idx] - _decision(z, payloads[int(c)])
+                room = bounds[int(c)] - _alphas(payloads[int(c)], pid[idx])
+                used = bounds[int(c)] - room
+                for side in (1.0, -1.0):
+                    free = np.flatnonzero(np.where(y[idx] == side, room, used) > 0)
+                    top = free[np.lexsort((pid[idx][free], -side * pull[free]))[:count]]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(len(top), c), pa.int64()), pa.array(np.full(len(top), side)), pa.array(pull[top]),
+                        pa.array(pid[idx][top], pa.int64()), pa.array(y[idx][top], pa.float64()), pa.array(list(z[top]), pa.list_(pa.float64())),
+                    ], names=["config_id", "side", "pull", "point_id", "y", "z"])
 
     return select
 
 
-SELECT_SCHEMA = ("config_id bigint, kind string, v double, point_id bigint, y double, alpha double, "
-                 "g double, z array<double>")
-
-
-# Candidates (two per task and configuration) are reduced on the driver below this many rows.
-MAX_DRIVER_CANDIDATES = 200_000
-
-
-def _select(train: DataFrame, payloads: dict, bounds: dict, n_parts: int | None = None) -> dict:
-    """One Spark job: the maximal violating pair of every active configuration."""
-    cand = train.mapInArrow(_select_fn(payloads, bounds), SELECT_SCHEMA)
-    if n_parts is not None and 2 * n_parts * len(payloads) <= MAX_DRIVER_CANDIDATES:
-        best: dict[int, dict] = {}
-        for r in cand.collect():
-            d = r.asDict()
-            key = (d["v"] if d["kind"] == "up" else -d["v"], -d["point_id"])
-            cur = best.setdefault(d["config_id"], {}).get(d["kind"])
-            if cur is None or key > cur[0]:
-                best[d["config_id"]][d["kind"]] = (key, d)
-        return {c: {k: v[1] for k, v in kinds.items()} for c, kinds in best.items()}
-    # Largest v for I_up, smallest v for I_low; ties to the smaller point_id.
-    ranked = cand.select("config_id", "kind", F.struct(
-        F.when(F.col("kind") == "up", F.col("v")).otherwise(-F.col("v")).alias("key"),
-        (-F.col("point_id")).alias("tie"), "v", "point_id", "y", "alpha", "g", "z").alias("s"))
-    agg = ranked.groupBy("config_id", "kind").agg(F.max("s").alias("s")).collect()
-    out: dict[int, dict] = {}
-    for r in agg:
-        out.setdefault(r["config_id"], {})[r["kind"]] = r["s"].asDict()
+def _select(train: DataFrame, payloads: dict, bounds: dict) -> dict[int, list]:
+    """One Spark job: the rows of each configuration that pull most, ``WORKING_ROWS`` up and as many down."""
+    found = train.mapInArrow(_select_fn(payloads, bounds), "config_id bigint, side double, pull double, point_id bigint, y double, z array<double>")
+    strongest = Window.partitionBy("config_id", "side").orderBy(F.desc(F.col("side") * F.col("pull")), "point_id")
+    out: dict[int, list] = {}
+    for r in found.withColumn("place", F.row_number().over(strongest)).where(F.col("place") <= WORKING_ROWS).collect():
+        out.setdefault(r["config_id"], []).append(r)
     return out
 
 
-def _pair_update(fit: DualFit, i: dict, j: dict, c: float, gamma: float) -> None:
-    """Analytic update of the pair (i, j) inside the box [0, C], keeping y'a = 0."""
-    zi, zj = np.array(i["z"]), np.array(j["z"])
-    kij = float(np.exp(-gamma * float(((zi - zj) ** 2).sum())))
-    yi, yj = i["y"], j["y"]
-    ai, aj = fit.alpha.get(i["point_id"], 0.0), fit.alpha.get(j["point_id"], 0.0)
-    gi, gj = i["g"], j["g"]
-    if yi != yj:
-        quad = 2.0 - 2.0 * kij
-        quad = quad if quad > 0 else TAU
-        delta = (-gi - gj) / quad
-        diff = ai - aj
-        ai += delta
-        aj += delta
-        if diff > 0:
-            if aj < 0:
-                aj, ai = 0.0, diff
-        elif ai < 0:
-            ai, aj = 0.0, -diff
-        if diff > 0:
-            if ai > c:
-                ai, aj = c, c - diff
-        elif aj > c:
-            aj, ai = c, c + diff
-    else:
-        quad = 2.0 - 2.0 * kij
-        quad = quad if quad > 0 else TAU
-        delta = (gi - gj) / quad
-        total = ai + aj
-        ai -= delta
-        aj += delta
-        if total > c:
-            if ai > c:
-                ai, aj = c, total - c
-        elif aj < 0:
-            aj, ai = 0.0, total
-        if total > c:
-            if aj > c:
-                aj, ai = c, total - c
-        elif ai < 0:
-            ai, aj = 0.0, total
-    for row, a in ((i, ai), (j, aj)):
-        p = row["point_id"]
-        fit.alpha[p] = float(min(max(a, 0.0), c))
-        fit.y[p] = row["y"]
-        fit.z[p] = list(row["z"])
-
-
-def _rho_fn(payloads: dict, bounds: dict):
-    """Per task: the sums LIBSVM-style intercept estimation needs, per configuration."""
-
-    _decision, _matrix, _alphas, _ = _task_helpers()
-
-    def partial(batches):
-        import pyarrow as pa
+def _kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    return np.exp(-gamma * ((a[:, None, :] - b[None, :, :]) ** 2).sum(axis=2))
 
-        acc: dict[int, list] = {}
-        for b in batches:
-            if b.num_rows == 0:
-                continue
-            cid = b.column(0).to_numpy(zero_copy_only=False)
-            pid = b.column(1).to_numpy(zero_copy_only=False)
-            y = b.column(2).to_numpy(zero_copy_only=False)
-            zs = b.column(3)
-            for c in np.unique(cid):
-                pay = payloads.get(int(c))
-                if pay is None:
-                    continue
-                idx = np.nonzero(cid == c)[0]
-                width = pay[3].shape[1] if pay[3].size else 1
-                z = _matrix(zs, idx, width) if pay[3].size else np.zeros((len(idx), 1))
-                yy = y[idx]
-                yg = yy * (yy * _decision(z, pay) - 1.0)
-                a = _alphas(pay, pid[idx])
-                cc = bounds[int(c)]
-                upper, lower = a >= cc, a <= 0
-                free = ~upper & ~lower
-                ub_mask = (upper & (yy < 0)) | (lower & (yy > 0))
-                lb_mask = (upper & (yy > 0)) | (lower & (yy < 0))
-                s = acc.setdefault(int(c), [0.0, 0, np.inf, -np.inf])
-                s[0] += float(yg[free].sum())
-                s[1] += int(free.sum())
-                if ub_mask.any():
-                    s[2] = min(s[2], float(yg[ub_mask].min()))
-                if lb_mask.any():
-                    s[3] = max(s[3], float(yg[lb_mask].max()))
-        if acc:
-            keys = sorted(acc)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(keys, pa.int64()),
-                pa.array([acc[k][0] for k in keys], pa.float64()),
-                pa.array([acc[k][1] for k in keys], pa.int64()),
-                pa.array([acc[k][2] for k in keys], pa.float64()),
-                pa.array([acc[k][3] for k in keys], pa.float64()),
-            ], names=["config_id", "sum_free", "n_free", "ub", "lb"])
-
-    return partial
+
+def move_pairs(fit: DualFit, rows: list, c: float, gamma: float, tol: float, most: int) -> int:
+    """Moves up to ``most`` pairs among the given rows and returns how many; 0 when their pulls agree within ``tol``.
+
+    Moving ``t`` from row j to row i adds ``y_i t`` to one coefficient and takes
+    ``y_j t`` from the other, which keeps ``y'a``.  The objective is lowest at
+    ``t = (v_i - v_j) / |k_i - k_j|^2``, or as near to it as the box allows.
+    """
+    rows = sorted({r["point_id"]: r for r in rows}.values(), key=lambda r: r["point_id"])
+    y, pull = (np.array([r[k] for r in rows], dtype=np.float64) for k in ("y", "pull"))
+    alpha = np.array([fit.alpha.get(r["point_id"], 0.0) for r in rows])
+    z = np.array([r["z"] for r in rows], dtype=np.float64)
+    k = _kernel(z, z, gamma)
+    moved = 0
+    while moved < most:
+        rise, fall = np.where(y > 0, c - alpha, alpha), np.where(y > 0, alpha, c - alpha)
+        i = int(np.where(rise > 0, pull, -np.inf).argmax())
+        j = int(np.where(fall > 0, pull, np.inf).argmin())
+        if not (rise[i] > 0 and fall[j] > 0 and pull[i] - pull[j] >= tol):
+            break
+        step = min((pull[i] - pull[j]) / max(k[i, i] + k[j, j] - 2 * k[i, j], 1e-12), rise[i], fall[j])
+        # A coefficient that reaches its bound is set to it, so that rounding leaves no room.
+        alpha[i] = (c if y[i] > 0 else 0.0) if step == rise[i] else alpha[i] + y[i] * step
+        alpha[j] = (0.0 if y[j] > 0 else c) if step == fall[j] else alpha[j] - y[j] * step
+        pull -= step * (k[i] - k[j])
+        moved += 1
+    for r, a in zip(rows, alpha):
+        if a > 0 or r["point_id"] in fit.alpha:
+            fit.alpha[r["point_id"]], fit.y[r["point_id"]], fit.z[r["point_id"]] = float(a), r["y"], list(r["z"])
+    return moved
+
+
+def _intercept(fit: DualFit, rows: list, c: float, gamma: float) -> float:
+    """The pull that all rows strictly inside the box share; without such rows, the middle of what the others allow."""
+    support = [p for p in sorted(fit.alpha) if fit.alpha[p] > 0]
+    inside = [p for p in support if fit.alpha[p] < c]
+    if inside:
+        z = np.array([fit.z[p] for p in support])
+        f = _kernel(np.array([fit.z[p] for p in inside]), z, gamma) @ np.array([fit.alpha[p] * fit.y[p] for p in support])
+        return float(np.mean(np.array([fit.y[p] for p in inside]) - f))
+    up = max(r["pull"] for r in rows if r["side"] > 0)
+    return (up + min(r["pull"] for r in rows if r["side"] < 0)) / 2.0
 
 
 def fit_dual_many(spark: SparkSession, train: DataFrame, settings: list[DualSettings]) -> dict[int, DualFit]:
@@ -319,46 +210,31 @@ def fit_dual_many(spark: SparkSession, train: DataFrame, settings: list[DualSett
             f.status = "non_finite"
         elif st["pos"] in (0, st["n"]):
             f.status = "one_class"
+            f.rho = -1.0 if st["pos"] else 1.0
         elif not (s.gamma and s.gamma > 0 and s.c and s.c > 0 and s.max_iter and s.max_iter > 0):
             f.status = "bad_settings"
         fits[s.config_id] = f
     gammas = {c: by_id[c].gamma for c in fits}
     bounds = {c: by_id[c].c for c in fits}
     running = {c for c, f in fits.items() if f.status == "ok"}
-    n_parts = train.rdd.getNumPartitions()
-    step = 0
     while running:
-        payloads = _support_payload(fits, running, gammas)
-        picks = _select(train, payloads, bounds, n_parts)
+        picks = _select(train, _support_payload(fits, running, gammas), bounds)
         for c in list(running):
-            pair = picks.get(c, {})
-            i, j = pair.get("up"), pair.get("low")
-            if i is None or j is None or i["v"] - j["v"] < by_id[c].tol:
-                running.discard(c)
-                continue
-            _pair_update(fits[c], i, j, bounds[c], gammas[c])
-            fits[c].steps += 1
-            if fits[c].steps >= by_id[c].max_iter:
+            left = by_id[c].max_iter - fits[c].steps
+            moved = move_pairs(fits[c], picks.get(c, []), bounds[c], gammas[c], by_id[c].tol, left)
+            fits[c].steps += moved
+            if not moved:
+                # These pulls belong to the final coefficients.
+                fits[c].rho = -_intercept(fits[c], picks[c], bounds[c], gammas[c])
                 running.discard(c)
-        step += 1
-    ok = [c for c, f in fits.items() if f.status == "ok"]
-    if ok:
-        payloads = _support_payload(fits, ok, gammas)
-        parts = train.mapInArrow(_rho_fn(payloads, bounds),
-                                 "config_id bigint, sum_free double, n_free bigint, ub double, lb double")
-        for r in parts.groupBy("config_id").agg(
-                F.sum("sum_free").alias("s"), F.sum("n_free").alias("n"),
-                F.min("ub").alias("ub"), F.max("lb").alias("lb")).collect():
-            f = fits[r["config_id"]]
-            f.rho = r["s"] / r["n"] if r["n"] else (r["ub"] + r["lb"]) / 2.0
     return fits
 
 
 def dual_scores(spark: SparkSession, rows: DataFrame, fits: dict[int, DualFit], gammas: dict) -> DataFrame:
     """``config_id, point_id, score`` of rows (``config_id, point_id, z``) under fitted models."""
-    payloads = _support_payload(fits, [c for c, f in fits.items() if f.status == "ok"], gammas)
+    payloads = _support_payload(fits, [c for c, f in fits.items() if f.status in SCORED], gammas)
     rhos = {c: f.rho for c, f in fits.items()}
-    _decision, _matrix, _, _ = _task_helpers()
+    _decision, _matrix, _ = _task_helpers()
 
     def score(batches):
         import pyarrow as pa

@@ -9,10 +9,12 @@ shuffled.  Standardized rows are centred and scaled by training moments.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.functions.sizing import MAX_SHIPPED_VALUES, broadcast_if_small
+from hingeline.functions.sizing import broadcast_if_small, groups
 from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.operators.configs import (landmark_arrays, moment_arrays, select_landmarks, standardize,
                                          training_moments)
@@ -33,33 +35,6 @@ def explicit_rows(rows: DataFrame) -> DataFrame:
     return rows.select(*ROW_KEYS, signed().alias("y"), x.alias("x"))
 
 
-def landmark_values_bound(configs: DataFrame, datasets: DataFrame | None = None) -> int:
-    """Upper bound on the landmark coordinates of all kernel configurations (n_landmarks x width)."""
-    k = configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
-    if datasets is None:
-        return int(k.agg(F.sum(F.coalesce("n_landmarks", F.lit(0)) * 64)).first()[0] or 0)
-    j = k.join(datasets.select("dataset_id", "width"), "dataset_id", "left")
-    return int(j.agg(F.sum(F.coalesce("n_landmarks", F.lit(0)) * F.coalesce("width", F.lit(64)))).first()[0] or 0)
-
-
-def kernel_rows_jvm(spark: SparkSession, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Kernel rows computed by JVM expressions, joining landmark arrays without a broadcast.
-
-    Used when the landmarks are too large to travel with task code.
-    """
-    from hingeline.functions.kernels import gaussian_row, polynomial_row
-    from hingeline.functions.maps import first_two
-
-    lms = select_landmarks(spark, rows)
-    arrays = landmark_arrays(lms)
-    j = rows.join(arrays, "config_id")
-    gx = gaussian_row(F.col("features"), F.col("centers"), F.col("sigma"))
-    px = polynomial_row(first_two(F.col("features")),
-                        F.transform("centers", lambda c: F.array(c[0], c[1])), F.col("degree"))
-    x = F.when(F.col("feature_map") == "gaussian", gx).otherwise(px)
-    return j.select(*ROW_KEYS, signed().alias("y"), x.alias("x")), lms
-
-
 def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of gaussian and polynomial configurations with kernel features, plus the landmarks.
 
@@ -72,8 +47,6 @@ def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tup
     Returns ``(mapped rows, landmarks)`` where landmarks is
     ``config_id, pos, point_id, features``.
     """
-    if landmark_values_bound(configs) > MAX_SHIPPED_VALUES:
-        return kernel_rows_jvm(spark, rows)
     lms = select_landmarks(spark, rows)
     lms = lms.persist()
     centers: dict[int, list] = {}
@@ -83,8 +56,15 @@ def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tup
               configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
               .select("config_id", "feature_map", "sigma", "degree").collect()}
     src = rows.select(*ROW_KEYS, signed().alias("y"), "features")
-    out = src.mapInArrow(_kernel_fn(centers, params), KERNEL_ROWS_SCHEMA)
-    return out, lms
+    sizes = {c: sum(map(len, v)) for c, v in centers.items() if v and kernel_settings_ok(*params[c])}
+    parts = [src.mapInArrow(_kernel_fn({c: centers[c] for c in some}, params), KERNEL_ROWS_SCHEMA)
+             for some in groups(sizes) or [[]]]
+    return reduce(DataFrame.unionAll, parts), lms
+
+
+def kernel_settings_ok(feature_map: str, sigma: float | None, degree: int | None) -> bool:
+    """Whether a kernel configuration has the width or degree that its kernel needs."""
+    return bool(sigma and sigma > 0) if feature_map == "gaussian" else bool(degree and degree > 0)
 
 
 KERNEL_ROWS_SCHEMA = "config_id bigint, point_id bigint, part string, class int, y double, x array<double>"
@@ -146,9 +126,10 @@ def standardized_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     moments = training_moments(rows)
     arrays = moment_arrays(moments)
-    j = rows.join(broadcast_if_small(arrays), "config_id")
-    return j.select(*ROW_KEYS, signed().alias("y"),
-                    standardize("features", "mean", "scale").alias("z")), moments
+    # Without training rows there are no moments; the rows stay as they are, to be predicted by the intercept.
+    j = rows.join(broadcast_if_small(arrays), "config_id", "left")
+    z = F.coalesce(standardize("features", "mean", "scale"), F.col("features"))
+    return j.select(*ROW_KEYS, signed().alias("y"), z.alias("z")), moments
 
 
 def kernel_sources(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tuple[DataFrame, DataFrame, dict]:
@@ -163,16 +144,13 @@ def kernel_sources(spark: SparkSession, rows: DataFrame, configs: DataFrame) ->
     """
     import numpy as np
 
-    if landmark_values_bound(configs) > MAX_SHIPPED_VALUES:
-        krows, lms = kernel_rows_jvm(spark, rows)
-        return krows, lms, {}
     lms = select_landmarks(spark, rows).persist()
     centers = {int(r["config_id"]): r["centers"] for r in landmark_arrays(lms).collect()}
     params = {int(r["config_id"]): (r["feature_map"], r["sigma"], r["degree"]) for r in
               configs.where(F.col("feature_map").isin("gaussian", "polynomial"))
               .select("config_id", "feature_map", "sigma", "degree").collect()}
     payload = {c: (params[c][0], np.asarray(v, dtype=np.float64), params[c][1], params[c][2])
-               for c, v in centers.items() if v and c in params}
+               for c, v in centers.items() if v and c in params and kernel_settings_ok(*params[c])}
     src = rows.select(*ROW_KEYS, signed().alias("y"), F.col("features").alias("x"))
     return src, lms, payload
 

@@ -16,12 +16,14 @@ rows being scored; the rows are never shuffled for scoring.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hingeline.functions.maps import append_bias, explicit_map
-from hingeline.functions.sizing import MAX_SHIPPED_VALUES, broadcast_if_small
+from hingeline.functions.sizing import broadcast_if_small, groups
 from hingeline.functions.vectors import dot, sqdist
 from hingeline.operators.configs import standardize
 
@@ -31,12 +33,12 @@ LINEAR_MAPS = ("raw", "quadratic", "cubic", "radial")
 MAX_BROADCAST_MODELS = 200_000
 
 
-def shipped_values(assembled: DataFrame) -> int:
-    """Number of doubles the kernel and dual centers of ``assembled`` would ship with task code."""
-    r = assembled.where(F.col("kind").isin("kernel", "dual")).agg(
-        F.sum(F.aggregate(F.coalesce("centers", F.array()), F.lit(0),
-                          lambda acc, c: acc + F.coalesce(F.size(c), F.lit(0)))).alias("n")).first()
-    return int(r["n"] or 0)
+def center_groups(assembled: DataFrame) -> list[DataFrame]:
+    """Kernel and dual models in groups whose centers are few enough to travel with task code."""
+    models = assembled.where(F.col("kind").isin("kernel", "dual"))
+    values = F.aggregate("centers", F.lit(0), lambda n, c: n + F.greatest(F.size(c), F.lit(0)))
+    sizes = {r[0]: r[1] or 0 for r in models.select("model_id", values).collect()}
+    return [models.where(F.col("model_id").isin(some)) for some in groups(sizes) or [[]]]
 
 
 def kind_expr(feature_map: Column) -> Column:
@@ -244,8 +246,6 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     valid feature vectors of their dataset's width (scorable requests or valid
     points); the row columns are carried through unchanged.
     """
-    if shipped_values(assembled) > MAX_SHIPPED_VALUES:
-        return score_rows(rows, assembled, features)
     lin = score_rows(rows, assembled.where(F.col("kind") == "linear"), features)
     # Column order expected by the task code: a placeholder, dataset_id, features, then the rest.
     src = rows.select(F.lit(0).alias("_k0"), "dataset_id", F.col(features),
@@ -253,7 +253,8 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     n_cols = len(src.columns)
     schema = T.StructType(src.schema.fields + [T.StructField("model_id", T.LongType()),
                                                T.StructField("score", T.DoubleType())])
-    scored = src.mapInArrow(_kernel_score_fn(_center_payload(assembled), n_cols), schema)
+    scored = reduce(DataFrame.unionAll, [src.mapInArrow(_kernel_score_fn(_center_payload(some), n_cols), schema)
+                                         for some in center_groups(assembled)])
     info = assembled.where(F.col("kind").isin("kernel", "dual")).select(
         "model_id", "config_id", "kind", "feature_map", "label_cut", "split_seed", "train_fraction")
     k = scored.drop("_k0").join(broadcast_if_small(info, MAX_BROADCAST_MODELS), "model_id").withColumn(
@@ -327,8 +328,13 @@ def pairwise_kernel_rows(requests: DataFrame, assembled: DataFrame, fixed_sigma:
     With ``fixed_sigma`` every model is evaluated as a Gaussian of that width.
     A center that is missing or of another width gives a null value.
     """
+    parts = [_pairwise_group(requests, some, fixed_sigma) for some in center_groups(assembled)]
+    return reduce(DataFrame.unionAll, parts)
+
+
+def _pairwise_group(requests: DataFrame, models: DataFrame, fixed_sigma: float | None) -> DataFrame:
     payload = {}
-    rows = assembled.where(F.col("kind").isin("kernel", "dual")).select(
+    rows = models.select(
         "model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "centers", "center_weights",
         "mean", "scale", "intercept", "landmark_pos", "support_pos").collect()
     import numpy as np

@@ -28,6 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hingeline.functions.sizing import groups
 from hingeline.functions.vectors import all_finite
 
 
@@ -38,6 +39,7 @@ class SubgradientSettings:
     reg: float | None
     max_iter: int | None
     mean_gradient: bool = False
+    kernel_ok: bool = True
 
 
 @dataclass
@@ -79,7 +81,7 @@ def input_status(stats: dict | None) -> str:
 
 
 def settings_ok(s: SubgradientSettings) -> bool:
-    return (s.lr is not None and s.lr > 0 and s.reg is not None and s.reg >= 0
+    return (s.kernel_ok and s.lr is not None and s.lr > 0 and s.reg is not None and s.reg >= 0
             and s.max_iter is not None and s.max_iter > 0)
 
 
@@ -108,13 +110,16 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
             config_id=s.config_id, n=int(st["n"]) if st else 0, width=width,
             weights=np.zeros(width if status in ("ok", "empty", "bad_settings") else 0), status=status)
     by_id = {s.config_id: s for s in settings}
-    n_parts = train.rdd.getNumPartitions()
     steps = max([s.max_iter or 0 for s in settings if fits[s.config_id].status == "ok"], default=0)
     for step in range(steps):
         active = [c for c, f in fits.items() if f.status == "ok" and step < (by_id[c].max_iter or 0)]
         if not active:
             break
-        g, hinge = gradient_sums(train, {c: fits[c].weights for c in active}, mappers, n_parts)
+        g, hinge = {}, {}
+        for some in mapper_groups(active, mappers):
+            sums = gradient_sums(train, {c: fits[c].weights for c in some},
+                                 {c: m for c, m in (mappers or {}).items() if c in some})
+            g, hinge = g | sums[0], hinge | sums[1]
         for c in active:
             f, s = fits[c], by_id[c]
             gsum = g.get(c, np.zeros_like(f.weights))
@@ -126,13 +131,12 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
     return fits
 
 
-# Per-task partial gradients are summed on the driver only while partitions x model width stays
-# below this many doubles; above it Spark reduces them first.
-MAX_DRIVER_PARTIALS = 4_000_000
+def mapper_groups(config_ids, mappers: dict | None) -> list[list[int]]:
+    """Configurations in groups whose landmarks are few enough to travel together."""
+    return groups({int(c): int(mappers[c][1].size) if mappers and c in mappers else 0 for c in config_ids})
 
 
-def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray], mappers: dict | None = None,
-                  n_parts: int | None = None) -> tuple[dict, dict]:
+def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray], mappers: dict | None = None) -> tuple[dict, dict]:
     """One pass: per configuration, ``sum y x`` over margin violators and the hinge sum.
 
     Each task multiplies its Arrow batches of ``x`` against the current
@@ -140,9 +144,7 @@ def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray], mappers: dic
     own optimizers do in the JVM) and emits one partial row per
     configuration.  Spark then sums the partials in a partially aggregated
     ``groupBy(config_id, pos)``, so the driver receives one model-sized vector
-    per configuration, never rows.  When the partials are provably few
-    (``n_parts`` times the model width under :data:`MAX_DRIVER_PARTIALS`) they
-    are collected and summed directly, saving a stage per step.  ``weights`` is
+    per configuration, never rows.  ``weights`` is
     model-sized (configurations times width) and travels inside the task closure.
     """
     w = {int(c): np.asarray(v, dtype=np.float64) for c, v in weights.items()}
@@ -150,13 +152,6 @@ def gradient_sums(train: DataFrame, weights: dict[int, np.ndarray], mappers: dic
         _partial_gradient_fn(w, mappers or {}), "config_id bigint, g array<double>, h double")
     grads: dict[int, np.ndarray] = {c: np.zeros(len(v)) for c, v in w.items()}
     hinge: dict[int, float] = {c: 0.0 for c in w}
-    if n_parts is not None and n_parts * sum(len(v) for v in w.values()) <= MAX_DRIVER_PARTIALS:
-        # Few partials: one stage, summed here in a fixed (config, task) order.
-        rows = sorted(partial.collect(), key=lambda r: (r["config_id"], tuple(r["g"]), r["h"]))
-        for r in rows:
-            grads[r["config_id"]] += np.asarray(r["g"])
-            hinge[r["config_id"]] += r["h"]
-        return grads, hinge
     e = partial.select("config_id", "h", F.posexplode("g").alias("pos", "v"))
     agg = e.groupBy("config_id", "pos").agg(
         F.sum("v").alias("g"), F.sum(F.when(F.col("pos") == 0, F.col("h"))).alias("h")).collect()
@@ -248,7 +243,8 @@ def score_fn(weights: dict[int, np.ndarray], mappers: dict):
                 if int(c) in mappers:
                     x = to_kernel(int(c), x)
                 take.append(idx)
-                out.append(x @ w if x.shape[1] == len(w) else np.full(len(idx), np.nan))
+                # Without training rows there is no kernel row or weight to multiply: w is still 0.
+                out.append(x @ w if x.shape[1] == len(w) else np.full(len(idx), np.nan if len(w) else 0.0))
             if take:
                 sub = b.take(pa.array(np.concatenate(take)))
                 s = np.concatenate(out)

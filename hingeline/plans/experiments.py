@@ -9,6 +9,7 @@ configurations run the distributed SMO solver of :mod:`hingeline.operators.dual`
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,12 @@ from pyspark.sql import functions as F
 from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
 from hingeline.operators.configs import config_rows
-from hingeline.operators.mapping import explicit_rows, kernel_sources
+from hingeline.operators.mapping import explicit_rows, kernel_settings_ok, kernel_sources
 from hingeline.operators.metrics import f1_expr, predict_expr
-from hingeline.operators.dual import DualSettings, dual_scores, fit_dual_many
+from hingeline.operators.dual import SCORED, DualSettings, dual_scores, fit_dual_many
 from hingeline.operators.mapping import standardized_rows
-from hingeline.operators.subgradient import SCORE_SCHEMA, SubgradientFit, SubgradientSettings, fit_many, score_fn
+from hingeline.operators.subgradient import (SCORE_SCHEMA, SubgradientFit, SubgradientSettings, fit_many,
+                                             mapper_groups, score_fn)
 from hingeline.operators.validate import valid_points
 from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
@@ -83,7 +85,10 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
         mapped = mapped.unionByName(p)
     mapped = materialize(spark, mapped, "mapped_rows")
     settings = [SubgradientSettings(config_id=r["config_id"], lr=r["lr"], reg=r["reg"], max_iter=r["max_iter"],
-                                    mean_gradient=(r["gradient"] == "mean")) for r in configs]
+                                    mean_gradient=(r["gradient"] == "mean"),
+                                    kernel_ok=r["feature_map"] not in KERNEL_MAPS or bool(
+                                        r["n_landmarks"] and kernel_settings_ok(r["feature_map"], r["sigma"], r["degree"])))
+                for r in configs]
     train = mapped.where(F.col("part") == "train").select("config_id", "y", "x")
     fits = fit_many(spark, train, settings, mappers)
     # The loop is over; later reads of the (written) table need no cache.
@@ -106,15 +111,16 @@ def evaluate(spark: SparkSession, run: SubgradientRun) -> DataFrame:
     null confusion counts, so failures are reported rather than dropped.
     """
     weights = {int(c): f.weights for c, f in run.fits.items() if f.status in ("ok", "empty")}
-    src = run.mapped.select("config_id", "point_id", "part", "class", "x")
-    scored = src.mapInArrow(score_fn(weights, run.mappers), SCORE_SCHEMA).withColumn(
-        "prediction", predict_expr(F.col("score")))
+    test = run.mapped.where(F.col("part") == "test").select("config_id", "point_id", "part", "class", "x")
+    scored = reduce(DataFrame.unionAll, [
+        test.mapInArrow(score_fn({c: weights[c] for c in some}, {c: m for c, m in run.mappers.items() if c in some}),
+                        SCORE_SCHEMA)
+        for some in mapper_groups(weights, run.mappers) or [[]]]).withColumn("prediction", predict_expr(F.col("score")))
     fitted_ids = spark.createDataFrame([(c,) for c in weights] or [(None,)], "config_id bigint")
     counts = run.mapped.groupBy("config_id").agg(
         F.count_if(F.col("part") == "train").cast("bigint").alias("n_train"),
         F.count_if(F.col("part") == "test").cast("bigint").alias("n_test"))
-    is_test = F.col("part") == "test"
-    agg = scored.where(is_test).groupBy("config_id").agg(
+    agg = scored.groupBy("config_id").agg(
         *[F.count_if(cond).cast("bigint").alias(name) for name, cond in _cells()])
     ids = spark.createDataFrame([(int(r["config_id"]),) for r in run.configs] or [(None,)], "config_id bigint")
     out = ids.join(counts, "config_id", "left").join(agg, "config_id", "left").join(
@@ -218,7 +224,7 @@ def evaluate_dual(spark: SparkSession, run: DualRun) -> DataFrame:
         F.count_if(F.col("part") == "test").cast("bigint").alias("n_test"))
     cells = scored.groupBy("config_id").agg(
         *[F.count_if(cond).cast("bigint").alias(name) for name, cond in _cells()])
-    ok = [(int(c),) for c, f in run.fits.items() if f.status == "ok"]
+    ok = [(int(c),) for c, f in run.fits.items() if f.status in SCORED]
     ok_df = spark.createDataFrame(ok or [(None,)], "config_id bigint").withColumn("_ok", F.lit(True))
     ids = spark.createDataFrame([(int(r["config_id"]),) for r in run.configs] or [(None,)], "config_id bigint")
     out = ids.join(counts, "config_id", "left").join(cells, "config_id", "left").join(ok_df, "config_id", "left")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -124,19 +125,16 @@ def model_width_check(spark: SparkSession, root: str) -> DataFrame:
 def model_points(spark: SparkSession, root: str, kinds=("linear", "kernel", "dual"), test_only: bool = False) -> DataFrame:
     """Every valid point scored by every stored model of its dataset, with class and split part.
 
-    With ``test_only`` only held-out rows are kept.  When every selected model
-    shares one split setting (the usual case, checked on the model catalogue)
-    the held-out rows are selected before scoring, so only they are scored;
-    otherwise all rows are scored and filtered after.
+    With ``test_only`` only held-out rows are kept, and rows that no model's split
+    holds out are left out before scoring.
     """
     t = Tables(spark, root)
     v = valid_points(t.points, t.datasets).select("point_id", "dataset_id", "features", "label")
     am = _models(t).where(F.col("kind").isin(*kinds))
     if test_only:
         splits_used = am.select("split_seed", "train_fraction").distinct().collect()
-        if len(splits_used) == 1 and None not in (splits_used[0]["split_seed"], splits_used[0]["train_fraction"]):
-            seed, frac = splits_used[0]["split_seed"], splits_used[0]["train_fraction"]
-            v = v.where(split_u(F.lit(seed), F.col("point_id")) >= F.lit(frac))
+        held_out = [F.coalesce(split_u(F.lit(r[0]), F.col("point_id")) >= F.lit(r[1]), F.lit(True)) for r in splits_used]
+        v = v.where(reduce(Column.__or__, held_out, F.lit(False)))
     s = score_rows_fast(v, am)
     u = split_u(F.col("split_seed"), F.col("point_id"))
     out = s.select("point_id", "model_id", "config_id", "kind", "dataset_id", "score", "prediction",

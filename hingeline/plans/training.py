@@ -150,6 +150,7 @@ def _valid_fixed_and_plain(t: Tables) -> DataFrame:
                 & all_finite("features"))
     return j.select(
         "point_id", "dataset_id", "features", "label", "orig_label", "label_changed",
-        (feats_ok & label_ok(F.col("label"), F.col("t"), F.col("_shape"))).alias("keep_fixed"),
+        (feats_ok & label_ok(F.col("label"), F.col("t"), F.col("_shape"))
+         & label_ok(F.col("orig_label"), F.col("t"), F.col("_shape"))).alias("keep_fixed"),
         (feats_ok & label_ok(F.col("orig_label"), F.col("t"), F.col("_shape"))).alias("keep_plain"),
     )

@@ -61,21 +61,64 @@ def test_grid_resumes_without_recomputing(spark, data_dir, monkeypatch):
     assert again == first
 
 
-def test_kernel_rows_agree_between_task_code_and_jvm_path(spark, data_dir):
+def test_results_do_not_depend_on_the_group_size(spark, small_root, monkeypatch):
+    from hingeline.functions import sizing
+    from hingeline.plans import scoring, splits
+
+    jobs = (splits.gaussian_kernel_features, scoring.pairwise_kernel, scoring.score_pending_kernel)
+    one = [sorted(map(str, job(spark, small_root).collect())) for job in jobs]
+    monkeypatch.setattr(sizing, "GROUP_VALUES", 20_000)
+    assert [sorted(map(str, job(spark, small_root).collect())) for job in jobs] == one
+
+
+def changed_tables(spark, small_root, tmp_path, name, change):
+    """A copy of the tables in which ``change`` was applied to one of them."""
+    for file in os.listdir(small_root):
+        if file != f"{name}.parquet":
+            os.symlink(os.path.join(small_root, file), tmp_path / file)
+    change(spark.read.parquet(os.path.join(small_root, f"{name}.parquet"))).write.parquet(str(tmp_path / f"{name}.parquet"))
+    return Tables(spark, str(tmp_path))
+
+
+def test_configurations_without_settings_or_training_rows_leave_the_others_alone(spark, small_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from hingeline.plans.experiments import evaluate_dual, run_dual
+
+    configs = Tables(spark, small_root).run_configs
+    picked = {m: [r.config_id for r in configs.where(F.col("feature_map") == m).orderBy("config_id").limit(3).collect()]
+              for m in ("raw", "gaussian", "standardized")}
+    no_sigma, no_landmarks = picked["gaussian"][:2]
+    untrained = [picked["raw"][0], picked["gaussian"][2], picked["standardized"][0]]
+    tables = changed_tables(spark, small_root, tmp_path, "run_configs", lambda t: t.withColumn(
+        "sigma", F.when(F.col("config_id") != no_sigma, F.col("sigma"))).withColumn(
+        "n_landmarks", F.when(F.col("config_id") != no_landmarks, F.col("n_landmarks"))).withColumn(
+        "train_fraction", F.when(F.col("config_id").isin(untrained), 0.0).otherwise(F.col("train_fraction"))))
+    some = F.col("config_id").isin(sum(picked.values(), []))
+    rows = evaluate(spark, run_subgradient(spark, tables, ("raw", "gaussian"), config_filter=some)).collect()
+    rows = {r.config_id: r for r in rows + evaluate_dual(spark, run_dual(spark, tables, config_filter=some)).collect()}
+    assert set(rows) == set(sum(picked.values(), []))
+    for config_id, r in rows.items():
+        if config_id in (no_sigma, no_landmarks):
+            assert r.tp is None and r.n_test > 0
+        elif config_id in untrained:
+            # The decision value is 0 for every row, which predicts class 0.
+            assert r.n_train == 0 and r.tp == r.fp == 0 and r.fn + r.tn > 0
+        else:
+            assert r.tp + r.fp + r.fn + r.tn > 0
+
+
+def test_a_fix_does_not_let_an_invalid_point_in(spark, small_root, tmp_path):
     from pyspark.sql import functions as F
 
-    from hingeline.operators import mapping
-    from hingeline.plans import splits
+    from hingeline.operators.validate import valid_points
+    from hingeline.plans import training
 
-    root = os.path.join(data_dir, "sf0.001")
-    rows = splits._rows(spark, root, F.col("feature_map").isin("gaussian", "polynomial"))
-    a, _ = mapping.kernel_rows(spark, rows, Tables(spark, root).run_configs)
-    b, _ = mapping.kernel_rows_jvm(spark, rows)
-    A = {(r.config_id, r.point_id): r.x for r in a.collect()}
-    B = {(r.config_id, r.point_id): r.x for r in b.collect()}
-    assert A.keys() == B.keys() and A
-    for k in A:
-        np.testing.assert_allclose(A[k], B[k], rtol=1e-12, atol=1e-12)
+    fixed = Tables(spark, small_root).label_fixes.where("label is not null").select(F.col("point_id").alias("_p")).distinct()
+    tables = changed_tables(spark, small_root, tmp_path, "points", lambda t: t.join(fixed, F.col("point_id") == F.col("_p"), "left").withColumn(
+        "label", F.when(F.col("_p").isNull(), F.col("label")).otherwise(F.lit(7))).drop("_p"))
+    kept = {r.point_id for r in training._valid_fixed_and_plain(tables).where("keep_fixed").collect()}
+    assert kept and kept <= {r.point_id for r in valid_points(tables.points, tables.datasets).collect()}
 
 
 def test_unusable_settings_are_reported_not_dropped(spark, odd_root):

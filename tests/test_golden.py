@@ -131,12 +131,7 @@ def test_dual_constraints_on_rings(spark):
     assert set(ids.tolist()) <= set(range(n))
 
 
-def test_spark_reduction_path_matches(spark, monkeypatch):
-    # Force the partial gradients and SMO candidates through Spark's groupBy reduction.
-    from hingeline.operators import dual, subgradient
-
-    monkeypatch.setattr(subgradient, "MAX_DRIVER_PARTIALS", 0)
-    monkeypatch.setattr(dual, "MAX_DRIVER_CANDIDATES", 0)
+def test_fits_of_rows_in_several_partitions(spark):
     rows = [(7, 1.0, [2.0, 0.0, 1.0]), (7, 1.0, [0.0, 1.0, 1.0]), (7, -1.0, [-1.0, 0.0, 1.0]), (7, -1.0, [0.0, -2.0, 1.0])]
     df = spark.createDataFrame(rows, "config_id bigint, y double, x array<double>").repartition(3)
     f = fit_many(spark, df, [SubgradientSettings(7, lr=0.1, reg=0.1, max_iter=3)])[7]
