@@ -32,7 +32,7 @@ _powers: dict[int, np.ndarray] = {}
 def _powers_of(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; the longest table is kept per process."""
     if len(_powers.get(base, ())) < n:
-        size = max(1 << 16, 1 << (n - 1).bit_length())
+        size = (n | 0xFFFF) + 1
         table = np.full(size, base, dtype=np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table)
@@ -107,7 +107,7 @@ def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray
     return lambda start, end: mix((sums[end] - sums[start]) * back[start])
 
 
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 24 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 10 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts have at most about ``most_bytes`` bytes, or one row each."""
     ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     at = 0
