@@ -89,7 +89,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
 
     def list_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, 4 << 20):
+            for part in slices(batch, 1, 2 << 20):
                 data, offsets = text_bytes(part.column(1))
                 text, low, high, anchor, whole = stretches(data, offsets, length)
                 yield pa.RecordBatch.from_arrays(
@@ -110,8 +110,8 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[list] = [[], [], []]
-            for text, places in zip(batch.column(0).cast(pa.binary()), batch.column(1)):
-                raw = text.as_py()
+            for text, places in zip(batch.column(0), batch.column(1)):
+                raw = text.as_py().encode()
                 for w in places.as_py():
                     for column, value in zip(rows, (w["anchor"], w["whole"], raw[w["low"] : w["high"] + length])):
                         column.append(value)
@@ -142,7 +142,7 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1, 8 << 20):
+            for part in slices(batch, 1, 2 << 20):
                 data, offsets = text_bytes(part.column(1))
                 gone = np.zeros(len(data) + 1, np.int32)
                 found = part.column(2)
