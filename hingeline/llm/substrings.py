@@ -19,13 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hingeline.functions.sizing import broadcast_if_small
 from hingeline.llm.words import code_sums, mix, slices, text_bytes
 from hingeline.session import written
 
 LENGTH = 200
 GRAM = 64
 BUCKET_STRETCHES = 20_000
+MAX_BROADCAST_ENTRIES = 2_000_000
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -84,6 +84,27 @@ def repeated(blobs: list[bytes], length: int) -> list[list[int]]:
     return out
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of (key, spans) with runs that touch or overlap made one."""
+    for batch in batches:
+        sizes = np.diff(batch.column(1).offsets.to_numpy()) // 2
+        row = np.repeat(np.arange(len(sizes)), sizes) << 32
+        pairs = batch.column(1).flatten().to_numpy().reshape(-1, 2) + row[:, None]
+        pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+        last = np.maximum.accumulate(pairs[:, 1])
+        first = np.append(True, pairs[1:, 0] > last[:-1] + 1)[: len(pairs)]
+        ends = last[np.append(np.flatnonzero(first)[1:] - 1, len(pairs) - 1)] if len(pairs) else last
+        spans = np.column_stack([pairs[first, 0], ends])
+        offsets = 2 * np.searchsorted(spans[:, 0] >> 32, np.arange(len(sizes) + 1))
+        values = pa.array((spans & 0xFFFFFFFF).ravel().astype(np.int32))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)], names=["key", "spans"])
+
+
+def _broadcast_lists(df: DataFrame, column: str) -> DataFrame:
+    """``df`` to be broadcast if its lists are short enough in all, else as it is."""
+    return F.broadcast(df) if (df.agg(F.sum(F.size(column) + 1)).first()[0] or 0) <= MAX_BROADCAST_ENTRIES else df
+
+
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """For each key of (key, text) with repeated strings: ``spans``, a list of the first and last begin of each run of them."""
 
@@ -105,7 +126,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     kinds = again.filter("not alike").groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low", "high")).alias("one"))
     kinds = written(kinds.select("anchor", "whole", "n", "one.*"), "kinds")
     buckets = max(1, -(-kinds.count() // BUCKET_STRETCHES))
-    wanted = kinds.groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "low", "high")).alias("wanted"))
+    wanted = written(kinds.groupBy("key").agg(F.collect_list(F.struct("anchor", "whole", "low", "high")).alias("wanted")), "wanted")
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,14 +141,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     def compare(table: pa.Table) -> pa.Table:
         return pa.table({"anchor": table["anchor"], "whole": table["whole"], "runs": pa.array(repeated(table["bytes"].to_pylist(), length), pa.list_(pa.int32()))})
 
-    fetched = texts.join(broadcast_if_small(wanted), "key").select("text", "wanted").mapInArrow(fetch, "anchor long, whole long, bytes binary").dropDuplicates(["anchor", "whole"])
+    fetched = texts.join(_broadcast_lists(wanted, "wanted"), "key").select("text", "wanted").mapInArrow(fetch, "anchor long, whole long, bytes binary").dropDuplicates(["anchor", "whole"])
     runs = fetched.groupBy(F.pmod("anchor", F.lit(buckets))).applyInArrow(compare, "anchor long, whole long, runs array<int>")
     judged = kinds.select("anchor", "whole", "n").join(runs, ["anchor", "whole"])
     edges = again.filter("not alike").join(judged, ["anchor", "whole"]).select(
         "key", F.when(F.col("n") > 1, F.array("low", "high")).otherwise(F.transform("runs", lambda r: r + F.col("low"))).alias("spans")
     )
     whole = again.filter("alike").select("key", F.array("low", "high").alias("spans"))
-    return whole.unionAll(edges).filter(F.size("spans") > 0).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    spans = whole.unionAll(edges).filter(F.size("spans") > 0).groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return spans.mapInArrow(_merged, "key long, spans array<int>")
 
 
 def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
@@ -164,5 +186,5 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    marked = texts.join(broadcast_if_small(spans), "key", "left").select("doc_id", "text", "spans")
+    marked = texts.join(_broadcast_lists(spans, "spans"), "key", "left").select("doc_id", "text", "spans")
     return marked.mapInArrow(cut, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
