@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.sizing import broadcast_if_small
 from hingeline.llm.components import components
-from hingeline.llm.words import Words, mix
+from hingeline.llm.words import Words, mix, slices
 from hingeline.session import written
 
 CHUNKS = 13
@@ -68,7 +68,7 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     """n_shingles, a 128-bit code of the set and the signature of each row of (id, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             shingles, first = shingle_sets(batch.column(1), words)
             size = np.diff(first)
             some = np.flatnonzero(size)

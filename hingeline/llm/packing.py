@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from hingeline.llm.words import span_codes, text_bytes
+from hingeline.llm.words import slices, span_codes, text_bytes
 from hingeline.session import written
 
 SEQUENCE_TOKENS = 2048
@@ -162,7 +162,7 @@ def token_pieces(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             texts = EncodedTexts(batch.column(1), tokenizer_path)
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
