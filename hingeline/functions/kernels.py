@@ -28,27 +28,6 @@ def rbf(p, l, gamma) -> Column:
     return F.exp(-gamma * sqdist(p, l))
 
 
-def kernel_row(p, centers, kind, sigma=None, degree=None, gamma=None) -> Column:
-    """Kernel values of ``p`` against every center of an array of centers.
-
-    ``kind`` is a string column (or literal) naming gaussian, polynomial or
-    standardized (RBF with ``gamma``).  The result has one entry per center in
-    center order.
-    """
-    kind = F.lit(kind) if isinstance(kind, str) and kind in ("gaussian", "polynomial", "standardized") else _col(kind)
-    p = _col(p)
-    centers = _col(centers)
-
-    def one(c):
-        res = F.when(kind == "gaussian", gaussian(p, c, sigma) if sigma is not None else F.lit(None))
-        if degree is not None:
-            res = res.when(kind == "polynomial", polynomial(p, c, degree))
-        if gamma is not None:
-            res = res.when(kind == "standardized", rbf(p, c, gamma))
-        return res
-
-    return F.transform(centers, one)
-
 
 def gaussian_row(p, centers, sigma) -> Column:
     return F.transform(_col(centers), lambda c: gaussian(p, c, sigma))
@@ -56,7 +35,3 @@ def gaussian_row(p, centers, sigma) -> Column:
 
 def polynomial_row(p, centers, degree) -> Column:
     return F.transform(_col(centers), lambda c: polynomial(p, c, degree))
-
-
-def rbf_row(p, centers, gamma) -> Column:
-    return F.transform(_col(centers), lambda c: rbf(p, c, gamma))

@@ -29,9 +29,6 @@ def sumsq(a) -> Column:
     return F.aggregate(_col(a), F.lit(0.0), lambda acc, v: acc + v * v)
 
 
-def l2norm(a) -> Column:
-    return F.sqrt(sumsq(a))
-
 
 def all_finite(a) -> Column:
     """True when every entry is non-null and finite (no NaN, no infinity)."""

@@ -28,10 +28,6 @@ CONFIG_COLUMNS = (
 )
 
 
-def config_catalogue(run_configs: DataFrame) -> DataFrame:
-    """The configuration columns the jobs use, broadcast when small (a fixed catalogue)."""
-    return broadcast_if_small(run_configs.select(*CONFIG_COLUMNS))
-
 
 def class_expr(label, label_cut) -> F.Column:
     """Binary class: ``label``, or ``label >= label_cut`` where a cut is set."""

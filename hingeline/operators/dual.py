@@ -47,6 +47,7 @@ class DualFit:
     z: dict = field(default_factory=dict)
     rho: float = 0.0
     steps: int = 0
+    moves: list = field(default_factory=list)
     status: str = "ok"
     n: int = 0
 
@@ -166,9 +167,11 @@ def move_pairs(fit: DualFit, rows: list, c: float, gamma: float, tol: float, mos
         alpha[i] = (c if y[i] > 0 else 0.0) if step == rise[i] else alpha[i] + y[i] * step
         alpha[j] = (0.0 if y[j] > 0 else c) if step == fall[j] else alpha[j] - y[j] * step
         pull -= step * (k[i] - k[j])
+        fit.moves.append((rows[i]["point_id"], rows[j]["point_id"], float(step), float(alpha[i]), float(alpha[j])))
         moved += 1
+    touched = {p for move in fit.moves[len(fit.moves) - moved:] for p in move[:2]}
     for r, a in zip(rows, alpha):
-        if a > 0 or r["point_id"] in fit.alpha:
+        if r["point_id"] in touched:
             fit.alpha[r["point_id"]], fit.y[r["point_id"]], fit.z[r["point_id"]] = float(a), r["y"], list(r["z"])
     return moved
 
@@ -262,3 +265,61 @@ def dual_scores(spark: SparkSession, rows: DataFrame, fits: dict[int, DualFit],
                      pa.array(np.concatenate(out_s))], names=["config_id", "point_id", "score"])
 
     return rows.select("config_id", "point_id", "z").mapInArrow(score, "config_id bigint, point_id bigint, score double")
+
+
+def replayed_objectives(fit: DualFit, gamma: float) -> list[float]:
+    """The dual objective at the start and after each pair update of a fit."""
+    ids = sorted(fit.z)
+    place = {p: i for i, p in enumerate(ids)}
+    k = _kernel(*[np.array([fit.z[p] for p in ids])] * 2, gamma) if ids else None
+    b, out = np.zeros(len(ids)), [0.0]
+    for raised, lowered, step, _, _ in fit.moves:
+        b[place[raised]] += step
+        b[place[lowered]] -= step
+        out.append(float(np.abs(b).sum() - b @ k @ b / 2))
+    return out
+
+
+def replayed_violations(train: DataFrame, fits: dict[int, DualFit], settings: dict) -> dict[tuple[int, int], float]:
+    """How far the pulls of all training rows disagree at the start and after each update: ``(config_id, update)``.
+
+    One pass over ``train`` (``config_id, point_id, y, z``): each task follows the
+    pulls of its rows through all updates and keeps their extremes, which Spark
+    reduces to one pair per configuration and update.
+    """
+    plans = {int(c): (fit.moves, fit.z, float(settings[c]["gamma"]), float(settings[c]["c"]))
+             for c, fit in fits.items() if fit.status == "ok"}
+    _, _matrix, _ = _task_helpers()
+
+    def extremes(batches):
+        import pyarrow as pa
+
+        for b in batches:
+            cid, pid, y = (b.column(k).to_numpy(zero_copy_only=False) for k in range(3))
+            offsets = b.column(3).offsets.to_numpy()
+            for c in np.unique(cid):
+                if int(c) not in plans:
+                    continue
+                moves, zs, gamma, bound = plans[int(c)]
+                idx = np.flatnonzero(cid == c)
+                z = _matrix(b.column(3), idx, int(offsets[idx[0] + 1] - offsets[idx[0]]))
+                pull, alpha = y[idx].astype(float), np.zeros(len(idx))
+                up, down = [], []
+                for move in [None, *moves]:
+                    if move:
+                        raised, lowered, step, alpha_raised, alpha_lowered = move
+                        near = [np.exp(-gamma * ((z - np.array(zs[p])) ** 2).sum(axis=1)) for p in (raised, lowered)]
+                        pull = pull - step * (near[0] - near[1])
+                        alpha[pid[idx] == raised], alpha[pid[idx] == lowered] = alpha_raised, alpha_lowered
+                    positive = y[idx] > 0
+                    rise, fall = np.where(positive, alpha < bound, alpha > 0), np.where(positive, alpha > 0, alpha < bound)
+                    up.append(pull[rise].max() if rise.any() else -np.inf)
+                    down.append(pull[fall].min() if fall.any() else np.inf)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.full(len(up), c), pa.int64()), pa.array(range(len(up)), pa.int32()), pa.array(up), pa.array(down),
+                ], names=["config_id", "update", "up", "down"])
+
+    found = train.select("config_id", "point_id", "y", "z").mapInArrow(
+        extremes, "config_id bigint, update int, up double, down double")
+    rows = found.groupBy("config_id", "update").agg((F.max("up") - F.min("down")).alias("gap")).collect()
+    return {(r["config_id"], r["update"]): max(r["gap"], 0.0) for r in rows}

@@ -42,8 +42,7 @@ def kernel_rows(spark: SparkSession, rows: DataFrame, configs: DataFrame) -> tup
     configuration, so they are gathered on the driver and shipped with the
     task code; each task then evaluates the kernel of its Arrow batches
     against them with NumPy, in row chunks that keep memory bounded.
-    Polynomial kernels use only the first two coordinates of rows and
-    landmarks.  ``configs`` is the configuration catalogue (kernel settings).
+    ``configs`` is the configuration catalogue (kernel settings).
     Returns ``(mapped rows, landmarks)`` where landmarks is
     ``config_id, pos, point_id, features``.
     """
@@ -101,7 +100,7 @@ def _kernel_fn(centers: dict, params: dict):
                         d = p[s0:s0 + step, None, :] - lm[None, :, :]
                         vals[s0:s0 + step] = np.exp(-(d * d).sum(-1) / (2.0 * sigma * sigma))
                 else:
-                    vals = (1.0 + p[:, :2] @ lm[:, :2].T) ** degree
+                    vals = (1.0 + p @ lm.T) ** degree
                 keep.append(idx)
                 xs.append(vals)
             if not keep:
@@ -122,9 +121,11 @@ def _kernel_fn(centers: dict, params: dict):
 def standardized_rows(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of standardized configurations with ``z`` scaled by training moments.
 
-    Returns ``(rows with z, moments)``.
+    Returns ``(rows with z, moments)``.  The moments (configurations times width)
+    are computed once and kept, since several joins and results use them.
     """
-    moments = training_moments(rows)
+    found = training_moments(rows)
+    moments = rows.sparkSession.createDataFrame(found.collect(), found.schema)
     arrays = moment_arrays(moments)
     # Without training rows there are no moments; the rows stay as they are, to be predicted by the intercept.
     j = rows.join(broadcast_if_small(arrays), "config_id", "left")
@@ -162,7 +163,7 @@ def task_mapper(payload: dict):
     def apply(c: int, raw):
         fm, lm, sigma, degree = payload[c]
         if fm == "polynomial":
-            return (1.0 + raw[:, :2] @ lm[:, :2].T) ** degree
+            return (1.0 + raw @ lm.T) ** degree
         # |p - l|^2 = |p|^2 + |l|^2 - 2 p.l as one matrix product (clamped at 0 against rounding).
         d = (raw * raw).sum(1)[:, None] + norms[c][None, :] - 2.0 * (raw @ lm.T)
         return np.exp(-np.maximum(d, 0.0) / (2.0 * sigma * sigma))

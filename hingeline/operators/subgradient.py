@@ -40,6 +40,7 @@ class SubgradientSettings:
     max_iter: int | None
     mean_gradient: bool = False
     kernel_ok: bool = True
+    width: int = 0
 
 
 @dataclass
@@ -93,7 +94,7 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
     configurations whose ``x`` holds raw coordinates to be mapped to kernel
     rows inside the tasks.  ``train`` should already be persisted by the caller when it is reused;
     the loop reads it once per step.  Configurations with empty input keep
-    ``w = 0``; those with ragged or non-finite input, or unusable settings,
+    ``w = 0`` at the ``width`` of their settings; those with ragged or non-finite input, or unusable settings,
     are returned with a non-ok ``status`` and are not stepped.
     """
     stats = check_training_input(train)
@@ -103,7 +104,7 @@ def fit_many(spark: SparkSession, train: DataFrame, settings: list[SubgradientSe
         status = input_status(st)
         if status == "ok" and not settings_ok(s):
             status = "bad_settings"
-        width = int(st["max_w"]) if st and st["max_w"] is not None else 0
+        width = int(st["max_w"]) if st and st["max_w"] is not None else s.width
         if mappers and s.config_id in mappers:
             width = int(mappers[s.config_id][1].shape[0])
         fits[s.config_id] = SubgradientFit(

@@ -8,6 +8,8 @@ configurations run the distributed SMO solver of :mod:`hingeline.operators.dual`
 
 from __future__ import annotations
 
+import os
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,16 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hingeline.functions.sizing import broadcast_if_small
-from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
+from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS, mapped_width
 from hingeline.operators.configs import config_rows
 from hingeline.operators.mapping import explicit_rows, kernel_settings_ok, kernel_sources
 from hingeline.operators.metrics import f1_expr, predict_expr
-from hingeline.operators.dual import SCORED, DualSettings, dual_scores, fit_dual_many
+from hingeline.operators.dual import SCORED, DualSettings, dual_scores, fit_dual_many, replayed_objectives
 from hingeline.operators.mapping import standardized_rows
 from hingeline.operators.subgradient import (SCORE_SCHEMA, SubgradientFit, SubgradientSettings, fit_many,
                                              mapper_groups, score_fn)
 from hingeline.operators.validate import valid_points
-from hingeline.session import fresh_dir
+from hingeline.session import fresh_dir, list_dir, path_exists
 from hingeline.sources.tables import Tables
 
 METRIC_COLUMNS = ("config_id", "n_train", "n_test", "tp", "fp", "fn", "tn", "f1")
@@ -56,16 +58,14 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def subgradient_configs(tables: Tables, maps) -> list:
-    cfg = tables.run_configs.where((F.col("solver") == "subgradient") & F.col("feature_map").isin(*maps))
-    return cfg.collect()
-
-
 def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame | None = None,
                     config_filter=None) -> SubgradientRun:
     """Map, split and fit every subgradient configuration whose feature map is in ``maps``."""
     if valid is None:
         valid = valid_points(tables.points, tables.datasets)
+        if any(m in KERNEL_MAPS for m in maps):
+            # Landmarks and training rows both come from these points.
+            valid = written(spark, valid, "valid_points")
     where = (F.col("solver") == "subgradient") & F.col("feature_map").isin(*maps)
     if config_filter is not None:
         where = where & config_filter
@@ -84,7 +84,8 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     for p in parts[1:]:
         mapped = mapped.unionByName(p)
     mapped = materialize(spark, mapped, "mapped_rows")
-    settings = [SubgradientSettings(config_id=r["config_id"], lr=r["lr"], reg=r["reg"], max_iter=r["max_iter"],
+    widths = {r["dataset_id"]: r["width"] for r in tables.datasets.select("dataset_id", "width").collect()}
+    settings = [SubgradientSettings(config_id=r["config_id"], width=model_width(r, widths.get(r["dataset_id"])), lr=r["lr"], reg=r["reg"], max_iter=r["max_iter"],
                                     mean_gradient=(r["gradient"] == "mean"),
                                     kernel_ok=r["feature_map"] not in KERNEL_MAPS or bool(
                                         r["n_landmarks"] and kernel_settings_ok(r["feature_map"], r["sigma"], r["degree"])))
@@ -96,9 +97,11 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     return SubgradientRun(mapped=mapped, fits=fits, landmarks=landmarks, configs=configs, mappers=mappers)
 
 
-def weights_frame(spark: SparkSession, fits: dict[int, SubgradientFit], only_ok: bool = True) -> DataFrame:
-    rows = [(int(c), f.weights.tolist()) for c, f in fits.items() if (f.status in ("ok", "empty") or not only_ok)]
-    return spark.createDataFrame(rows, "config_id bigint, w array<double>")
+def model_width(config, width: int | None) -> int:
+    """Length of an explicit map's weight vector; kernel models have one weight per landmark that was found."""
+    if width is None or config["feature_map"] not in EXPLICIT_MAPS:
+        return 0
+    return mapped_width(config["feature_map"], width) + bool(config["fit_bias"])
 
 
 def evaluate(spark: SparkSession, run: SubgradientRun) -> DataFrame:
@@ -197,7 +200,8 @@ class DualRun:
 def run_dual(spark: SparkSession, tables: Tables, valid: DataFrame | None = None, config_filter=None) -> DualRun:
     """Standardize and fit every dual (standardized) configuration with distributed SMO."""
     if valid is None:
-        valid = valid_points(tables.points, tables.datasets)
+        # The moments and the training rows both come from these points.
+        valid = written(spark, valid_points(tables.points, tables.datasets), "valid_points")
     where = (F.col("solver") == "dual") & (F.col("feature_map") == "standardized")
     if config_filter is not None:
         where = where & config_filter
@@ -260,50 +264,59 @@ def grid_metrics(spark: SparkSession, tables: Tables, config_filter=None, cost_d
     All subgradient configurations share one training loop and all dual ones
     another; both read the same valid current points.
     """
-    valid = valid_points(tables.points, tables.datasets)
-    valid = materialize(spark, valid, "valid_points")
+    valid = written(spark, valid_points(tables.points, tables.datasets), "valid_points")
     sub = run_subgradient(spark, tables, EXPLICIT_MAPS + KERNEL_MAPS, valid, config_filter)
+    dual = run_dual(spark, tables, valid, config_filter)
     if cost_dir is not None:
-        costs = [(int(c), i + 1, float(v)) for c, f in sub.fits.items() for i, v in enumerate(f.costs)]
+        gammas = {r["config_id"]: r["gamma"] for r in dual.configs}
+        steps = {c: f.costs for c, f in sub.fits.items()} | {
+            # The dual solver lowers the negated objective.
+            c: [-v for v in replayed_objectives(f, gammas[c])][:-1] for c, f in dual.fits.items()}
+        costs = [(int(c), i + 1, float(v)) for c, values in steps.items() for i, v in enumerate(values)]
         spark.createDataFrame(costs, "config_id bigint, iteration int, cost double").write.mode(
             "overwrite").parquet(cost_dir)
-    dual = run_dual(spark, tables, valid, config_filter)
     out = evaluate(spark, sub).unionByName(evaluate_dual(spark, dual))
     cfg = tables.run_configs.select("config_id", "name", "feature_map", "solver")
     return out.join(broadcast_if_small(cfg), "config_id")
 
 
-def experiment_grid(spark: SparkSession, root: str) -> DataFrame:
+def experiment_grid(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every configuration of run_configs with its own map, solver and settings: one row each.
 
     Configurations whose input or settings cannot be fitted are reported with
-    null confusion counts rather than dropped.  Results are written through
-    :func:`write_experiment_grid`, which resumes after a stop.
+    null confusion counts rather than dropped.  Explicit maps, kernel maps and
+    dual classifiers are trained and written one after the other, each as its own
+    folder below ``out_dir``.  A restart with the same ``out_dir`` (a new folder by
+    default) trains only configurations without a finished folder; what a stopped
+    write left behind is ignored.
     """
-    return write_experiment_grid(spark, root, fresh_dir(spark, "experiment_grid"))
-
-
-def write_experiment_grid(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
-    """Run the grid into ``out_dir``, skipping configurations already written there.
-
-    Each finished batch of configurations is appended as its own parquet
-    folder; a restart reads the folder, computes only the missing
-    configurations and appends them.
-    """
-    from hingeline.session import list_dir
-    import os
-
-    done_ids: set[int] = set()
-    if any(d.startswith("batch=") for d in list_dir(spark, out_dir)):
-        done_ids = {r[0] for r in spark.read.parquet(out_dir).select("config_id").distinct().collect()}
+    out_dir = out_dir or fresh_dir(spark, "experiment_grid")
     tables = Tables(spark, root)
-    todo = tables.run_configs.select("config_id").where(~F.col("config_id").isin(list(done_ids)) if done_ids else F.lit(True))
-    ids = [r[0] for r in todo.collect()]
-    if ids:
-        res = grid_metrics(spark, tables, F.col("config_id").isin(ids)).select(*GRID_COLUMNS)
-        n = len([d for d in list_dir(spark, out_dir) if d.startswith("batch=")])
-        res.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={n:05d}"))
-    return spark.read.parquet(out_dir).select(*GRID_COLUMNS)
+    configs = tables.run_configs.select("config_id", "name", "feature_map", "solver")
+    catalogue = configs.collect()
+    finished = finished_batches(spark, out_dir)
+    done = {r[0] for r in spark.read.parquet(*finished).select("config_id").collect()} if finished else set()
+    todo = [r for r in catalogue if r["config_id"] not in done]
+    if not todo:
+        return spark.read.parquet(*finished).select(*GRID_COLUMNS)
+    valid = written(spark, valid_points(tables.points, tables.datasets), "valid_points")
+    for maps in (EXPLICIT_MAPS, KERNEL_MAPS, None):
+        ids = [r["config_id"] for r in todo if (r["solver"] == "dual" if maps is None else
+                                                r["solver"] != "dual" and r["feature_map"] in maps)]
+        if not ids:
+            continue
+        some = F.col("config_id").isin(ids)
+        rows = (evaluate_dual(spark, run_dual(spark, tables, valid, some)) if maps is None else
+                evaluate(spark, run_subgradient(spark, tables, maps, valid, some)))
+        rows.join(broadcast_if_small(configs), "config_id").select(*GRID_COLUMNS).write.parquet(
+            os.path.join(out_dir, f"batch-{uuid.uuid4().hex[:12]}"))
+    return spark.read.parquet(*finished_batches(spark, out_dir)).select(*GRID_COLUMNS)
+
+
+def finished_batches(spark: SparkSession, out_dir: str) -> list[str]:
+    """Result folders whose write was committed."""
+    batches = [os.path.join(out_dir, name) for name in list_dir(spark, out_dir) if name.startswith("batch-")]
+    return [path for path in batches if path_exists(spark, os.path.join(path, "_SUCCESS"))]
 
 
 PRESETS = tuple(f"e{i}" for i in range(1, 14))
@@ -311,8 +324,6 @@ PRESETS = tuple(f"e{i}" for i in range(1, 14))
 
 def preset_experiments(spark: SparkSession, root: str) -> DataFrame:
     """The thirteen original presets e1..e13 run end to end: one metrics row each."""
-    import os
-
     out_dir = fresh_dir(spark, "preset_experiments")
     out = grid_metrics(spark, Tables(spark, root), F.col("name").isin(*PRESETS),
                        cost_dir=os.path.join(out_dir, "cost_history"))

@@ -41,9 +41,9 @@ def upsert_corrected(spark: SparkSession, corrected: DataFrame, table_dir: str)
     return spark.read.parquet(path)
 
 
-def apply_label_fixes(spark: SparkSession, root: str) -> DataFrame:
-    """Current points with their winning reviewed fix merged in, upserted by ``point_id``."""
-    return upsert_corrected(spark, corrected_points(spark, root), fresh_dir(spark, "apply_label_fixes"))
+def apply_label_fixes(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Current points with their winning reviewed fix merged in, upserted by ``point_id`` into the table at ``table_dir``."""
+    return upsert_corrected(spark, corrected_points(spark, root), table_dir or fresh_dir(spark, "apply_label_fixes"))
 
 
 def attach_labels(spark: SparkSession, root: str) -> DataFrame:

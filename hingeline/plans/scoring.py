@@ -71,15 +71,6 @@ def pending_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _centers(t: Tables, kinds: tuple[str, ...]) -> DataFrame:
-    """One row per (model, center) of landmark or support terms, with the model's kernel settings."""
-    am = _models(t).where(F.col("kind").isin(*kinds))
-    lm = am.select("model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "mean", "scale",
-                   F.explode(F.when(F.col("feature_map") == "standardized", F.col("_sv"))
-                             .otherwise(F.col("_lm"))).alias("_c"))
-    return lm.select("model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "mean", "scale",
-                     F.col("_c.pos").alias("pos"), F.col("_c.center").alias("center"))
-
 
 def rbf_similarity(spark: SparkSession, root: str, sigma: float = 0.1) -> DataFrame:
     """Fixed-width Gaussian similarity between each scorable request and each Gaussian landmark."""

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS
 from hingeline.operators.current import current_points
+from hingeline.functions.sizing import broadcast_if_small
+from hingeline.operators.dual import SCORED, replayed_objectives, replayed_violations
 from hingeline.operators.fixes import apply_fixes
-from hingeline.operators.validate import catalogue, label_ok
-from hingeline.plans.experiments import (METRIC_COLUMNS, evaluate, materialize, run_dual, run_subgradient)
+from hingeline.operators.models import assemble_models, score_rows_fast
+from hingeline.operators.validate import (catalogue, label_ok, quarantined_requests, scorable_requests,
+                                          valid_points)
+from hingeline.plans.experiments import (METRIC_COLUMNS, evaluate, materialize, run_dual, run_subgradient, written)
 from hingeline.session import fresh_dir
 from hingeline.sources.tables import Tables
 
 MODEL_SCHEMA = "config_id bigint, term string, pos int, weight double, center array<double>"
+TERM_COLUMNS = ("config_id", "term", "pos", "weight", "center")
 
 
 def _weights_rows(run, only_maps=None) -> list:
@@ -46,23 +51,27 @@ def _cost_rows(run) -> list:
     return [(int(c), i + 1, float(v)) for c, f in run.fits.items() for i, v in enumerate(f.costs)]
 
 
-def _kernel_fit(spark: SparkSession, root: str, feature_map: str) -> DataFrame:
+def _kernel_fit(spark: SparkSession, root: str, feature_map: str, out_dir: str | None) -> DataFrame:
     run = run_subgradient(spark, Tables(spark, root), (feature_map,))
+    save_terms(spark, subgradient_terms(spark, run), out_dir or fresh_dir(spark, f"{feature_map}_models"))
     w = spark.createDataFrame(_weights_rows(run), "config_id bigint, pos int, weight double")
     return run.landmarks.select("config_id", "pos", "point_id").join(w, ["config_id", "pos"])
 
 
-def fit_gaussian_svm(spark: SparkSession, root: str) -> DataFrame:
-    """One weight per landmark of every gaussian configuration, with the landmark's point."""
-    return _kernel_fit(spark, root, "gaussian")
+def fit_gaussian_svm(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One weight per landmark of every gaussian configuration, with the landmark's point.
+
+    The models, landmarks included, are saved below ``out_dir`` (see :func:`save_terms`).
+    """
+    return _kernel_fit(spark, root, "gaussian", out_dir)
 
 
-def fit_polynomial_svm(spark: SparkSession, root: str) -> DataFrame:
-    """One weight per landmark of every polynomial configuration, with the landmark's point."""
-    return _kernel_fit(spark, root, "polynomial")
+def fit_polynomial_svm(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One weight per landmark of every polynomial configuration, saved like :func:`fit_gaussian_svm`."""
+    return _kernel_fit(spark, root, "polynomial", out_dir)
 
 
-def model_terms(spark: SparkSession, run) -> DataFrame:
+def subgradient_terms(spark: SparkSession, run) -> DataFrame:
     """Stored-model terms of a subgradient run: weight/bias rows, or landmark rows with centers."""
     fm = {r["config_id"]: r for r in run.configs}
     lin = []
@@ -80,40 +89,126 @@ def model_terms(spark: SparkSession, run) -> DataFrame:
     return out
 
 
+def dual_terms(spark: SparkSession, run) -> DataFrame:
+    """Stored-model terms of a dual run: mean, scale, support and intercept rows.
+
+    Without training rows of both classes the intercept is the whole model.
+    """
+    rows = []
+    for c, f in run.fits.items():
+        if f.status not in SCORED:
+            continue
+        rows.extend((int(c), "support", i, float(coef), [float(v) for v in z])
+                    for i, (_, coef, z) in enumerate(f.support()))
+        rows.append((int(c), "intercept", 0, float(f.intercept), None))
+    out = spark.createDataFrame(rows, MODEL_SCHEMA)
+    for term in ("mean", "scale"):
+        out = out.unionByName(run.moments.select(
+            "config_id", F.lit(term).alias("term"), "pos", F.col(term).alias("weight"),
+            F.lit(None).cast("array<double>").alias("center")))
+    return out
+
+
+def save_terms(spark: SparkSession, terms: DataFrame, out_dir: str) -> DataFrame:
+    """Write model terms to ``models`` below ``out_dir`` in the layout of the stored models.
+
+    A configuration has one model, so its id serves as ``model_id``; scoring
+    jobs accept the table as it is.
+    """
+    path = os.path.join(out_dir, "models")
+    terms.withColumn("model_id", F.col("config_id")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def train_and_save_model(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit every subgradient configuration and write its model terms and cost history.
 
-    Writes ``models`` (config_id, term, pos, weight, center) and
-    ``cost_history`` (config_id, iteration, cost) below ``out_dir`` (a new
-    folder under the checkpoint root by default) and returns the model table.
+    Writes ``models`` (see :func:`save_terms`) and ``cost_history`` (config_id,
+    iteration, cost) below ``out_dir`` (a new folder under the checkpoint root
+    by default) and returns the terms.
     """
     out_dir = out_dir or fresh_dir(spark, "train_and_save_model")
     run = run_subgradient(spark, Tables(spark, root), EXPLICIT_MAPS + KERNEL_MAPS)
-    model_terms(spark, run).write.mode("overwrite").parquet(os.path.join(out_dir, "models"))
+    saved = save_terms(spark, subgradient_terms(spark, run), out_dir)
     spark.createDataFrame(_cost_rows(run), "config_id bigint, iteration int, cost double").write.mode(
         "overwrite").parquet(os.path.join(out_dir, "cost_history"))
-    return spark.read.parquet(os.path.join(out_dir, "models"))
+    return saved.select(*TERM_COLUMNS)
 
 
 def save_dual_models(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Fit every dual configuration and write its mean, scale, support and intercept terms."""
-    out_dir = out_dir or fresh_dir(spark, "dual_models")
     run = run_dual(spark, Tables(spark, root))
+    return save_terms(spark, dual_terms(spark, run), out_dir or fresh_dir(spark, "dual_models")).select(*TERM_COLUMNS)
+
+
+def train_and_score_pending(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Train every configuration, save the models and score all pending requests with them.
+
+    Writes ``models``, ``quarantine`` (requests that can't be scored, with a
+    reason) and ``predictions`` below ``out_dir`` and returns the predictions.
+    """
+    out_dir = out_dir or fresh_dir(spark, "train_and_score_pending")
+    t = Tables(spark, root)
+    valid = written(spark, valid_points(t.points, t.datasets), "valid_points")
+    terms = subgradient_terms(spark, run_subgradient(spark, t, EXPLICIT_MAPS + KERNEL_MAPS, valid)).unionByName(
+        dual_terms(spark, run_dual(spark, t, valid)))
+    saved = save_terms(spark, terms, out_dir)
+    quarantined_requests(t.pending_points, t.datasets).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    path = os.path.join(out_dir, "predictions")
+    score_with_saved(scorable_requests(t.pending_points, t.datasets), saved, t.run_configs).write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def usable_settings() -> F.Column:
+    """Whether a configuration has every setting that its map and solver need."""
+    feature_map = F.col("feature_map")
+    subgradient = (F.col("lr") > 0) & (F.col("reg") >= 0) & (F.col("max_iter") > 0)
+    needs = (F.when(F.col("solver") == "dual", (F.col("gamma") > 0) & (F.col("c") > 0) & (F.col("max_iter") > 0))
+             .when(feature_map == "gaussian", subgradient & (F.col("sigma") > 0) & (F.col("n_landmarks") > 0))
+             .when(feature_map == "polynomial", subgradient & (F.col("degree") > 0) & (F.col("n_landmarks") > 0))
+             .otherwise(subgradient))
+    return F.coalesce(needs, F.lit(False))
+
+
+def score_with_saved(requests: DataFrame, saved: DataFrame, run_configs: DataFrame) -> DataFrame:
+    """Scores of requests (``request_id, dataset_id, features``) under the saved model of every configuration.
+
+    A configuration without usable settings scores null.  One with usable
+    settings but no saved terms had no training rows, so it scores 0.
+    """
+    columns = ("config_id", "request_id", "score", "prediction")
+    usable = run_configs.where(usable_settings())
+    scored = score_rows_fast(requests.select("request_id", "dataset_id", "features"), assemble_models(
+        saved.join(usable.select("config_id"), "config_id", "left_semi"), run_configs)).select(*columns)
+    others = run_configs.join(saved.join(usable.select("config_id"), "config_id", "left_semi")
+                              .select("config_id").distinct(), "config_id", "left_anti")
+    score = F.when(usable_settings(), F.lit(0.0))
+    others = others.select("config_id", "dataset_id", score.alias("score"), score.cast("int").alias("prediction"))
+    return scored.unionByName(requests.join(broadcast_if_small(others), "dataset_id").select(*columns))
+
+
+def dual_cost_history(spark: SparkSession, root: str) -> DataFrame:
+    """Objective and violation after every pair update of each dual configuration, to choose ``max_iter``.
+
+    The updates are replayed over all training rows in one more pass.  Fits that
+    end early repeat their last values up to ``max_iter``; configurations
+    without gamma or c have null values.
+    """
+    t = Tables(spark, root)
+    run = run_dual(spark, t)
+    violations = replayed_violations(run.rows.where(F.col("part") == "train"), run.fits, {r["config_id"]: r for r in run.configs})
     rows = []
-    for c, f in run.fits.items():
-        if f.status != "ok":
-            continue
-        rows.extend((int(c), "support", i, float(coef), [float(v) for v in z])
-                    for i, (_, coef, z) in enumerate(f.support()))
-        rows.append((int(c), "intercept", 0, float(f.intercept), None))
-    sv = spark.createDataFrame(rows, MODEL_SCHEMA)
-    mom = run.moments.select("config_id", "pos", "mean", "scale")
-    mom = mom.select("config_id", F.lit("mean").alias("term"), "pos", F.col("mean").alias("weight"),
-                     F.lit(None).cast("array<double>").alias("center")).unionByName(
-        mom.select("config_id", F.lit("scale").alias("term"), "pos", F.col("scale").alias("weight"),
-                   F.lit(None).cast("array<double>").alias("center")))
-    sv.unionByName(mom).write.mode("overwrite").parquet(os.path.join(out_dir, "models"))
-    return spark.read.parquet(os.path.join(out_dir, "models"))
+    for r in run.configs:
+        c, fit = r["config_id"], run.fits[r["config_id"]]
+        known = r["gamma"] is not None and r["c"] is not None
+        objectives = replayed_objectives(fit, r["gamma"]) if known else [None]
+        for i in range((r["max_iter"] or 0) + 1):
+            at = min(i, len(objectives) - 1)
+            move = fit.moves[i - 1][:3] if 0 < i <= len(fit.moves) else (None, None, None)
+            rows.append((c, i, *move, objectives[at], violations.get((c, at), 0.0) if known else None))
+    return spark.createDataFrame(rows, "config_id bigint, iteration int, raised_id bigint, lowered_id bigint, "
+                                       "step double, objective double, violation double")
 
 
 def linear_svm_with_fixes(spark: SparkSession, root: str) -> DataFrame:

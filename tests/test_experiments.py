@@ -43,22 +43,25 @@ def test_costs_start_at_one(runs):
             assert f.costs[0] == pytest.approx(1.0)
 
 
-def test_grid_resumes_without_recomputing(spark, data_dir, monkeypatch):
-    import tempfile
-
+def test_a_stopped_grid_trains_only_what_is_missing(spark, small_root, tmp_path, monkeypatch):
     from hingeline.plans import experiments
 
-    root = os.path.join(data_dir, "sf0.001")
-    out = os.path.join(tempfile.mkdtemp(prefix="run-"), "grid")
-    first = sorted(tuple(r) for r in experiments.write_experiment_grid(spark, root, out).collect())
-    assert len(first) == 119
-
-    def fail(*args, **kwargs):
-        raise AssertionError("a finished grid must not train again")
-
-    monkeypatch.setattr(experiments, "grid_metrics", fail)
-    again = sorted(tuple(r) for r in experiments.write_experiment_grid(spark, root, out).collect())
-    assert again == first
+    out, dual = str(tmp_path / "grid"), experiments.run_dual
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(experiments, "run_dual", stop)
+    with pytest.raises(KeyboardInterrupt):
+        experiments.experiment_grid(spark, small_root, out)
+    # What a write leaves behind when it is stopped: a folder without a commit.
+    os.makedirs(os.path.join(out, "batch-unfinished", "_temporary"))
+    monkeypatch.setattr(experiments, "run_subgradient", stop)
+    monkeypatch.setattr(experiments, "run_dual", dual)
+    rows = experiments.experiment_grid(spark, small_root, out).collect()
+    assert len(rows) == len({r.config_id for r in rows}) == 119
+    monkeypatch.setattr(experiments, "run_dual", stop)
+    assert sorted(experiments.experiment_grid(spark, small_root, out).collect()) == sorted(rows)
 
 
 def test_results_do_not_depend_on_the_group_size(spark, small_root, monkeypatch):
