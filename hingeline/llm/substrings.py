@@ -6,7 +6,8 @@ same place, so only strings whose anchor occurs again need a closer look.
 Neighbouring strings mostly share an anchor; they are handled together as one
 stretch.  Stretches that are equal as a whole repeat as a whole.  Where an
 anchor has different stretches, which happens at the edges of copied text, one
-of each kind is fetched and its strings are compared one by one.
+of each kind is fetched and their suffixes are sorted: strings that begin two
+neighbouring suffixes repeat.
 """
 
 from __future__ import annotations
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hingeline.llm.suffixes import suffix_order
 from hingeline.llm.words import code_sums, mix, slices, text_bytes
 from hingeline.session import written
 
 LENGTH = 200
 GRAM = 64
-BUCKET_STRETCHES = 20_000
+CELL = 16
+BUCKET_STRETCHES = 5_000
 MAX_BROADCAST_ENTRIES = 2_000_000
 
 
@@ -67,19 +70,70 @@ def _runs(marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(edge == 1), np.flatnonzero(edge == -1) - 1
 
 
-def repeated(blobs: list[bytes], length: int) -> list[list[int]]:
-    """For each blob, runs of begins (first, last, ...) of strings that occur in it or in another one again."""
+def _cells(data: np.ndarray, ends: np.ndarray, anchors: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Cuts stretches into cells of up to ``CELL`` neighbouring strings, counted from the anchor.
+
+    Gives the first and last begin in each cell, the begins between which it
+    could lie, and numbers for equal middles (the bytes that every string of a
+    cell has, with the anchor) and for equal cells.
+    """
+    code, gram = code_sums(data), min(GRAM, length)
+    starts = np.append(0, ends[:-1])
+    begin = np.arange(len(data) - gram + 1)
+    hits = np.flatnonzero(code(begin, begin + gram) == np.repeat(anchors, ends - starts)[: len(begin)])
+    at = hits[np.searchsorted(hits, starts)]
+    lowest, highest = (starts - at) // CELL, (ends - length - at) // CELL
+    counts = highest - lowest + 1
+    stretch = np.repeat(np.arange(len(ends)), counts)
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts) + lowest[stretch]
+    low = at[stretch] + number * CELL
+    high = low + CELL - 1
+    first, last = np.maximum(low, starts[stretch]), np.minimum(high, ends[stretch] - length)
+    place = mix(anchors[stretch] + mix(number.astype(np.uint64)))
+    middle = np.unique(code(high, low + length) + place, return_inverse=True)[1]
+    whole = np.unique(mix(code(first, last + length) + place) + (first - low).astype(np.uint64), return_inverse=True)[1]
+    return first, last, low, high, middle, whole
+
+
+def repeated(blobs: list[bytes], anchors: np.ndarray, length: int) -> list[list[int]]:
+    """For each stretch, runs of begins (first, last, ...) of strings that occur in it or in another one again.
+
+    Cells that are equal repeat as a whole.  Where cells have the same middle but
+    differ around it, the middle becomes one symbol and the suffixes of all such
+    cells are sorted, which brings equal strings together.
+    """
     sizes = np.array([len(b) for b in blobs])
     data, ends = np.frombuffer(b"".join(blobs), np.uint8), np.cumsum(sizes)
-    counts = sizes - length + 1
-    begin = np.arange(counts.sum()) + np.repeat(ends - sizes - (np.cumsum(counts) - counts), counts)
-    _, kind, often = np.unique(code_sums(data)(begin, begin + length), return_inverse=True, return_counts=True)
+    first, last, low, high, middle, whole = _cells(data, ends, anchors, length)
     marked = np.zeros(len(data) + 1, bool)
-    marked[begin[often[kind] > 1]] = True
-    first, last = _runs(marked)
-    blob = np.searchsorted(ends, first, "right")
+    often = np.bincount(whole)[whole]
+    _, one = np.unique(whole, return_index=True)
+    kinds = np.bincount(middle[one])
+    for x, y in zip(first[often > 1].tolist(), last[often > 1].tolist()):
+        marked[x : y + 1] = True
+
+    one = one[kinds[middle[one]] > 1]
+    first, last, low, high, middle = first[one], last[one], low[one], high[one], middle[one]
+    left, right = high - first, last - low
+    width = left + right + 2  # the middle and an end
+    cell = np.repeat(np.arange(len(one)), width)
+    place = np.arange(width.sum()) - np.repeat(np.cumsum(width) - width, width)
+    beyond = place - left[cell]
+    source = np.where(beyond < 0, first[cell] + place, low[cell] + length + beyond - 1)
+    symbols = data[np.minimum(source, len(data) - 1)].astype(np.int64) + 1
+    symbols = np.where(beyond == 0, 257 + middle[cell], np.where(place == width[cell] - 1, 0, symbols))
+    order = suffix_order(symbols)
+    same, padded = np.arange(1, len(order)), np.append(symbols, np.zeros(CELL, np.int64))
+    for k in range(CELL):
+        same = same[padded[order[same] + k] == padded[order[same - 1] + k]]
+    found = np.concatenate([order[same], order[same - 1]])
+    found = found[place[found] <= (last - first)[cell[found]]]
+    marked[first[cell[found]] + place[found]] = True
+
+    runs_first, runs_last = _runs(marked)
+    blob = np.searchsorted(ends, runs_first, "right")
     out: list[list[int]] = [[] for _ in blobs]
-    for b, x, y in zip(blob.tolist(), (first - (ends - sizes)[blob]).tolist(), (last - (ends - sizes)[blob]).tolist()):
+    for b, x, y in zip(blob.tolist(), (runs_first - (ends - sizes)[blob]).tolist(), (runs_last - (ends - sizes)[blob]).tolist()):
         out[b] += [x, y]
     return out
 
@@ -139,7 +193,7 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(r, t) for r, t in zip(rows, (pa.int64(), pa.int64(), pa.binary()))], names=["anchor", "whole", "bytes"])
 
     def compare(table: pa.Table) -> pa.Table:
-        return pa.table({"anchor": table["anchor"], "whole": table["whole"], "runs": pa.array(repeated(table["bytes"].to_pylist(), length), pa.list_(pa.int32()))})
+        return pa.table({"anchor": table["anchor"], "whole": table["whole"], "runs": pa.array(repeated(table["bytes"].to_pylist(), table["anchor"].to_numpy().view(np.uint64), length), pa.list_(pa.int32()))})
 
     fetched = texts.join(_broadcast_lists(wanted, "wanted"), "key").select("text", "wanted").mapInArrow(fetch, "anchor long, whole long, bytes binary").dropDuplicates(["anchor", "whole"])
     runs = fetched.groupBy(F.pmod("anchor", F.lit(buckets))).applyInArrow(compare, "anchor long, whole long, runs array<int>")
@@ -158,7 +212,10 @@ def remove_repeats(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "
     A byte goes if a string of ``length`` bytes that covers it also begins
     anywhere else, in this or another document; all copies go, the first too.
     Null texts count as empty.  Repeated rows are copies of each other.
+    ``length`` is at least 16.
     """
+    if length < CELL:
+        raise ValueError(f"length must be at least {CELL}, not {length}")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
     spans = written(repeated_spans(texts.select("key", "text"), length), "spans")
 
