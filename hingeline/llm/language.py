@@ -174,7 +174,7 @@ def fit(
     turn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) / float(1 << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in slices(whole, 1, 6 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, 1)):
             words = Words(batch.column(1), codes=False)
             start, end, word = _parts(words)
             doc = np.searchsorted(words.first, word, "right") - 1
@@ -208,7 +208,7 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str, text_co
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
-        for batch in (part for whole in batches for part in slices(whole, whole.num_columns - 1, 6 << 20)):
+        for batch in (part for whole in batches for part in slices(whole, whole.num_columns - 1)):
             texts = batch.column(batch.num_columns - 1)
             best, chance = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
             if model.languages and texts.null_count < len(texts):

@@ -107,7 +107,7 @@ def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray
     return lambda start, end: mix((sums[end] - sums[start]) * back[start])
 
 
-def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 10 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts have at most about ``most_bytes`` bytes, or one row each."""
     ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
     at = 0
