@@ -15,8 +15,13 @@ from hingeline.session import written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leaves out documents without any text in a language, such as empty ones and rows of digits."""
+    """Leaves out documents without any text in a language, such as empty ones and rows of digits.
+
+    When no document has a label, no language can be learned; every text with letters stays.
+    """
     model = language.fit(docs, queries.tokenizer_file("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.filter(language.has_letters(F.col("text")))
     found = language.identify(docs, model, F.struct(*docs.columns).alias("doc"))
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select("doc.*")
 

@@ -197,13 +197,18 @@ def fit(
     return LanguageModel(languages, prior, fit_chances(_vocabulary(vocabulary_path), list(words), counts), vocabulary_path)
 
 
+def has_letters(text: Column) -> Column:
+    """Whether a text has a letter of any script; null for null texts."""
+    return text.rlike(r"\p{L}")
+
+
 def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str, text_col: str = "text") -> DataFrame:
     """The ``keep`` columns of each document with lang_pred and score, the posterior probability of that language.
 
     Texts that are null or have no letter, and all texts when nothing was
     learned, get ``und`` and score 0.  Equal languages: the first by name.
     """
-    kept = docs.select(*keep, F.when(F.col(text_col).rlike(r"\p{L}"), F.col(text_col)).alias("_text"))
+    kept = docs.select(*keep, F.when(has_letters(F.col(text_col)), F.col(text_col)).alias("_text"))
     schema = kept.drop("_text").schema.add("lang_pred", "string").add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

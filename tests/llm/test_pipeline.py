@@ -33,3 +33,12 @@ def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_without_any_language_label_stay(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    texts = {1: "some words in a row", 2: "и ещё слова", 3: "12 34 !", 4: "", 5: None}
+    docs = spark.createDataFrame([(i, t, None, "s") for i, t in texts.items()], "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {r.doc_id: r.text for r in kept.collect()} == {i: texts[i] for i in (1, 2)}
