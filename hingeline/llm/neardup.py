@@ -11,6 +11,11 @@ Documents that meet are linked through the first of them, in an order that
 differs between chunks, first within each task and then across tasks.  So a
 key that a large share of all documents has costs one edge for each of them.
 Every edge is then confirmed on the full sets of word shingles.
+
+Two documents can be alike though neither is like the first one they meet.  So
+where a key still holds documents of several components, all its pairs across
+components are compared too.  That takes time with the square of a group whose
+members are just not alike enough, and nothing where the first links sufficed.
 """
 
 from __future__ import annotations
@@ -31,6 +36,7 @@ CHUNKS = 13
 SLOTS = 8
 BITS = 16
 _ODD = np.uint64(0xD6E8FEB86659FD93)
+BLOCK = 500
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -98,6 +104,17 @@ def _first_of_group(key: np.ndarray, node: np.ndarray, chunk: np.ndarray) -> tup
     return order, order[np.flatnonzero(head)[np.cumsum(head) - 1]]
 
 
+def _values(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, CHUNKS, SLOTS)
+
+
+def _keys(signatures: pa.Array) -> np.ndarray:
+    """A key for each chunk of each signature and each value left out of it, signature by signature."""
+    values = _values(signatures).astype(np.uint64)
+    spread = mix(values + (np.arange(CHUNKS * SLOTS, dtype=np.uint64).reshape(CHUNKS, SLOTS) + np.uint64(1)) * _ODD)
+    return mix(spread.sum(axis=2, dtype=np.uint64)[:, :, None] - spread + np.arange(SLOTS, dtype=np.uint64)).ravel()
+
+
 def candidate_edges(classes: DataFrame) -> DataFrame:
     """Distinct pairs (a, b, chunk) of ids whose signatures meet under some key."""
 
@@ -106,9 +123,7 @@ def candidate_edges(classes: DataFrame) -> DataFrame:
             for at in range(0, batch.num_rows, 5000):
                 part = batch.slice(at, 5000)
                 ids = part.column(0).to_numpy()
-                values = np.frombuffer(b"".join(part.column(1).to_pylist()), np.uint16).reshape(-1, CHUNKS, SLOTS).astype(np.uint64)
-                spread = mix(values + (np.arange(CHUNKS * SLOTS, dtype=np.uint64).reshape(CHUNKS, SLOTS) + np.uint64(1)) * _ODD)
-                key = mix(spread.sum(axis=2, dtype=np.uint64)[:, :, None] - spread + np.arange(SLOTS, dtype=np.uint64)).ravel()
+                key = _keys(part.column(1))
                 node = np.repeat(ids, CHUNKS * SLOTS)
                 chunk = np.tile(np.repeat(np.arange(CHUNKS), SLOTS), len(ids))
                 order, leader = _first_of_group(key, node, chunk)
@@ -172,6 +187,102 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by their first column, one table for each of its values."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        group = batch.column(0).to_numpy()
+        cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
+        if rest and len(group) and rest[-1].column(0)[-1].as_py() != group[0]:
+            cuts = np.append(0, cuts)
+        at = 0
+        for cut in cuts.tolist():
+            yield pa.Table.from_batches([*rest, batch.slice(at, cut - at)])
+            rest, at = [], cut
+        if at < len(group):
+            rest.append(batch.slice(at))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def pairs_across(classes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of ids, a the larger, that meet under some key, are in different components and have sets of fitting size.
+
+    A key's documents are dealt out in blocks, and every two blocks are compared
+    in a task of their own.  A pair is listed under the first key it meets at.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 5000):
+                part = batch.slice(at, 5000)
+                node, component = (np.repeat(part.column(i).to_numpy(), CHUNKS * SLOTS) for i in range(2))
+                place = np.tile(np.arange(CHUNKS * SLOTS, dtype=np.int8), part.num_rows)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_keys(part.column(2)).view(np.int64), node, component, place)], names=["key", "node", "component", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            node, component, block, size = (table[c].to_numpy() for c in ("node", "component", "block", "n_shingles"))
+            chunk, slot = divmod(table["place"][0].as_py(), SLOTS)
+            values = _values(table["signature"])
+            two = block.min() < block.max()
+            one, other = np.triu_indices(len(node), 1)
+            fit = 100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other])
+            fit &= (component[one] != component[other]) & ((block[one] != block[other]) | (not two))
+            one, other = one[fit], other[fit]
+            for at in range(0, len(one), 20_000):
+                i, j = one[at : at + 20_000], other[at : at + 20_000]
+                changed = (values[i] != values[j]).sum(axis=2)
+                first = ((changed <= 1).argmax(axis=1) == chunk) & ((changed[:, chunk] == 1) | (slot == 0))
+                a, b = node[i[first]], node[j[first]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+
+    placed = classes.join(broadcast_if_small(joined), F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
+    listed = placed.mapInArrow(keys, "key long, node long, component long, place byte")
+    held = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    # Of two documents, one is the first, so their pair is known.
+    several = written(held.filter("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "several")
+    members = listed.join(broadcast_if_small(several), "key").join(classes.select(F.col("id").alias("node"), "n_shingles", "signature"), "node")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    group = F.xxhash64("key", F.least("block", "facing"), F.greatest("block", "facing")).alias("group")
+    met = dealt.select(group, "node", "component", "place", "block", "n_shingles", "signature").repartition("group").sortWithinPartitions("group")
+    return met.mapInArrow(compare, "a long, b long")
+
+
+def confirm_many(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """As ``confirm``, for documents with many partners: ids are dealt out in blocks, and a text is read once for every two blocks."""
+
+    def run(asked: pa.Table, known: pa.Table) -> pa.Table:
+        ids = known["id"].to_numpy()
+        order = np.argsort(ids)
+        a, b = (order[np.searchsorted(ids[order], asked[c].to_numpy())] for c in "ab")
+        shingles, first = shingle_sets(known["text"].combine_chunks(), words)
+        size = np.diff(first)
+        doc = np.repeat(np.arange(len(size)), size)
+        _, code, often = np.unique(shingles, return_inverse=True, return_counts=True)
+        some = often[code] > 1
+        doc, code = doc[some], (np.cumsum(often > 1) - 1)[code[some]]
+        shared = np.zeros(len(a), np.int64)
+        width = 8192
+        for low in range(0, int(code.max(initial=-1)) + 1, width):
+            here = (code >= low) & (code < low + width)
+            has = np.zeros((len(size), width), bool)
+            has[doc[here], code[here] - low] = True
+            bits = np.packbits(has, axis=1).view(np.uint64)
+            for at in range(0, len(a), 5000):
+                part = slice(at, at + 5000)
+                shared[part] += np.bitwise_count(bits[a[part]] & bits[b[part]]).sum(axis=1, dtype=np.int64)
+        good = (100 * shared >= percent * (size[a] + size[b] - shared)) & (shared > 0)
+        return asked.select(["a", "b"]).filter(pa.array(good))
+
+    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "partners")
+    blocks = ids.count() // BLOCK + 1
+    dealt = pairs.select("a", "b", *(F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}") for c in "ab"))
+    some = texts.join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    needed = dealt.select(F.col("block_a").alias("of_a"), F.col("block_b").alias("of_b"), F.explode(F.array("a", "b")).alias("id")).distinct().join(some, "id")
+    return dealt.groupBy("block_a", "block_b").cogroup(needed.groupBy("of_a", "of_b")).applyInArrow(run, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of each document.
 
@@ -196,6 +307,10 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     apart = rest.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     more = confirm(apart, texts, words, percent)
     final = components(more.unionAll(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    unknown = written(pairs_across(classes, final, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "across")
+    if not unknown.isEmpty():
+        found = confirm_many(unknown, texts, words, percent)
+        final = components(found.unionAll(final.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     groups = classes.join(final, F.col("id") == F.col("node"), "left").select(
         F.col("n_shingles").alias("_n"), F.col("code").alias("_code"), F.col("code2").alias("_code2"), F.coalesce("component", "id").alias("component_id")
     )

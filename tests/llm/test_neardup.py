@@ -58,3 +58,21 @@ def test_components_of_paths_and_stars(spark):
     expected = smallest_reachable({n for e in edges for n in e}, edges)
     found = {r.node: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {n: c for n, c in expected.items() if n != c}
+
+
+def test_pairs_in_a_large_group_that_is_just_not_alike_enough(spark):
+    # Pages made up for the test: one template, and each with words of its own.  Only two of a couple are alike.
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(400)]
+    texts = {}
+    for couple in range(300):
+        own = [f"c{couple}x{i}" for i in range(36)]
+        for page in range(2):
+            texts[2 * couple + page] = " ".join(template + own + [f"p{couple}y{page}z{i}" for i in range(20)])
+    ids = list(texts)
+    rng.shuffle(ids)
+    sets = {i: shingles(t, 1) for i, t in texts.items()}
+    alike = [len(sets[0] & sets[i]) / len(sets[0] | sets[i]) for i in (1, 2)]
+    assert alike[0] > 0.9 and 0.77 < alike[1] < 0.8
+    found = near_duplicates(spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string"), words=1)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in ids}
