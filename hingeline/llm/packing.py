@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hingeline.llm.units import JoinedIds, known_units
 from hingeline.llm.words import slices, span_codes, text_bytes
 from hingeline.session import written
 
@@ -35,9 +36,18 @@ END_ID = 1
 
 @lru_cache(1)
 def _tokenizer(path: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path)
+
+
+def _special(tokenizer: Tokenizer, raw: bytes, cuts: np.ndarray) -> np.ndarray:
+    """Which stretches hold the string of a special token; it has an id of its own, and no white space inside."""
+    found = np.zeros(len(cuts) - 1, bool)
+    for token in tokenizer.get_added_tokens_decoder().values():
+        at = raw.find(name := token.content.encode())
+        while at >= 0:
+            found[np.searchsorted(cuts, at, "right") - 1] = True
+            at = raw.find(name, at + 1)
+    return found
 
 
 def _cut_points(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,62 +96,24 @@ def _encode_units(tokenizer: Tokenizer, units: list[bytes], plain: np.ndarray) -
     return np.concatenate(found), sizes
 
 
-class _Units:
-    """Ids of the distinct stretches that this process has encoded, by their code; emptied beyond ``LIMIT`` of them."""
-
-    LIMIT = 3_000_000
-
-    def __init__(self) -> None:
-        self.codes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.flat = np.zeros(0, np.uint32)
-
-    def known(self, codes: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(self.codes, codes)
-        return (at < len(self.codes)) & (self.codes[np.minimum(at, len(self.codes) - 1)] == codes) if len(self.codes) else np.zeros(len(codes), bool)
-
-    def add(self, codes: np.ndarray, begins: np.ndarray, sizes: np.ndarray, flat: np.ndarray) -> None:
-        order = np.argsort(codes := np.concatenate([self.codes, codes]), kind="stable")
-        self.codes, self.begins = codes[order], np.concatenate([self.begins, begins + len(self.flat)])[order]
-        self.sizes, self.flat = np.concatenate([self.sizes, sizes])[order], np.concatenate([self.flat, flat])
-
-
-@lru_cache(1)
-def _units(path: str) -> _Units:
-    return _Units()
-
-
-class EncodedTexts:
+class EncodedTexts(JoinedIds):
     """Token ids of a batch of texts; each distinct stretch between safe cut points is encoded once."""
 
     def __init__(self, texts: pa.Array, path: str):
         data, offsets = text_bytes(texts)
         cuts, plain = _cut_points(data, offsets)
         codes, first, unit = np.unique(span_codes(data, cuts[:-1], cuts[1:]), return_index=True, return_inverse=True)
-        units = _units(path)
-        if len(units.codes) > units.LIMIT:
-            units.__init__()
+        units = known_units(path)
+        units.make_room()
         new = np.flatnonzero(~units.known(codes))
         if len(new):
+            raw = data.tobytes()
+            plain &= ~_special(_tokenizer(path), raw, cuts)
             new = new[np.argsort(~plain[first[new]], kind="stable")]
-            raw, at = data.tobytes(), first[new]
+            at = first[new]
             flat, sizes = _encode_units(_tokenizer(path), [raw[a:b] for a, b in zip(cuts[at].tolist(), cuts[at + 1].tolist())], plain[at])
             units.add(codes[new], np.cumsum(sizes) - sizes, sizes, flat)
-        place = np.searchsorted(units.codes, codes)
-        self.flat, self.sizes, self.begins = units.flat, units.sizes[place], units.begins[place]
-        self.unit, self.first_unit = unit, np.searchsorted(cuts[:-1], offsets)
-
-    def ids(self, start: int, stop: int, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the texts from ``start`` to ``stop`` end to end, ``end_id`` after each, and where each begins (one more entry than texts)."""
-        bounds = self.first_unit[start : stop + 1]
-        unit = self.unit[bounds[0] : bounds[-1]]
-        lengths = self.sizes[unit]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        firsts = ends[bounds - bounds[0]] + np.arange(len(bounds))
-        ids = np.full(ends[-1] + stop - start, end_id, dtype=np.uint32)
-        keep = np.ones(len(ids), bool)
-        keep[firsts[1:] - 1] = False
-        ids[keep] = self.flat[np.arange(ends[-1]) + np.repeat(self.begins[unit] - ends[:-1], lengths)]
-        return ids, firsts
+        super().__init__(units, codes, unit, np.searchsorted(cuts[:-1], offsets))
 
 
 def token_pieces(

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hingeline.llm import decontamination, language, neardup, neighbours, packing, passages, perplexity, quality, secrets, substrings
+from hingeline.llm import decontamination, hardnegatives, language, neardup, neighbours, packing, passages, periodic, perplexity, quality, secrets, substrings, tokenfiles
+from hingeline.session import fresh_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,3 +96,33 @@ def remove_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere too, as a checksum."""
     left = substrings.remove_repeats(table(spark, root, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_hard_negatives(vectors: DataFrame) -> DataFrame:
+    """For every fiftieth vector and each of its five positives, the three hardest rows of other labels."""
+    return hardnegatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def store_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the token ids of all documents to files, and reports from these where each document lies, with a checksum of its ids."""
+    path = fresh_dir(spark, "tokens")
+    tokenfiles.write_tokens(table(spark, root, "documents"), path, tokenizer_file("word_bpe_49k.json"))
+    return tokenfiles.read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its longest one, and checksums of all runs and of the text without repeats."""
+    found = periodic.periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(r["start"], F.lit(","), r["length"], F.lit(","), r["period"], F.lit("\n")))
+    length, period = F.col("_longest.length"), -F.col("_longest.period")
+    return found.withColumn("_longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("_longest.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

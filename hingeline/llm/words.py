@@ -99,14 +99,19 @@ def span_codes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(out)
 
 
-def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """A function that gives the codes of any spans of ``data``, also overlapping ones, each from two running sums."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_byte_codes()[data] * _powers_of(_BASE, len(data)), out=sums[1:])
-    back = _powers_of(_BASE_INVERSE, len(data) + 1)
+def sequence_codes(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that gives the codes of any spans of 64-bit ``values``, also overlapping ones, each from two running sums."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _powers_of(_BASE, len(values)), out=sums[1:])
+    back = _powers_of(_BASE_INVERSE, len(values) + 1)
     return lambda start, end: mix((sums[end] - sums[start]) * back[start])
 
 
+def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """As ``sequence_codes``, for the bytes of ``data``."""
+    return sequence_codes(_byte_codes()[data])
+
+
 def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts have at most about ``most_bytes`` bytes, or one row each."""
     ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
