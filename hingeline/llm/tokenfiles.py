@@ -50,7 +50,8 @@ def level_widths(ids: np.ndarray) -> list[int]:
 
 
 def _chunks(values: np.ndarray, width: int) -> bytes:
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
+    size = -(-width // 8)
+    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :size], axis=1, bitorder="little")[:, :width]
     return np.packbits(bits, bitorder="little").tobytes() + bytes(4)
 
 
@@ -83,22 +84,26 @@ class Codes:
         self.count, levels = _HEAD.unpack_from(blob)
         self.levels = [_LEVEL.unpack_from(blob, _HEAD.size + _LEVEL.size * k) for k in range(levels)]
 
+    def _chunks(self, level: int, places: np.ndarray) -> np.ndarray:
+        width, _, start, bitmap, _ = self.levels[level]
+        # The four bytes from every byte on, as one number each: a chunk has at most 24 bits.
+        numbers = np.ndarray((bitmap - start - 3,), "<u4", self.blob, start, (1,))
+        bit = places * width
+        return (numbers[bit >> 3] >> (bit & 7).astype(np.uint32)) & np.uint32((1 << width) - 1)
+
     def at(self, places: np.ndarray) -> np.ndarray:
         """The ids at these places (from 0), in any order."""
         ids, going, shift = np.zeros(len(places), np.uint32), np.arange(len(places)), 0
-        for k, (width, _, chunks, bitmap, directory) in enumerate(self.levels):
-            bit = places * width
-            byte = chunks + (bit >> 3)
-            raw = sum(self.blob[byte + j].astype(np.uint64) << np.uint64(8 * j) for j in range(4))
-            ids[going] |= ((raw >> (bit & 7).astype(np.uint64)) & np.uint64((1 << width) - 1)).astype(np.uint32) << np.uint32(shift)
+        for k, (width, _, _, bitmap, directory) in enumerate(self.levels):
+            ids[going] |= self._chunks(k, places) << np.uint32(shift)
             if k == len(self.levels) - 1:
                 break
-            words, counts = self.blob[bitmap:directory].view("<u8"), self.blob[directory:].view(np.uint8)
+            words = self.blob[bitmap:directory].view("<u8")
+            counts = self.blob[directory : directory + 8 * (len(words) // _WORDS_PER_COUNT)].view("<u8")
             more = (words[places >> 6] >> (places & 63).astype(np.uint64)) & np.uint64(1) == 1
             going, places, shift = going[more], places[more], shift + width
             word = places >> 6
             block = word // _WORDS_PER_COUNT
-            counts = counts[: 8 * (len(words) // _WORDS_PER_COUNT)].view("<u8")
             before = np.bitwise_count(words[word] & ((np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1))).astype(np.int64)
             for j in range(_WORDS_PER_COUNT - 1):
                 whole = block * _WORDS_PER_COUNT + j
@@ -107,18 +112,72 @@ class Codes:
         return ids
 
     def all(self) -> np.ndarray:
-        return self.at(np.arange(self.count))
+        """All ids; in order, each level's tokens follow one another, so nothing has to be looked up."""
+        ids, going, shift = np.zeros(self.count, np.uint32), np.arange(self.count), 0
+        for k, (width, count, _, bitmap, directory) in enumerate(self.levels):
+            ids[going] |= self._chunks(k, np.arange(count)) << np.uint32(shift)
+            going, shift = going[np.unpackbits(self.blob[bitmap:directory], count=count, bitorder="little").view(bool)] if directory > bitmap else going, shift + width
+        return ids
+
+
+def _encode_words(tokenizer: Tokenizer, last: np.ndarray, words: list[bytes], plain: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order in which words were encoded, how many ids each has, and the ids; words of plain letters go many at a time.
+
+    ``last`` says which ids end a word.
+    """
+    simple, odd = np.flatnonzero(plain), np.flatnonzero(~plain)
+    sizes, found = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+    for at in range(0, len(simple), 2000):
+        some = simple[at : at + 2000]
+        ids = np.array(tokenizer.encode(b" ".join([words[i] for i in some.tolist()]).decode(), add_special_tokens=False).ids, np.uint32)
+        ends = np.flatnonzero(last[ids])
+        if len(ends) != len(some):
+            raise ValueError("The tokenizer doesn't mark the ends of words.")
+        sizes.append(np.diff(ends, prepend=-1))
+        found.append(ids)
+    for e in tokenizer.encode_batch([words[i].decode() for i in odd.tolist()], add_special_tokens=False):
+        sizes.append(np.array([len(e.ids)]))
+        found.append(np.array(e.ids, np.uint32))
+    return np.concatenate([simple, odd]), np.concatenate(sizes), np.concatenate(found)
+
+
+@lru_cache(1)
+def _word_ends(path: str) -> np.ndarray:
+    """Which ids end a word, by the mark that word-level vocabularies put there."""
+    tokenizer = _tokenizer(path)[0]
+    last = np.zeros(tokenizer.get_vocab_size() + 1, bool)
+    last[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    return last
 
 
 @lru_cache(1)
 def _tokenizer(path: str) -> tuple[Tokenizer, bool]:
-    """The tokenizer, and whether it drops white space and so encodes each word on its own."""
+    """The tokenizer, and whether it drops white space and encodes each word, and letters and other characters in it, on their own."""
     tokenizer = Tokenizer.from_file(path)
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return tokenizer, not ids(" \t\n\r ") and ids("two words\n12") == ids("two") + ids("words") + ids("12")
+    return tokenizer, not ids(" \t\n\r ") and ids("two words,\n12") == ids("two") + ids("words") + ids(",") + ids("12")
+
+
+def _stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin and end of stretches that are encoded on their own, and which have only letters a-z.
+
+    These are words, cut between letters and other characters.  Words with
+    apostrophes, special tokens or characters beyond ASCII stay whole.
+    """
+    data = words.data
+    letter = (data > 96) & (data < 123)
+    whole = np.concatenate([[0], np.cumsum((data == 39) | (data == 60) | (data > 127), dtype=np.int32)])
+    cut = np.flatnonzero(letter[1:] != letter[:-1]) + 1
+    word = np.searchsorted(words.start, cut, "right") - 1
+    inside = (word >= 0) & (cut > words.start[word]) & (cut < words.end[word]) if len(words.start) else np.zeros(len(cut), bool)
+    cut, word = cut[inside], word[inside]
+    cut = cut[whole[words.end[word]] == whole[words.start[word]]]
+    start, end = (np.sort(np.concatenate([edge, cut]), kind="stable") for edge in (words.start, words.end))
+    others = np.concatenate([[0], np.cumsum(~letter, dtype=np.int32)])
+    return start, end, others[end] == others[start]
 
 
 def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
@@ -128,16 +187,17 @@ def encode_texts(texts: pa.Array, path: str, end_id: int = END_ID) -> tuple[np.n
         found = [np.array([*e.ids, end_id], np.uint32) for e in tokenizer.encode_batch([t or "" for t in texts.to_pylist()], add_special_tokens=False)]
         return np.concatenate([np.zeros(0, np.uint32), *found]), np.cumsum([0, *map(len, found)])
     words = Words(texts, codes=False)
-    codes, first, unit = np.unique(span_codes(words.raw, words.start, words.end), return_index=True, return_inverse=True)
+    start, end, letters = _stretches(words)
+    codes, first, unit = np.unique(span_codes(words.raw, start, end), return_index=True, return_inverse=True)
     units = known_units(path)
     units.make_room()
     new = np.flatnonzero(~units.known(codes))
     if len(new):
-        raw, at = words.raw.tobytes(), first[new]
-        some = tokenizer.encode_batch([raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())], add_special_tokens=False)
-        sizes = np.array([len(e.ids) for e in some])
-        units.add(codes[new], np.cumsum(sizes) - sizes, sizes, np.array([i for e in some for i in e.ids], np.uint32))
-    return JoinedIds(units, codes, unit, words.first).ids(0, len(texts), end_id)
+        raw, last, at = words.raw.tobytes(), _word_ends(path), first[new]
+        some = [raw[a:b] for a, b in zip(start[at].tolist(), end[at].tolist())]
+        order, sizes, flat = _encode_words(tokenizer, last, some, letters[at] & last.any())
+        units.add(codes[new[order]], np.cumsum(sizes) - sizes, sizes, flat)
+    return JoinedIds(units, codes, unit, np.searchsorted(start, words.offsets)).ids(0, len(texts), end_id)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, *, id_col: str = "doc_id", text_col: str = "text", end_id: int = END_ID) -> None:
