@@ -9,6 +9,8 @@ shuffled.  Standardized rows are centred and scaled by training moments.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,29 @@ from hingeline.functions.maps import append_bias, explicit_map
 from hingeline.operators.configs import (landmark_arrays, moment_arrays, select_landmarks, standardize,
                                          training_moments)
 
+@dataclass(frozen=True)
+class SuppliedKernel:
+    """A caller's kernel with the settings of one configuration.
+
+    ``function(p, l, settings)`` gets NumPy arrays whose last axis holds
+    coordinates and returns one value for each pair that they broadcast to, so it
+    is written as for two points.  ``settings`` maps the configuration's column
+    names to their values.  The function travels to the tasks.
+    """
+    function: Callable
+    settings: dict
+
+    def values(self, points, centers):
+        """Kernel values of every point (rows) against every center (columns), a few rows at a time."""
+        import numpy as np
+
+        out = np.empty((len(points), len(centers)))
+        step = max(1, (1 << 22) // max(1, centers.size))
+        for at in range(0, len(points), step):
+            out[at:at + step] = self.function(points[at:at + step, None, :], centers[None, :, :], self.settings)
+        return out
+
+
 ROW_KEYS = ("config_id", "point_id", "part", "class")
 
 
@@ -162,6 +187,8 @@ def task_mapper(payload: dict):
 
     def apply(c: int, raw):
         fm, lm, sigma, degree = payload[c]
+        if isinstance(fm, SuppliedKernel):
+            return fm.values(raw, lm)
         if fm == "polynomial":
             return (1.0 + raw @ lm.T) ** degree
         # |p - l|^2 = |p|^2 + |l|^2 - 2 p.l as one matrix product (clamped at 0 against rounding).

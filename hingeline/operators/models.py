@@ -16,6 +16,7 @@ rows being scored; the rows are never shuffled for scoring.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -262,9 +263,11 @@ def score_rows_fast(rows: DataFrame, assembled: DataFrame, features: str = "feat
     return lin.unionByName(k.select(*lin.columns))
 
 
-def _pairwise_fn(by_ds: dict, fixed_sigma: float | None):
+def _pairwise_fn(by_ds: dict, fixed_sigma: float | None, supplied: Callable | None):
     import numpy as np
 
+    from hingeline.operators.mapping import SuppliedKernel
+
     def kernel(model, p):
         _, fm, sigma, degree, gamma, cen, _, mean, scale, _ = model[:10]
         width = p.shape[1]
@@ -273,7 +276,10 @@ def _pairwise_fn(by_ds: dict, fixed_sigma: float | None):
         if not good:
             return vals
         lm = np.asarray([cen[i] for i in good], dtype=np.float64)
-        if fixed_sigma is not None or fm in ("gaussian", "standardized"):
+        if supplied is not None:
+            settings = {"feature_map": fm, "sigma": model[2], "degree": model[3], "gamma": model[4]}
+            vals[:, good] = SuppliedKernel(supplied, settings).values(p, lm)
+        elif fixed_sigma is not None or fm in ("gaussian", "standardized"):
             if fm == "standardized" and fixed_sigma is None:
                 if len(mean) != width or len(scale) != width:
                     return vals
@@ -321,18 +327,21 @@ def _pairwise_fn(by_ds: dict, fixed_sigma: float | None):
     return pairs
 
 
-def pairwise_kernel_rows(requests: DataFrame, assembled: DataFrame, fixed_sigma: float | None = None) -> DataFrame:
+def pairwise_kernel_rows(requests: DataFrame, assembled: DataFrame, fixed_sigma: float | None = None,
+                         kernel: Callable | None = None) -> DataFrame:
     """One row per (request, model, center) with the kernel value, computed per Arrow batch.
 
     ``requests`` holds ``request_id, dataset_id, features`` (scorable rows).
     With ``fixed_sigma`` every model is evaluated as a Gaussian of that width.
+    A ``kernel`` of the caller's (see :class:`hingeline.operators.mapping.SuppliedKernel`) takes the place of
+    the models' own; it gets each request's coordinates as they are, and sigma, degree and gamma as settings.
     A center that is missing or of another width gives a null value.
     """
-    parts = [_pairwise_group(requests, some, fixed_sigma) for some in center_groups(assembled)]
+    parts = [_pairwise_group(requests, some, fixed_sigma, kernel) for some in center_groups(assembled)]
     return reduce(DataFrame.unionAll, parts)
 
 
-def _pairwise_group(requests: DataFrame, models: DataFrame, fixed_sigma: float | None) -> DataFrame:
+def _pairwise_group(requests: DataFrame, models: DataFrame, fixed_sigma: float | None, kernel: Callable | None) -> DataFrame:
     payload = {}
     rows = models.select(
         "model_id", "dataset_id", "feature_map", "sigma", "degree", "gamma", "centers", "center_weights",
@@ -346,4 +355,4 @@ def _pairwise_group(requests: DataFrame, models: DataFrame, fixed_sigma: float |
             None, np.asarray(r["mean"] or [], dtype=np.float64), np.asarray(r["scale"] or [], dtype=np.float64),
             None, list(pos or [])))
     src = requests.select("request_id", "dataset_id", "features")
-    return src.mapInArrow(_pairwise_fn(payload, fixed_sigma), "request_id bigint, model_id bigint, pos int, k double")
+    return src.mapInArrow(_pairwise_fn(payload, fixed_sigma, kernel), "request_id bigint, model_id bigint, pos int, k double")

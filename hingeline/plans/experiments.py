@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from hingeline.functions.sizing import broadcast_if_small
 from hingeline.functions.maps import EXPLICIT_MAPS, KERNEL_MAPS, mapped_width
 from hingeline.operators.configs import config_rows
-from hingeline.operators.mapping import explicit_rows, kernel_settings_ok, kernel_sources
+from hingeline.operators.mapping import SuppliedKernel, explicit_rows, kernel_settings_ok, kernel_sources
 from hingeline.operators.metrics import f1_expr, predict_expr
 from hingeline.operators.dual import SCORED, DualSettings, dual_scores, fit_dual_many, replayed_objectives
 from hingeline.operators.mapping import standardized_rows
@@ -59,8 +61,12 @@ def materialize(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame | None = None,
-                    config_filter=None) -> SubgradientRun:
-    """Map, split and fit every subgradient configuration whose feature map is in ``maps``."""
+                    config_filter=None, kernel: Callable | None = None) -> SubgradientRun:
+    """Map, split and fit every subgradient configuration whose feature map is in ``maps``.
+
+    A ``kernel`` (see :class:`hingeline.operators.mapping.SuppliedKernel`) takes the place of the
+    configurations' own kernels.
+    """
     if valid is None:
         valid = valid_points(tables.points, tables.datasets)
         if any(m in KERNEL_MAPS for m in maps):
@@ -79,6 +85,9 @@ def run_subgradient(spark: SparkSession, tables: Tables, maps, valid: DataFrame
     if any(m in KERNEL_MAPS for m in maps):
         krows, landmarks, mappers = kernel_sources(
             spark, rows.where(F.col("feature_map").isin(*KERNEL_MAPS)), tables.run_configs)
+        if kernel is not None:
+            named = {r["config_id"]: r.asDict() for r in configs}
+            mappers = {c: (SuppliedKernel(kernel, named[c]), m[1], None, None) for c, m in mappers.items()}
         parts.append(krows)
     mapped = parts[0]
     for p in parts[1:]:
@@ -189,6 +198,21 @@ def polynomial_svm_experiment(spark: SparkSession, root: str) -> DataFrame:
     return map_experiment(spark, root, "polynomial")
 
 
+def laplacian(p, l, settings):
+    """exp(-s / sigma), s being the sum of absolute coordinate differences."""
+    return np.exp(-np.abs(p - l).sum(axis=-1) / settings["sigma"])
+
+
+def supplied_kernel_experiment(spark: SparkSession, root: str, kernel: Callable = laplacian) -> DataFrame:
+    """The gaussian configurations, trained and tested under a kernel of the caller's: one metrics row each.
+
+    ``kernel(p, l, settings)`` is an ordinary NumPy function of two points and the configuration's settings.
+    Everything but the kernel values is as in :func:`gaussian_svm_experiment`.
+    """
+    run = run_subgradient(spark, Tables(spark, root), ("gaussian",), kernel=kernel)
+    return written(spark, evaluate(spark, run), "supplied_kernel_experiment")
+
+
 @dataclass
 class DualRun:
     rows: DataFrame

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,11 +81,14 @@ def rbf_similarity(spark: SparkSession, root: str, sigma: float = 0.1) -> DataFr
     return pairwise_kernel_rows(req, am, fixed_sigma=sigma)
 
 
-def pairwise_kernel(spark: SparkSession, root: str) -> DataFrame:
-    """Each scorable request against every landmark or support center of its dataset's models."""
+def pairwise_kernel(spark: SparkSession, root: str, kernel: Callable | None = None) -> DataFrame:
+    """Each scorable request against every landmark or support center of its dataset's models.
+
+    Values come from each model's own kernel, or from ``kernel`` when the caller supplies one.
+    """
     t = Tables(spark, root)
     req = scorable_requests(t.pending_points, t.datasets)
-    return pairwise_kernel_rows(req, _models(t))
+    return pairwise_kernel_rows(req, _models(t), kernel=kernel)
 
 
 def model_width_check(spark: SparkSession, root: str) -> DataFrame:
