@@ -13,9 +13,9 @@ key that a large share of all documents has costs one edge for each of them.
 Every edge is then confirmed on the full sets of word shingles.
 
 Two documents can be alike though neither is like the first one they meet.  So
-where a key still holds documents of several components, all its pairs across
-components are compared too.  That takes time with the square of a group whose
-members are just not alike enough, and nothing where the first links sufficed.
+the documents of keys that still hold several components are compared across
+components too, if they share one of their rarest shingles, as all pairs that are
+alike enough do.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hingeline.functions.sizing import broadcast_if_small
@@ -187,66 +187,52 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows that are sorted by their first column, one table for each of its values."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        group = batch.column(0).to_numpy()
-        cuts = np.flatnonzero(group[1:] != group[:-1]) + 1
-        if rest and len(group) and rest[-1].column(0)[-1].as_py() != group[0]:
-            cuts = np.append(0, cuts)
-        at = 0
-        for cut in cuts.tolist():
-            yield pa.Table.from_batches([*rest, batch.slice(at, cut - at)])
-            rest, at = [], cut
-        if at < len(group):
-            rest.append(batch.slice(at))
-    if rest:
-        yield pa.Table.from_batches(rest)
-
-
-def pairs_across(classes: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of ids, a the larger, that meet under some key, are in different components and have sets of fitting size.
-
-    A key's documents are dealt out in blocks, and every two blocks are compared
-    in a task of their own.  A pair is listed under the first key it meets at.
-    """
+def unsettled(classes: DataFrame, joined: DataFrame) -> DataFrame:
+    """id and component of the documents that meet one of another component under some key."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 5000):
                 part = batch.slice(at, 5000)
                 node, component = (np.repeat(part.column(i).to_numpy(), CHUNKS * SLOTS) for i in range(2))
-                place = np.tile(np.arange(CHUNKS * SLOTS, dtype=np.int8), part.num_rows)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_keys(part.column(2)).view(np.int64), node, component, place)], names=["key", "node", "component", "place"])
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            node, component, block, size = (table[c].to_numpy() for c in ("node", "component", "block", "n_shingles"))
-            chunk, slot = divmod(table["place"][0].as_py(), SLOTS)
-            values = _values(table["signature"])
-            two = block.min() < block.max()
-            one, other = np.triu_indices(len(node), 1)
-            fit = 100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other])
-            fit &= (component[one] != component[other]) & ((block[one] != block[other]) | (not two))
-            one, other = one[fit], other[fit]
-            for at in range(0, len(one), 20_000):
-                i, j = one[at : at + 20_000], other[at : at + 20_000]
-                changed = (values[i] != values[j]).sum(axis=2)
-                first = ((changed <= 1).argmax(axis=1) == chunk) & ((changed[:, chunk] == 1) | (slot == 0))
-                a, b = node[i[first]], node[j[first]]
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(a, b)), pa.array(np.minimum(a, b))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_keys(part.column(2)).view(np.int64), node, component)], names=["key", "id", "component"])
 
     placed = classes.join(broadcast_if_small(joined), F.col("id") == F.col("node"), "left").select("id", F.coalesce("component", "id").alias("component"), "signature")
-    listed = placed.mapInArrow(keys, "key long, node long, component long, place byte")
+    listed = placed.mapInArrow(keys, "key long, id long, component long")
     held = listed.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     # Of two documents, one is the first, so their pair is known.
-    several = written(held.filter("n > 2 and low < high").select("key", F.ceil(F.col("n") / BLOCK).alias("blocks")), "several")
-    members = listed.join(broadcast_if_small(several), "key").join(classes.select(F.col("id").alias("node"), "n_shingles", "signature"), "node")
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).withColumn("facing", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    group = F.xxhash64("key", F.least("block", "facing"), F.greatest("block", "facing")).alias("group")
-    met = dealt.select(group, "node", "component", "place", "block", "n_shingles", "signature").repartition("group").sortWithinPartitions("group")
-    return met.mapInArrow(compare, "a long, b long")
+    several = written(held.filter("n > 2 and low < high").select("key"), "several")
+    return listed.join(broadcast_if_small(several), "key", "left_semi").select("id", "component").distinct()
+
+
+def pairs_by_rare_shingles(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``docs`` (id, component), a the larger, of different components, that may be alike enough.
+
+    Sets that share most of their shingles also share one of their rarest: in
+    one order of all shingles, rare ones first, the smaller set's first few and the
+    larger set's first few meet.  So pages of one template, which differ in what
+    each has of its own, are never compared for the template's sake.
+    """
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in slices(whole, 2, 1 << 20)):
+            codes, first = shingle_sets(batch.column(2), words)
+            size = np.diff(first)
+            doc = pa.array(np.repeat(np.arange(len(size)), size))
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(doc), batch.column(1).take(doc), pa.array(np.repeat(size, size)), pa.array(codes.view(np.int64))], names=["id", "component", "n", "shingle"])
+
+    some = texts.join(broadcast_if_small(docs), "id").groupBy("id", "component").agg(F.min("text").alias("text"))
+    listed = written(some.select("id", "component", "text").mapInArrow(shingles, "id long, component long, n long, shingle long"), "shingles")
+    often = listed.groupBy("shingle").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle"))
+    # How many of the smaller set's and of the larger set's shingles have to be looked at.
+    smaller = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
+    larger = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    rare = listed.join(often, "shingle").withColumn("place", place).filter((F.col("place") <= larger) & (F.col("often") > 1))
+    rare = written(rare.select("id", "component", "n", "shingle", (F.col("place") <= smaller).alias("leads")), "rare")
+    one = rare.filter("leads").select("shingle", F.col("id").alias("one"), F.col("component").alias("of_one"), F.col("n").alias("n_one"))
+    fits = (F.col("n_one") <= F.col("n")) & (100 * F.col("n_one") >= percent * F.col("n")) & (F.col("of_one") != F.col("component"))
+    return one.join(rare, "shingle").filter(fits).select(F.greatest("one", "id").alias("a"), F.least("one", "id").alias("b")).distinct()
 
 
 def confirm_many(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -307,7 +293,8 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     apart = rest.filter(F.coalesce("of_a", "a") != F.coalesce("of_b", "b"))
     more = confirm(apart, texts, words, percent)
     final = components(more.unionAll(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-    unknown = written(pairs_across(classes, final, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "across")
+    apart = written(unsettled(classes, final), "unsettled")
+    unknown = written(pairs_by_rare_shingles(apart, texts, words, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "across")
     if not unknown.isEmpty():
         found = confirm_many(unknown, texts, words, percent)
         final = components(found.unionAll(final.select(F.col("node").alias("a"), F.col("component").alias("b"))))
