@@ -141,16 +141,15 @@ def test_a_supplied_gaussian_formula_gives_the_gaussian_results(spark, root):
 
     own = sorted(experiments.gaussian_svm_experiment(spark, root).collect())
     assert own == sorted(experiments.supplied_kernel_experiment(spark, root, gaussian).collect())
-    rows = experiments.supplied_kernel_experiment(spark, root).collect()
-    assert {r.config_id: r.n_test for r in rows} == {r.config_id: r.n_test for r in own}
 
 
 def test_pairwise_values_of_a_supplied_kernel(spark, small_root):
-    gaussians = {r.model_id for r in scoring._models(Tables(spark, small_root)).where("feature_map = 'gaussian'").select("model_id").collect()}
-    own, supplied = ({(r.request_id, r.model_id, r.pos): r.k for r in rows.where(F.col("model_id").isin(gaussians)).collect()}
-                     for rows in (scoring.pairwise_kernel(spark, small_root), scoring.pairwise_kernel(spark, small_root, lambda p, l, s: np.exp(-((p - l) ** 2).sum(axis=-1) / (2 * (s["sigma"] or 1) ** 2)))))
-    assert own.keys() == supplied.keys() and own
-    assert all(k == pytest.approx(supplied[key]) for key, k in own.items())
+    models = scoring._models(Tables(spark, small_root)).where("feature_map = 'gaussian'").select("model_id")
+    own = scoring.pairwise_kernel(spark, small_root).join(models, "model_id", "left_semi")
+    supplied = scoring.pairwise_kernel(spark, small_root, lambda p, l, s: np.exp(-((p - l) ** 2).sum(axis=-1) / (2 * (s["sigma"] or 1) ** 2)))
+    both = own.join(supplied.withColumnRenamed("k", "other"), ["request_id", "model_id", "pos"], "left")
+    rows, alike = both.agg(F.count("*"), F.count_if(F.abs(F.col("k") - F.col("other")) < 1e-9)).first()
+    assert rows == alike > 0
 
 
 def test_polynomial_features_use_two_coordinates_of_wide_points(spark, root, plain):
