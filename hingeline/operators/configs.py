@@ -14,6 +14,8 @@ from __future__ import annotations
 import math
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -112,15 +114,17 @@ def landmark_arrays(landmarks: DataFrame) -> DataFrame:
 def training_moments(rows: DataFrame) -> DataFrame:
     """Per configuration and coordinate: mean, population deviation and scale.
 
-    ``scale`` is the deviation, or 1.0 where it is 0.  The explode is followed
-    by a partially aggregated ``groupBy(config_id, pos)``, so even a
+    ``scale`` is the deviation, or 1.0 where it is 0.  Each task adds up whole
+    vectors and sends one partial result per configuration, so even a
     configuration that holds a third of all rows is summed in parallel.
     """
-    tr = rows.where(F.col("part") == "train").select("config_id", F.posexplode("features"))
-    agg = tr.groupBy("config_id", "pos").agg(
-        F.avg("col").alias("mean"), F.stddev_pop("col").alias("std"))
-    return agg.select("config_id", F.col("pos").cast("int").alias("pos"), "mean", "std",
-                      F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")).alias("scale"))
+    found = Summarizer.metrics("mean", "variance", "count").summary(array_to_vector("features"))
+    agg = rows.where(F.col("part") == "train").groupBy("config_id").agg(found.alias("_m"))
+    both = F.arrays_zip(vector_to_array("_m.mean").alias("mean"), vector_to_array("_m.variance").alias("variance"))
+    each = agg.select("config_id", F.col("_m.count").alias("n"), F.posexplode(both).alias("pos", "_v"))
+    std = F.sqrt(F.col("_v.variance") * (F.col("n") - 1) / F.col("n"))
+    return each.select("config_id", F.col("pos").cast("int").alias("pos"), F.col("_v.mean").alias("mean"), std.alias("std"),
+                       F.when(std == 0, F.lit(1.0)).otherwise(std).alias("scale"))
 
 
 def moment_arrays(moments: DataFrame) -> DataFrame:

@@ -26,7 +26,12 @@ def write_ingest(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str
     inputs, so a rerun over the same files produces the same tables.
     """
     t = Tables(spark, root)
-    classified = classify_points(t.points, t.datasets)
+    return write_classified(t.points, t.datasets, out_dir)
+
+
+def write_classified(points: DataFrame, datasets: DataFrame, out_dir: str) -> tuple[str, str]:
+    """The two tables of :func:`write_ingest` for any point copies; returns their folders."""
+    classified = classify_points(points, datasets)
     table = F.when(F.col("reason").isNull(), F.lit("current")).otherwise(F.lit("quarantine"))
     classified.select(*POINT_COLUMNS, "reason", table.alias("table")).write.mode("overwrite").partitionBy(
         "table").parquet(out_dir)

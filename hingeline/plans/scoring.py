@@ -6,6 +6,8 @@ import os
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -243,15 +245,20 @@ def hinge_cost(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hinge_subgradient(spark: SparkSession, root: str) -> DataFrame:
-    """Hinge-loss subgradient ``n reg w - sum y x`` (over margin violators) of each linear model."""
-    r = _linear_training(spark, root).withColumn("m", F.col("y") * dot("x", "w"))
-    e = r.select("model_id", "m", "y", F.posexplode("x").alias("pos", "v"))
-    s = e.groupBy("model_id", "pos").agg(
-        F.sum(F.when(F.col("m") < 1.0, F.col("y") * F.col("v")).otherwise(0.0)).alias("s"))
-    n = r.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"))
-    mw = _models_with_w(spark, root).select("model_id", "reg", "gradient", F.posexplode("w").alias("pos", "w"))
-    j = mw.join(n, "model_id", "left").join(s, ["model_id", "pos"], "left")
+    """Hinge-loss subgradient ``n reg w - sum y x`` (over margin violators) of each linear model.
+
+    Tasks add up whole vectors, apart for each class and side of the margin, so
+    a model costs each task a few partial sums however many rows it has.
+    """
+    violates = F.coalesce(F.col("y") * dot("x", "w") < 1.0, F.lit(False))
+    r = _linear_training(spark, root).select("model_id", "x", "y", violates.alias("violates"))
+    sums = r.groupBy("model_id", "y", "violates").agg(F.count(F.lit(1)).alias("n"), Summarizer.sum(array_to_vector("x")).alias("x"))
+    part = F.struct(F.when(F.col("violates"), F.col("y")).otherwise(0.0).alias("y"), vector_to_array("x").alias("x"))
+    total = sums.groupBy("model_id").agg(F.sum("n").alias("n"), F.collect_list(part).alias("parts"))
+    mw = _models_with_w(spark, root).join(total, "model_id", "left")
+    j = mw.select("model_id", "reg", "gradient", "n", "parts", F.posexplode("w").alias("pos", "w"))
+    s = F.aggregate("parts", F.lit(0.0), lambda a, p: a + p["y"] * F.coalesce(F.get(p["x"], F.col("pos")), F.lit(0.0)))
     nn = F.coalesce("n", F.lit(0))
-    g = nn * F.col("reg") * F.col("w") - F.coalesce("s", F.lit(0.0))
+    g = nn * F.col("reg") * F.col("w") - F.coalesce(s, F.lit(0.0))
     g = F.when(F.col("gradient") == "mean", F.when(nn > 0, g / nn)).otherwise(g)
     return j.select("model_id", F.col("pos").cast("int").alias("pos"), g.alias("g"))

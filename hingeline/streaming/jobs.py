@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hingeline.operators.current import POINT_COLUMNS, POINT_VALUE_COLUMNS
 from hingeline.operators.models import assemble_models, score_rows_fast
 from hingeline.operators.validate import catalogue, reason_expr
-from hingeline.streaming.changelog import latest, read_log, write_batch
+from hingeline.streaming.changelog import compact, latest, read_log, write_batch
 
 POINT_LOG_SCHEMA = ("point_id bigint, dataset_id bigint, features array<double>, label int, t double, "
                     "created_at timestamp, loaded_at timestamp, source_file string, reason string")
@@ -64,6 +64,11 @@ def current_valid_points(spark: SparkSession, out_dir: str) -> DataFrame:
     return cur.where(F.col("reason").isNull()).select(*POINT_COLUMNS)
 
 
+def compact_point_log(spark: SparkSession, out_dir: str) -> None:
+    """Fold the changes that a point-ingest stream has written into a snapshot; the stream may go on meanwhile."""
+    compact(spark, os.path.join(out_dir, "changes"), POINT_LOG_SCHEMA, "point_id")
+
+
 def quarantined_stream_points(spark: SparkSession, out_dir: str) -> DataFrame:
     """Points whose current streamed copy is rejected, with the reason."""
     cur = latest(read_log(spark, os.path.join(out_dir, "changes"), POINT_LOG_SCHEMA), "point_id")
@@ -92,6 +97,11 @@ def start_fix_winners(spark: SparkSession, fixes_stream: DataFrame, out_dir: str
     return _run(q, available_now)
 
 
+def compact_fix_log(spark: SparkSession, out_dir: str) -> None:
+    """Fold the changes that a label-fix stream has written into a snapshot; the stream may go on meanwhile."""
+    compact(spark, os.path.join(out_dir, "changes"), FIX_LOG_SCHEMA, "point_id")
+
+
 def fix_winners_table(spark: SparkSession, out_dir: str) -> DataFrame:
     log = read_log(spark, os.path.join(out_dir, "changes"), FIX_LOG_SCHEMA)
     return latest(log, "point_id").select("point_id", "fix_id", "label", "fixed_at", "fixed_by", "n_fixes")

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hingeline.plans import fixes, points, scoring, splits, streams
+from hingeline.plans import fixes, history, points, scoring, splits, streams
 from hingeline.plans.oracles import load
 
 from helpers import duck, duck_rows, spark_rows
@@ -12,6 +12,7 @@ from helpers import duck, duck_rows, spark_rows
 JOBS = {
     "ingest_points": points.ingest_points,
     "validation_report": points.validation_report,
+    "compact_point_changes": history.compact_point_changes,
     "dataset_shape": points.dataset_shape,
     "class_labels": points.class_labels,
     "append_bias": points.append_bias,
