@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from hingeline.llm.words import Words, slices, span_codes
 
 SAMPLE_DOCS = 1500
-MAX_PIECE = 12
 MAX_WORD = 40
 UNKNOWN = "und"
 _SMOOTH = 0.01
@@ -38,8 +37,8 @@ class Vocabulary:
     """
 
     def __init__(self, pieces: list[bytes]):
-        known = sorted({bytes([b]) for b in range(256)} | {p for p in pieces if 0 < len(p) <= MAX_PIECE})
-        self.size = len(known)
+        known = sorted({bytes([b]) for b in range(256)} | {p for p in pieces if p})
+        self.size, self.longest = len(known), max(map(len, known))
         self.step = np.zeros((2 + sum(map(len, known)), 256), dtype=np.int32)
         ends, free = [], 2
         for p in known:
@@ -65,23 +64,14 @@ def vocabulary_pieces(path: str) -> list[bytes]:
     ]
 
 
-_vocabularies: dict[str, Vocabulary] = {}
-
-
-def _vocabulary(path: str) -> Vocabulary:
-    if path not in _vocabularies:
-        _vocabularies[path] = Vocabulary(vocabulary_pieces(path))
-    return _vocabularies[path]
-
-
 def _by_length(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Indices of the words of each length and their bytes as a matrix, after a leading space."""
     sizes = end - start
     order = np.argsort(sizes, kind="stable")
     for n in np.unique(sizes):
         alike = order[np.searchsorted(sizes[order], n) : np.searchsorted(sizes[order], n, "right")]
-        for at in range(0, len(alike), 50_000):
-            some = alike[at : at + 50_000]
+        for at in range(0, len(alike), 20_000):
+            some = alike[at : at + 20_000]
             yield some, np.concatenate([np.full((len(some), 1), 32, np.uint8), data[start[some][:, None] + np.arange(n)]], axis=1)
 
 
@@ -90,7 +80,7 @@ def _cuts(vocabulary: Vocabulary, text: np.ndarray) -> Iterator[tuple[int, int,
     n = text.shape[1]
     for i in range(n):
         rows, state = np.arange(len(text)), np.ones(len(text), np.int32)
-        for j in range(i, min(n, i + MAX_PIECE)):
+        for j in range(i, min(n, i + vocabulary.longest)):
             state = vocabulary.step[state, text[rows, j]]
             alive = state > 0
             if not alive.all():
@@ -194,7 +184,7 @@ def fit(
     counts = np.zeros((len(words), len(languages)))
     counts[at, np.searchsorted(languages, rows["lang"].to_pylist())] = rows["n"].to_numpy()
     prior = np.log(np.array([sizes[k] for k in languages]) / sum(sizes.values()))
-    return LanguageModel(languages, prior, fit_chances(_vocabulary(vocabulary_path), list(words), counts), vocabulary_path)
+    return LanguageModel(languages, prior, fit_chances(Vocabulary(vocabulary_pieces(vocabulary_path)), list(words), counts), vocabulary_path)
 
 
 def has_letters(text: Column) -> Column:
@@ -213,6 +203,8 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str, text_co
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], dtype=object)
+        # Made for each task, so that no worker holds the table when the job has ended.
+        vocabulary = Vocabulary(vocabulary_pieces(model.vocabulary_path)) if model.languages else None
         for batch in (part for whole in batches for part in slices(whole, whole.num_columns - 1)):
             texts = batch.column(batch.num_columns - 1)
             best, chance = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
@@ -224,7 +216,7 @@ def identify(docs: DataFrame, model: LanguageModel, *keep: Column | str, text_co
                     words.start, words.end = start, end
                     words.code = span_codes(words.data, start, end)
                 _, first, at = np.unique(words.code, return_index=True, return_inverse=True)
-                scores = word_scores(_vocabulary(model.vocabulary_path), model.chances, words.data, words.start[first], words.end[first])
+                scores = word_scores(vocabulary, model.chances, words.data, words.start[first], words.end[first])
                 doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
                 total = np.stack([np.bincount(doc, scores[at, k], len(texts)) for k in range(len(model.languages))], axis=1) + model.prior
                 share = np.exp(total - total.max(axis=1, keepdims=True))

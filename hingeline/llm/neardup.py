@@ -166,8 +166,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
+            for part in slices(batch, 2, 1 << 20):
                 n = part.num_rows
                 both = pa.chunked_array([part.column(2), part.column(3)]).combine_chunks()
                 shingles, first = shingle_sets(both, words)

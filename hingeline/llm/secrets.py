@@ -2,8 +2,8 @@
 
 Patterns give candidates with their positions.  Each candidate's value is then
 counted over the whole corpus: in how many repositories it occurs, and with how
-many owners.  A value that many owners have is an example that people copy; a
-value that stays with few owners looks live.
+many owners.  A value that many owners have, or that fills many repositories of
+one, is an example that people copy; a value that stays with few looks live.
 
 Everything runs as DataFrame functions.  A pattern's matches come with the text
 between them, so positions are running sums of lengths.
@@ -25,6 +25,9 @@ KINDS = {
 #: Long mixed strings without a telling name; they count only if few owners have them.
 BARE = ("bare", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{20,}", 0, 20)
 MAX_OWNERS = 2
+MAX_REPOSITORIES = 100
+#: Matches of a text are listed in blocks of this size, since adding one to a list copies the list.
+_BLOCK = 256
 
 _SPANS = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
@@ -37,14 +40,24 @@ def pattern_spans(text: Column, kind: int, pattern: str, group: int, shortest: i
         F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"),
     )
 
+    none = F.array().cast(_SPANS)
+
     def add(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["gap"])
         end = start + F.coalesce(F.length(piece["all"]), F.lit(0))
         span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.xxhash64(piece["value"]).alias("value")))
         return F.struct(end.alias("at"), F.when(F.length(piece["value"]) >= shortest, F.concat(seen["found"], span)).otherwise(seen["found"]).cast(_SPANS).alias("found"))
 
-    none = F.array().cast(_SPANS)
-    return F.when(text.rlike(pattern), F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), add, lambda seen: seen["found"])).otherwise(none)
+    def add_block(blocks: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(blocks, -1)["at"].alias("at"), none.alias("found"))
+        return F.concat(blocks, F.array(F.aggregate(block, begin, add)))
+
+    def spans(all_pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(1), F.size(all_pieces), F.lit(_BLOCK)), lambda first: F.slice(all_pieces, first, F.lit(_BLOCK)))
+        return F.aggregate(blocks, F.array(F.struct(F.lit(0).alias("at"), none.alias("found"))), add_block, lambda done: F.flatten(F.transform(done, lambda b: b["found"])))
+
+    # The pieces pass through a list of one, so that they are made once and not for every block.
+    return F.when(text.rlike(pattern), F.element_at(F.transform(F.array(pieces), spans), 1)).otherwise(none)
 
 
 def listed(spans: Column) -> Column:
@@ -63,13 +76,14 @@ def find_secrets(
     repository_col: str = "doc_id",
     owner_col: str = "source",
     max_owners: int = MAX_OWNERS,
+    max_repositories: int = MAX_REPOSITORIES,
 ) -> DataFrame:
     """One row per document: doc_id, text_code, its ``base`` and ``live`` spans, and how many are ``n_copied``.
 
     ``base`` holds every match of the named kinds.  ``live`` holds those whose
-    value at most ``max_owners`` owners have, and the long mixed strings outside
-    base spans for which the same is true.  Base spans that more owners have are
-    copied.  text_code is the text's xxhash64, to tell rows that repeat an id
+    value at most ``max_owners`` owners have, in at most ``max_repositories``
+    repositories, and the long mixed strings outside base spans for which the same
+    is true.  Base spans that more have are copied.  text_code is the text's xxhash64, to tell rows that repeat an id
     apart.  Null texts count as empty, null owners as one owner.  Repeated rows
     are separate documents of the same repository.
     """
@@ -90,7 +104,7 @@ def find_secrets(
         .groupBy("_value", "_owner").agg(F.count("_one").alias("_repositories"))
         .groupBy("_value").agg(F.count("_owner").alias("_owners"), F.sum("_repositories").alias("_repositories"))
     )
-    live = F.col("_owners") <= max_owners
+    live = (F.col("_owners") <= max_owners) & (F.col("_repositories") <= max_repositories)
     judged = (
         spans.join(owners, F.col("span.value") == F.col("_value"))
         .filter(live | (F.col("span.kind") < len(KINDS)))

@@ -29,6 +29,16 @@ def test_each_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert {r.doc_id for r in packed} == set(left)
 
 
+def test_one_of_repeated_rows_stays_and_no_text_is_lost_with_a_copy(spark):
+    rng = random.Random(20)
+    text = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(50))
+    one, two, three = text(), text(), text()
+    rows = [(1, one), (1, one), (2, one), (3, one), (3, two), (4, three), (4, three), (4, None), (None, two), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(kept, key=repr) == sorted([(1, one), (3, one), (3, two), (4, three), (4, None), (None, two), (None, None)], key=repr)
+
+
 def test_empty_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -41,6 +41,23 @@ def test_owners_tell_copied_examples_from_live_values(spark):
     assert not found[0].live
 
 
+def test_a_value_in_many_repositories_of_one_owner_is_copied(spark):
+    # A made-up credential.
+    rows = [(i, "password=Zx81kPq0Lm2N", "o1") for i in range(6)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for most, live in ((5, 0), (6, 1)):
+        found = secrets.find_secrets(table, max_repositories=most).collect()
+        assert {(len(r.live), r.n_copied) for r in found} == {(live, 1 - live)}
+
+
+def test_a_text_with_many_matches_has_all_of_them_in_place(spark):
+    # Made-up credentials.
+    text = "é".join(f"token={i:08d}" for i in range(20000))
+    table = spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")
+    found = secrets.find_secrets(table).first()
+    assert [(s.start, s.end) for s in found.base] == [(a, b) for a, _, b in plain_spans(text)]
+
+
 def test_masks_cover_overlapping_spans_once(spark):
     spans = "array(struct(6 start, 0 kind, 9 end), struct(0 start, 0 kind, 2 end), struct(7 start, 1 kind, 8 end), struct(8 start, 2 kind, 11 end))"
     row = spark.range(1).select(secrets.masked(secrets.F.lit("é1 keep 4567 8"), secrets.F.expr(spans), "#").alias("some"), secrets.masked(secrets.F.lit("all"), secrets.F.expr("array()").cast(secrets._SPANS), "#").alias("none")).first()
