@@ -27,10 +27,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the first document of each group of near-duplicates: five-word shingles, similarity 0.8 or more."""
-    groups = neardup.near_duplicates(docs, words=5, percent=80)
-    copies = written(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_copy")).distinct(), "copies")
-    return docs.join(broadcast_if_small(copies), F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keeps the first document of each group of near-duplicates: five-word shingles, similarity 0.8 or more.
+
+    Of rows that repeat an id and its text, one stays.  Different texts of one id
+    stay together, unless each of them is a copy.
+    """
+    groups = neardup.near_duplicates(docs, words=5, percent=80).filter("doc_id is not null")
+    seen = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("_copied"), F.count("*").alias("_rows"))
+    seen = written(seen.filter("_copied or _rows > 1").withColumnRenamed("doc_id", "_seen"), "copies")
+    repeated = broadcast_if_small(seen.filter("not _copied").select("_seen"))
+    once = docs.join(broadcast_if_small(seen.select("_seen")), F.col("doc_id") == F.col("_seen"), "left_anti")
+    again = docs.join(repeated, F.col("doc_id") == F.col("_seen"), "left_semi")
+    return once.unionAll(again.dropDuplicates(["doc_id", "text"]))
 
 
 def leave_out_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
