@@ -7,6 +7,7 @@ an Arrow string array as a whole, so no Python object is made for a word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -112,6 +113,14 @@ def code_sums(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray
     return sequence_codes(_byte_codes()[data])
 
 
+def release_memory() -> None:
+    """Hands freed memory back to the system, which reused Python workers would otherwise hold between tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 3 << 20) -> Iterator[pa.RecordBatch]:
     """The batch in parts whose texts have at most about ``most_bytes`` bytes, or one row each."""
     ends = np.cumsum(np.diff(text_bytes(batch.column(column))[1]))
@@ -121,3 +130,4 @@ def slices(batch: pa.RecordBatch, column: int, most_bytes: int = 3 << 20) -> Ite
         to = max(at + 1, int(np.searchsorted(ends, limit, "right")))
         yield batch.slice(at, to - at)
         at = to
+    release_memory()
