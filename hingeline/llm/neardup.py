@@ -14,8 +14,8 @@ Every edge is then confirmed on the full sets of word shingles.
 
 Two documents can be alike though neither is like the first one they meet.  So
 the documents of keys that still hold several components are compared across
-components too, if they share one of their rarest shingles, as all pairs that are
-alike enough do.
+components too, if they share one of their rarest shingles or, where many
+documents do, one of their rarest differences from the group's central one.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ CHUNKS = 13
 SLOTS = 8
 BITS = 16
 _ODD = np.uint64(0xD6E8FEB86659FD93)
-BLOCK = 500
+FEW = 20  # up to so many documents with a rare shingle are paired directly
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,13 +204,37 @@ def unsettled(classes: DataFrame, joined: DataFrame) -> DataFrame:
     return listed.join(broadcast_if_small(several), "key", "left_semi").select("id", "component").distinct()
 
 
-def pairs_by_rare_shingles(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _placed(listed: DataFrame, by: list[str]) -> DataFrame:
+    """``place`` of each shingle in its set, ``by`` naming the set: those that few sets have come first, in one order for all."""
+    scope = [c for c in by if c != "id"]
+    often = listed.groupBy(*scope, "shingle").agg(F.count("*").alias("often"))
+    place = F.row_number().over(Window.partitionBy(*by).orderBy("often", "shingle"))
+    return listed.join(often, [*scope, "shingle"]).withColumn("place", place)
+
+
+def _meeting(sets: DataFrame, keys: list[str], percent: int) -> DataFrame:
+    """Pairs (a, b), a the larger, that meet under ``keys`` and may be alike enough.
+
+    ``size`` is the size of what is listed of a document and ``n`` that of its
+    whole set.  Of the shingles that two lists share, the first one's place
+    bounds how many more can follow.
+    """
+    one, other = (sets.select(*keys, *(F.col(c).alias(f"{c}_{x}") for c in ("id", "component", "n", "size", "place", "joined"))) for x in "ab")
+    share = (100 + percent) * (F.col("size_a") + F.col("size_b")) - (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    most = 1 + F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b"))
+    fits = (F.col("id_a") > F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & ~(F.col("joined_a") & F.col("joined_b"))
+    return one.join(other, keys).filter(fits & (share <= 2 * (100 + percent) * most)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+
+
+def pairs_across(docs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Pairs (a, b) of ``docs`` (id, component), a the larger, of different components, that may be alike enough.
 
-    Sets that share most of their shingles also share one of their rarest: in
-    one order of all shingles, rare ones first, the smaller set's first few and the
-    larger set's first few meet.  So pages of one template, which differ in what
-    each has of its own, are never compared for the template's sake.
+    Sets that share most of their shingles also share one of their rarest, in
+    one order of all shingles.  Where few documents share such a shingle, they are
+    paired.  Where many do, as pages of one template, each is told by how it
+    differs from a reference: the most central document of the largest component
+    among them.  Two documents that are alike are both like the reference, or they
+    share many of these differences, and so one of their rarest.
     """
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,50 +246,35 @@ def pairs_by_rare_shingles(docs: DataFrame, texts: DataFrame, words: int, percen
 
     some = texts.join(broadcast_if_small(docs), "id").groupBy("id", "component").agg(F.min("text").alias("text"))
     listed = written(some.select("id", "component", "text").mapInArrow(shingles, "id long, component long, n long, shingle long"), "shingles")
-    often = listed.groupBy("shingle").agg(F.count("*").alias("often"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("often", "shingle"))
-    # How many of the smaller set's and of the larger set's shingles have to be looked at.
-    smaller = F.col("n") - F.ceil(2 * percent * F.col("n") / (100 + percent)) + 1
-    larger = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
-    rare = listed.join(often, "shingle").withColumn("place", place).filter((F.col("place") <= larger) & (F.col("often") > 1))
-    rare = written(rare.select("id", "component", "n", "shingle", (F.col("place") <= smaller).alias("leads")), "rare")
-    one = rare.filter("leads").select("shingle", F.col("id").alias("one"), F.col("component").alias("of_one"), F.col("n").alias("n_one"))
-    fits = (F.col("n_one") <= F.col("n")) & (100 * F.col("n_one") >= percent * F.col("n")) & (F.col("of_one") != F.col("component"))
-    return one.join(rare, "shingle").filter(fits).select(F.greatest("one", "id").alias("a"), F.least("one", "id").alias("b")).distinct()
-
-
-def confirm_many(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """As ``confirm``, for documents with many partners: ids are dealt out in blocks, and a text is read once for every two blocks."""
-
-    def run(asked: pa.Table, known: pa.Table) -> pa.Table:
-        ids = known["id"].to_numpy()
-        order = np.argsort(ids)
-        a, b = (order[np.searchsorted(ids[order], asked[c].to_numpy())] for c in "ab")
-        shingles, first = shingle_sets(known["text"].combine_chunks(), words)
-        size = np.diff(first)
-        doc = np.repeat(np.arange(len(size)), size)
-        _, code, often = np.unique(shingles, return_inverse=True, return_counts=True)
-        some = often[code] > 1
-        doc, code = doc[some], (np.cumsum(often > 1) - 1)[code[some]]
-        shared = np.zeros(len(a), np.int64)
-        width = 8192
-        for low in range(0, int(code.max(initial=-1)) + 1, width):
-            here = (code >= low) & (code < low + width)
-            has = np.zeros((len(size), width), bool)
-            has[doc[here], code[here] - low] = True
-            bits = np.packbits(has, axis=1).view(np.uint64)
-            for at in range(0, len(a), 5000):
-                part = slice(at, at + 5000)
-                shared[part] += np.bitwise_count(bits[a[part]] & bits[b[part]]).sum(axis=1, dtype=np.int64)
-        good = (100 * shared >= percent * (size[a] + size[b] - shared)) & (shared > 0)
-        return asked.select(["a", "b"]).filter(pa.array(good))
-
-    ids = written(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "partners")
-    blocks = ids.count() // BLOCK + 1
-    dealt = pairs.select("a", "b", *(F.pmod(F.xxhash64(c), F.lit(blocks)).alias(f"block_{c}") for c in "ab"))
-    some = texts.join(broadcast_if_small(ids), "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
-    needed = dealt.select(F.col("block_a").alias("of_a"), F.col("block_b").alias("of_b"), F.explode(F.array("a", "b")).alias("id")).distinct().join(some, "id")
-    return dealt.groupBy("block_a", "block_b").cogroup(needed.groupBy("of_a", "of_b")).applyInArrow(run, "a long, b long")
+    members = docs.groupBy("component").agg(F.count("*").alias("members"))
+    first = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
+    rare = written(_placed(listed, ["id"]).filter((F.col("place") <= first) & (F.col("often") > 1)).join(members, "component"), "rare")
+    held = rare.groupBy("shingle").agg(
+        F.count("*").alias("held"), F.min("component").alias("low"), F.max("component").alias("high"), F.max(F.struct("members", "component"))["component"].alias("around")
+    )
+    held = written(held.filter("low < high").select("shingle", "around", (F.col("held") > FEW).alias("many")), "held")
+    few = rare.join(held.filter("not many"), "shingle").withColumns({"size": F.col("n"), "joined": F.lit(False)})
+
+    around = held.filter("many").select(F.col("around").alias("component")).distinct()
+    inside = listed.join(around, "component")
+    # The sum of differences to all members is least where this sum is greatest.
+    central = inside.join(inside.groupBy("component", "shingle").agg(F.count("*").alias("has")), ["component", "shingle"]).join(members, "component")
+    central = central.groupBy("component", "id").agg(F.sum(2 * F.col("has") - F.col("members")).alias("central"), F.first("n").alias("n"))
+    reference = written(central.groupBy("component").agg(F.max(F.struct("central", "id", "n")).alias("r")).select(F.col("component").alias("around"), F.col("r.id").alias("reference"), F.col("r.n").alias("n_reference")), "references")
+    told = rare.join(held.filter("many"), "shingle").select("id", "component", "n", "around").distinct().join(reference, "around").filter("id <> reference")
+    told = written(told, "told")
+    own = told.join(listed.select("id", "shingle"), "id")
+    its = told.join(listed.select(F.col("id").alias("reference"), "shingle"), "reference")
+    by = ["reference", "id"]
+    differing = own.unionByName(its).groupBy(*by, "component", "n", "around", "n_reference", "shingle").agg(F.count("*").alias("both")).filter("both = 1")
+    placed = _placed(written(differing.drop("both"), "differing"), by).withColumn("size", F.count("*").over(Window.partitionBy(*by)))
+    beyond = (100 + percent) * F.col("size") - (100 - percent) * (F.col("n") + F.col("n_reference"))
+    # The least number of differences shared with a document that isn't like the reference, or with any if this one isn't.
+    least = F.when(beyond > 0, F.ceil(beyond / 200)).otherwise(F.floor(percent * F.col("size") / (100 + percent)) + 1)
+    near = placed.withColumns({"near": beyond <= 0, "joined": (beyond <= 0) | (F.col("component") == F.col("around"))})
+    near = written(near.filter(F.col("place") <= F.col("size") - least + 1), "differences")
+    to_reference = near.filter("near and component <> around").select(F.greatest("id", "reference").alias("a"), F.least("id", "reference").alias("b"))
+    return _meeting(few, ["shingle"], percent).unionAll(_meeting(near, ["reference", "shingle"], percent)).unionAll(to_reference).distinct()
 
 
 def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -293,9 +302,9 @@ def near_duplicates(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     more = confirm(apart, texts, words, percent)
     final = components(more.unionAll(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     apart = written(unsettled(classes, final), "unsettled")
-    unknown = written(pairs_by_rare_shingles(apart, texts, words, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "across")
+    unknown = written(pairs_across(apart, texts, words, percent).join(pairs.select("a", "b"), ["a", "b"], "left_anti"), "across")
     if not unknown.isEmpty():
-        found = confirm_many(unknown, texts, words, percent)
+        found = confirm(unknown, texts, words, percent)
         final = components(found.unionAll(final.select(F.col("node").alias("a"), F.col("component").alias("b"))))
     groups = classes.join(final, F.col("id") == F.col("node"), "left").select(
         F.col("n_shingles").alias("_n"), F.col("code").alias("_code"), F.col("code2").alias("_code2"), F.coalesce("component", "id").alias("component_id")

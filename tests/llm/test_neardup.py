@@ -76,3 +76,23 @@ def test_pairs_in_a_large_group_that_is_just_not_alike_enough(spark):
     assert alike[0] > 0.9 and 0.77 < alike[1] < 0.8
     found = near_duplicates(spark.createDataFrame([(i, texts[i]) for i in ids], "doc_id long, text string"), words=1)
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i in ids}
+
+
+def test_scattered_copies_of_one_text_equal_all_pairs(spark):
+    # Copies made up for the test: from nearly the same to just not alike enough, some with changes in common.
+    rng = random.Random(12)
+    base = [f"t{i}" for i in range(150)]
+    series = [[(rng.randrange(150), f"s{k}x{i}") for i in range(14)] for k in range(12)]
+    texts = {}
+    for i in range(260):
+        words = list(base)
+        changes = [(rng.randrange(150), f"o{i}x{j}") for j in range(rng.choice([1, 3, 6, 9, 14, 18]))]
+        for at, word in changes[: 5 if i % 3 == 0 else None] + (series[i % 12] if i % 3 == 0 else []):
+            words[at] = word
+        texts[i] = " ".join(words)
+    sets = {i: shingles(t, 2) for i, t in texts.items()}
+    links = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = smallest_reachable(sets, links)
+    assert len(set(expected.values())) > 20
+    found = near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), words=2)
+    assert {r.doc_id: r.component_id for r in found.collect()} == expected
