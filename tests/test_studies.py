@@ -87,6 +87,36 @@ def test_cross_validation_equals_ten_plain_fits(spark, root, plain):
     assert all(found[c, 9].f1 == r.f1 and found[c, 9].tp == r.tp for c, r in own.items())
 
 
+def test_review_queue_holds_what_plain_left_out_fits_contradict(spark, root, plain):
+    fixed = set(brute._read(root, "label_fixes").point_id)
+    rated, wrong = {}, {}
+    for c, (config, rows) in plain.items():
+        f1s = []
+        for fold in range(10):
+            train, test = ([r for r in rows if (int(10 * r[0]) == fold) == own] for own in (False, True))
+            scores = plain_scores(config, train, test, binary(config))
+            if scores is None or not test:
+                continue
+            truth = [bool(binary(config)(t[4])) for t in test]
+            tp, fp, fn, _ = cells(scores, truth)
+            f1s.append(tp / (tp + (fp + fn) / 2) if tp + fp + fn else 0.0)
+            wrong.setdefault(c, {}).update({t[2]: s for t, s, one in zip(test, scores, truth) if (s > 0) != one and t[2] not in fixed})
+        if f1s:
+            rated.setdefault(config.dataset_id, []).append((-round(np.mean(f1s), 9), c))
+    found = {}
+    for r in studies.label_review_queue(spark, root).collect():
+        found.setdefault(r.dataset_id, []).append(r)
+    expected = {d: min(some)[1] for d, some in rated.items() if wrong.get(min(some)[1])}
+    assert found.keys() == expected.keys()
+    for d, rows in found.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, len(rows) + 1))
+        assert {r.config_id for r in rows} == {expected[d]}
+        assert {r.point_id: r.score for r in rows} == pytest.approx(wrong[expected[d]], abs=1e-7)
+        assert all(abs(a.score) >= abs(b.score) for a, b in zip(rows, rows[1:]))
+        assert all((r.score > 0) != (r["class"] == 1) for r in rows)
+
+
 def test_one_class_against_the_rest_equals_plain_fits(spark, root, plain):
     found = {(r.config_id, r["class"]): r for r in studies.one_vs_rest_svm(spark, root).collect()}
     assert found
