@@ -3,8 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hingeline.operators.blocks import BLOCK_ROWS, block_sums, close_together, packed
-from hingeline.operators.mapping import SuppliedKernel, kernel_parts
+from hingeline.operators.blocks import BLOCK_ROWS, block_sums, close_together, packed, row_work
+from hingeline.operators.mapping import SuppliedKernel, kernel_parts, slow_kernel
 
 
 def test_rows_are_halved_into_blocks_that_lie_close_together():
@@ -49,3 +49,30 @@ def test_sums_over_blocks_cover_every_row_once(spark):
         extra = [len(some)] if c == 0 else []
         assert sums[c].tolist() == [some.sum(), *extra, ids.sum() + (len(ids) if c == 0 else 0), (ids % 2).sum(), len(ids)]
     assert set(sums) == {0, 1}
+
+
+def test_tasks_get_equal_work_even_if_one_configuration_has_the_costly_rows(spark):
+    city = SuppliedKernel(lambda p, l, s: np.exp(-np.abs(p - l).sum(axis=-1)), {})
+    rows = spark.range(200_000).select(
+        F.when(F.col("id") < 180_000, 0).otherwise(1).cast("long").alias("config_id"), F.col("id").alias("point_id"), F.lit(0).alias("fold"),
+        F.lit(1).alias("class"), F.array((F.col("id") % 1000) / 1000.0, F.lit(0.5)).alias("x"))
+    each = {0: row_work(2), 1: row_work(2, (city, np.zeros((500, 2)), None, None))}
+    blocks = packed(rows, [0, 1], 200_000, {0: 180_000 * each[0], 1: 20_000 * each[1]})
+    tasks = {}
+    for task, c, n in blocks.select(F.spark_partition_id(), "config_id", "n").collect():
+        tasks[task] = tasks.get(task, 0.0) + n * each[c]
+    blocks.unpersist()
+    assert len(tasks) > 2 and max(tasks.values()) < 1.2 * sum(tasks.values()) / len(tasks)
+
+
+def test_slow_kernels_are_computed_once_and_stored(spark):
+    rng = np.random.default_rng(4)
+    x, centers, weights = rng.normal(size=(3000, 9)), rng.normal(size=(20, 9)), rng.normal(size=(20, 1))
+    city = (SuppliedKernel(lambda p, l, s: np.exp(-np.abs(p - l).sum(axis=-1)), {}), centers, None, None)
+    assert slow_kernel(city) and not slow_kernel(("gaussian", centers, 1.0, None))
+    rows = spark.createDataFrame([(7, k, 0, 1, v.tolist()) for k, v in enumerate(x)], "config_id long, point_id long, fold int, class int, x array<double>")
+    blocks = packed(rows, [7], len(x), stored={7: city})
+    sums = block_sums(blocks, {7: weights}, {}, lambda c, scores, fold, cls: (scores, [len(scores)]))
+    blocks.unpersist()
+    exact = np.exp(-np.abs(x[:, None] - centers).sum(-1))
+    np.testing.assert_allclose(sums[7], [*(exact.T @ (exact @ weights)).ravel(), len(x)], rtol=1e-9)
