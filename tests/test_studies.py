@@ -165,6 +165,16 @@ def test_step_sizes_are_chosen_without_the_test_rows(spark, root, plain, tmp_pat
         assert [r.tp, r.fp, r.fn, r.tn] == cells(plain_scores(config, fit + valid, test, binary(config), r.best_lr), [binary(config)(t[4]) for t in test])
 
 
+def test_a_configured_step_size_that_is_best_is_fitted_once(spark, root, monkeypatch):
+    fitted = []
+    fit = studies.fit_families
+    monkeypatch.setattr(studies, "fit_families", lambda blocks, families, *more: fitted.append(set(families)) or fit(blocks, families, *more))
+    found = studies.tune_learning_rate(spark, root).collect()
+    configured = {r.config_id: r.lr for r in Tables(spark, root).run_configs.collect()}
+    assert fitted[1] == {r.config_id for r in found if r.best_lr is not None and r.best_lr != configured[r.config_id]} < fitted[0]
+    assert all(r.f1 == r.f1_before for r in found if r.best_lr == configured[r.config_id])
+
+
 def test_a_supplied_gaussian_formula_gives_the_gaussian_results(spark, root):
     def gaussian(p, l, settings):
         return np.exp(-((p - l) ** 2).sum(axis=-1) / (2 * settings["sigma"] ** 2))
