@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from hingeline.operators.blocks import BLOCK_ROWS, block_sums, close_together, packed, row_work
-from hingeline.operators.mapping import SuppliedKernel, kernel_parts, slow_kernel
+from hingeline.operators.mapping import SuppliedKernel, explicit_rows, kernel_parts, slow_kernel
 
 
 def test_rows_are_halved_into_blocks_that_lie_close_together():
@@ -76,3 +76,12 @@ def test_slow_kernels_are_computed_once_and_stored(spark):
     blocks.unpersist()
     exact = np.exp(-np.abs(x[:, None] - centers).sum(-1))
     np.testing.assert_allclose(sums[7], [*(exact.T @ (exact @ weights)).ravel(), len(x)], rtol=1e-9)
+
+
+def test_explicit_maps_are_evaluated_once_a_row_with_or_without_bias(spark):
+    rows = spark.createDataFrame(
+        [(k, 1, "train", 1, m, b, [2.0, 3.0]) for k, (m, b) in enumerate([("raw", True), ("raw", False), ("quadratic", True), ("radial", None)])] + [(4, 1, "train", 1, "raw", True, None)],
+        "config_id long, point_id long, part string, class int, feature_map string, fit_bias boolean, features array<double>")
+    mapped = explicit_rows(rows)
+    assert [r.x for r in mapped.orderBy("config_id").collect()] == [[2, 3, 1], [2, 3], [2, 3, 6, 4, 9, 1], [2, 3, 13], None]
+    assert mapped._jdf.queryExecution().optimizedPlan().toString().count("= quadratic") == 1
