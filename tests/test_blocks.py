@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from hingeline.operators.blocks import BLOCK_ROWS, block_sums, close_together, packed, row_work
+from hingeline.operators.blocks import BLOCK_ROWS, LONG_BLOCK_ROWS, block_sums, close_together, near_rows, packed, row_work, task_count
 from hingeline.operators.mapping import SuppliedKernel, explicit_rows, kernel_parts, slow_kernel
 
 
@@ -65,6 +65,25 @@ def test_tasks_get_equal_work_even_if_one_configuration_has_the_costly_rows(spar
     assert len(tasks) > 2 and max(tasks.values()) < 1.2 * sum(tasks.values()) / len(tasks)
 
 
+def test_many_quick_rows_share_a_task_and_costly_ones_do_not():
+    assert task_count(8_000_000, 8_000_000 * row_work(3), 8) == 8
+    assert task_count(8_000_000, 8_000_000 * row_work(65), 8) >= 50
+    assert task_count(80_000_000, 80_000_000 * row_work(3), 8) == 80
+    assert task_count(30_000, 30_000 * row_work(3), 8) == 1 and task_count(0, 0.0, 8) == 1
+
+
+def test_rows_are_kept_close_together_only_for_gaussian_kernels(spark):
+    centers = np.zeros((2, 2))
+    assert near_rows({1: ("gaussian", centers, 1.0, None), 2: ("polynomial", centers, None, 2), 3: (SuppliedKernel(len, {}), centers, None, None)}) == {1}
+    rows = spark.range(80_000).select((F.col("id") % 2).alias("config_id"), F.col("id").alias("point_id"), F.lit(0).alias("fold"), F.lit(1).alias("class"), F.array(F.col("id") * 1.0).alias("x"))
+    blocks = packed(rows, [0, 1], 80_000, near={1})
+    sizes = {c: [r.n for r in blocks.where(F.col("config_id") == c).collect()] for c in (0, 1)}
+    sums = block_sums(blocks, {c: np.ones((1, 1)) for c in (0, 1)}, {}, lambda c, scores, fold, cls: (np.ones(scores.shape), [len(cls)]))
+    blocks.unpersist()
+    assert BLOCK_ROWS < max(sizes[0]) <= LONG_BLOCK_ROWS and max(sizes[1]) <= BLOCK_ROWS
+    assert [sums[c].tolist() for c in (0, 1)] == [[sum(range(c, 80_000, 2)), 40_000] for c in (0, 1)]
+
+
 def test_slow_kernels_are_computed_once_and_stored(spark):
     rng = np.random.default_rng(4)
     x, centers, weights = rng.normal(size=(3000, 9)), rng.normal(size=(20, 9)), rng.normal(size=(20, 1))
